@@ -1,0 +1,132 @@
+"""Keeping the fact table current without a full reload.
+
+``merge_versions`` folds newer feed versions into a held state: for each
+encounter the state keeps the updated_at of its newest version seen so far
+(staged or quarantined) and, when that version stages, its fact row. A
+version older than or equal to the held one changes nothing; a newer one
+replaces the fact row, or removes it when staging would quarantine it. The
+batch merge, the watermark merge and the streaming loads all use it, so they
+agree with a full reload whatever the batch boundaries.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from carepath.functions import month_start
+from carepath.operators import staging
+from carepath.plans.encounters import medical_encounters
+from carepath.schemas import MEDICAL_ENCOUNTERS
+from carepath.sources.store import TableStore, new_version
+
+VERSION_COLUMNS = ["event_id", "updated_at"]
+
+
+@dataclass
+class MergeResult:
+    fact: DataFrame
+    versions: DataFrame
+    changed: DataFrame      # event_id of encounters whose held version moved
+    new_rows: DataFrame     # fact rows of changed encounters that now stage
+
+
+def initial_state(raw: DataFrame, lookups: dict[str, DataFrame],
+                  run_ts: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fact rows and held versions built from a feed in one go."""
+    classified = staging.classify_newest(raw)
+    fact = medical_encounters(staging.staged_from_classified(classified), lookups["physicians"],
+                              lookups["patients"], lookups["admission_types"],
+                              lookups["discharge_types"], run_ts=run_ts)
+    return fact, classified.select(*VERSION_COLUMNS)
+
+
+def merge_versions(fact: DataFrame, versions: DataFrame, new_raw: DataFrame,
+                   lookups: dict[str, DataFrame], run_ts: dt.datetime | None = None,
+                   keep: tuple[str, ...] = ()) -> MergeResult:
+    """Merge feed rows ``new_raw`` into (fact, versions) by event_id."""
+    newest = staging.classify_newest(new_raw)
+    held = versions.select("event_id", F.col("updated_at").alias("_held"))
+    newer = (newest.join(held, "event_id", "left")
+             .where(F.col("_held").isNull() | (F.col("updated_at") > F.col("_held")))
+             .drop("_held"))
+    changed = newer.select("event_id")
+    staged = staging.staged_from_classified(newer)
+    new_rows = medical_encounters(staged, lookups["physicians"], lookups["patients"],
+                                  lookups["admission_types"], lookups["discharge_types"],
+                                  run_ts=run_ts, keep=keep)
+    cols = fact.columns
+    merged_fact = (fact.join(changed, "event_id", "left_anti")
+                   .unionByName(new_rows.select(*cols)))
+    merged_versions = (versions.join(changed, "event_id", "left_anti")
+                       .unionByName(newer.select(*VERSION_COLUMNS)))
+    return MergeResult(merged_fact, merged_versions, changed, new_rows)
+
+
+WATERMARK_SCHEMA = "watermark timestamp_ntz"
+
+
+def store_state(store: TableStore, fact: DataFrame, versions: DataFrame,
+                watermark: dt.datetime, version: str | None = None) -> None:
+    """Write fact, versions and watermark as one new version and publish them
+    together (one manifest row names all three)."""
+    version = version or new_version()
+    base = store.version_path("encounter_state", version)
+    fact.select(*MEDICAL_ENCOUNTERS.columns).write.mode("overwrite").parquet(f"{base}/fact")
+    versions.write.mode("overwrite").parquet(f"{base}/versions")
+    store.spark.createDataFrame([(watermark,)], WATERMARK_SCHEMA).write.mode("overwrite").parquet(
+        f"{base}/watermark")
+    store.publish("encounter_state", version, store.spark.read.parquet(f"{base}/fact").count())
+
+
+def read_state(store: TableStore) -> tuple[DataFrame, DataFrame, dt.datetime]:
+    cur = store.current("encounter_state")
+    if cur is None:
+        raise FileNotFoundError("no encounter state has been stored")
+    base = store.version_path("encounter_state", cur[0])
+    sp = store.spark
+    wm = sp.read.parquet(f"{base}/watermark").collect()[0]["watermark"]
+    return sp.read.parquet(f"{base}/fact"), sp.read.parquet(f"{base}/versions"), wm
+
+
+def merge_since_watermark(spark: SparkSession, store: TableStore, raw: DataFrame,
+                          lookups: dict[str, DataFrame],
+                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """Read only feed rows at or after the stored watermark, merge them, store
+    the merged state with the new watermark, and return the merged fact.
+    Rerunning the same merge changes nothing: rows at the watermark are not
+    newer than the versions already held."""
+    fact, versions, wm = read_state(store)
+    new_raw = raw.where(F.col("updated_at") >= F.lit(wm).cast("timestamp_ntz"))
+    res = merge_versions(fact, versions, new_raw, lookups, run_ts)
+    top = new_raw.agg(F.max("updated_at")).collect()[0][0]
+    store_state(store, res.fact, res.versions, max(wm, top) if top else wm)
+    return read_state(store)[0]
+
+
+def export_by_month(fact: DataFrame, path: str, months: list[dt.date] | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Write the fact table as one folder per admission month, overwriting
+    only the months written (all months present when ``months`` is None).
+
+    Rows are range-partitioned by (month, event id) so each task writes a
+    few contiguous months and a large month is split over several tasks.
+    The job commit moves finished files into place, so a failed write leaves
+    no partial month. The set of written months is observed during the write
+    (it is bounded by the calendar, not by the data), and the returned
+    (admit_month, rows_written) are read back from those folders."""
+    spark = fact.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = fact.withColumn("admit_month", month_start("admit_date"))
+    if months is not None:
+        out = out.where(F.col("admit_month").isin(months))
+    obs = Observation(f"export_{new_version().replace('-', '_')}")
+    (out.observe(obs, F.collect_set("admit_month").alias("months"))
+     .repartitionByRange(n, "admit_month", "event_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("admit_month").parquet(path))
+    written = obs.get["months"] or []
+    back = spark.read.parquet(path).where(F.col("admit_month").isin(written))
+    return back.groupBy("admit_month").agg(F.count(F.lit(1)).alias("rows_written"))

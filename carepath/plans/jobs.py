@@ -300,3 +300,117 @@ def physician_performance(spark: SparkSession, root: str) -> DataFrame:
     roster, _ = broadcast_if_small(read_source(spark, root, "physicians").select("physician_id"))
     matched = fact.join(roster, "physician_id", "left_semi")
     return reports.physician_performance(matched, reports.index_stay_flags(fact))
+
+
+# --- loads that publish tables ---------------------------------------------
+
+def _store(spark: SparkSession, label: str):
+    from carepath.sources.store import TableStore
+    from carepath.sources.workspace import run_dir
+    return TableStore(spark, run_dir(spark, label))
+
+
+def events_staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the feed into a new store: staged events and quarantined versions
+    are written and checked; returns the published staged events."""
+    from carepath.plans import loads
+    store = _store(spark, "staging")
+    loads.load_staging(spark, store, raw_feed(spark, root))
+    return store.read("staged_events")
+
+
+def _load_through_fact(spark: SparkSession, root: str, label: str):
+    import datetime as dt
+
+    from carepath.plans import loads
+    store = _store(spark, label)
+    run_ts = dt.datetime.now().replace(microsecond=0)
+    loads.load_staging(spark, store, raw_feed(spark, root))
+    loads.load_encounters(spark, store, read_sources(spark, root, LOOKUPS), run_ts)
+    return store, run_ts
+
+
+def medical_encounters_load(spark: SparkSession, root: str) -> DataFrame:
+    store, _ = _load_through_fact(spark, root, "encounters")
+    return store.read("medical_encounters")
+
+
+def cost_summary_load(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans import loads
+    store, ts = _load_through_fact(spark, root, "cost_summary")
+    loads.load_cost_summary(store, ts)
+    return store.read("cost_summary")
+
+
+def first_visits_load(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans import loads
+    store, ts = _load_through_fact(spark, root, "first_visits")
+    loads.load_first_visits(store, ts)
+    return store.read("first_visits")
+
+
+def readmissions_load(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans import loads
+    store, ts = _load_through_fact(spark, root, "readmissions")
+    loads.load_readmissions(store, ts)
+    return store.read("readmission_analysis")
+
+
+def specialty_counts_load(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans import loads
+    store, ts = _load_through_fact(spark, root, "specialty_counts")
+    loads.load_specialty_counts(spark, store, ts)
+    return loads.read_period_table(store, "specialty_counts")
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily batch: rebuild every table in order and report rows loaded."""
+    from carepath.plans import loads
+    store = _store(spark, "refresh")
+    return loads.report_frame(spark, loads.full_refresh(spark, root, store))
+
+
+def specialty_counts_period_reload(spark: SparkSession, root: str,
+                                   stored_before=None, periods=None) -> DataFrame:
+    """Store the specialty counts as built from feed versions before
+    ``stored_before``, then reload ``periods`` (default 2024-01 .. 2024-06)
+    from the whole feed, leaving every other stored month untouched."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from carepath.plans import loads
+    stored_before = stored_before or dt.datetime(2024, 7, 1)
+    periods = periods or [dt.date(2024, m, 1) for m in range(1, 7)]
+    store = _store(spark, "period_reload")
+    ts = dt.datetime.now().replace(microsecond=0)
+    raw = raw_feed(spark, root)
+    early = raw.where(F.col("updated_at") < F.lit(stored_before).cast("timestamp_ntz"))
+    loads.load_specialty_counts(spark, store, ts,
+                                fact=fact_table(spark, root, staged=staging.stage_events(early)))
+    loads.load_specialty_counts(spark, store, ts, periods=periods, fact=fact_table(spark, root))
+    return loads.read_period_table(store, "specialty_counts")
+
+
+def encounters_incremental_merge(spark: SparkSession, root: str, watermark=None) -> DataFrame:
+    """Store the fact table as of ``watermark`` (default 2024-07-01), then
+    merge only the feed versions at or after it."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from carepath.plans import incremental
+    watermark = watermark or dt.datetime(2024, 7, 1)
+    store = _store(spark, "merge")
+    raw = raw_feed(spark, root)
+    lookups = read_sources(spark, root, LOOKUPS)
+    fact, versions = incremental.initial_state(
+        raw.where(F.col("updated_at") < F.lit(watermark).cast("timestamp_ntz")), lookups)
+    incremental.store_state(store, fact, versions, watermark)
+    return incremental.merge_since_watermark(spark, store, raw, lookups)
+
+
+def encounters_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans import incremental
+    from carepath.sources.workspace import run_dir
+    return incremental.export_by_month(fact_table(spark, root), f"{run_dir(spark, 'export')}/encounters")

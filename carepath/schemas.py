@@ -117,6 +117,12 @@ STAGED_EVENTS = _struct(
     ("discharge_date_invalid", B), ("version_count", L),
 )
 
+STAGED = TableSpec(
+    "staged_events", STAGED_EVENTS, key=("event_id",),
+    required=("event_id", "patient_id", "admit_date"),
+    lengths={"diagnosis_code": 10, "department": 50},
+)
+
 MEDICAL_ENCOUNTERS = TableSpec(
     "medical_encounters",
     _struct(

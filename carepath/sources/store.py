@@ -20,6 +20,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("published_at", T.StringType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -54,20 +55,26 @@ class TableStore:
         w.parquet(path)
         return version, path, dict(obs.get)
 
-    def publish(self, table: str, version: str, row_count: int) -> None:
-        row = [(version, int(row_count), dt.datetime.now(dt.timezone.utc).isoformat())]
+    def publish(self, table: str, version: str, row_count: int, tag: str | None = None) -> None:
+        row = [(version, int(row_count), dt.datetime.now(dt.timezone.utc).isoformat(), tag)]
         (self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(self.manifest_path(table)))
 
-    def current(self, table: str) -> tuple[str, int] | None:
+    def latest(self, table: str):
+        """The newest manifest row of ``table`` (a Row), or None before the
+        first publish."""
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path(table))
             top = m.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
-        except Exception as exc:  # no manifest yet
+        except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return (top[0]["version"], top[0]["row_count"]) if top else None
+        return top[0] if top else None
+
+    def current(self, table: str) -> tuple[str, int] | None:
+        top = self.latest(table)
+        return (top["version"], top["row_count"]) if top else None
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
