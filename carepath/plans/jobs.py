@@ -414,3 +414,41 @@ def encounters_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     from carepath.plans import incremental
     from carepath.sources.workspace import run_dir
     return incremental.export_by_month(fact_table(spark, root), f"{run_dir(spark, 'export')}/encounters")
+
+
+# --- streaming loads ---------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, label: str, counts: bool = False,
+            pairs: bool = False):
+    from carepath.sources.tables import source_path
+    from carepath.streaming.feed import EncounterStreamState, run_stream
+    store = _store(spark, label)
+    handler = EncounterStreamState(spark, store, read_sources(spark, root, LOOKUPS),
+                                   counts=counts, pairs=pairs)
+    run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
+    return handler
+
+
+def encounters_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table kept current from the feed read as a stream."""
+    from carepath.schemas import MEDICAL_ENCOUNTERS
+    return _stream(spark, root, "stream_encounters").read()["fact"].select(*MEDICAL_ENCOUNTERS.columns)
+
+
+def specialty_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.streaming.feed import COUNT_COLUMNS
+    counts = _stream(spark, root, "stream_counts", counts=True).read()["counts"]
+    return counts.select("report_period", *COUNT_COLUMNS)
+
+
+def readmissions_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "stream_pairs", pairs=True).read()["pairs"]
+
+
+def quality_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.sources.tables import source_path
+    from carepath.streaming.feed import QualityMonitorState, run_stream
+    store = _store(spark, "stream_quality")
+    handler = QualityMonitorState(spark, store)
+    run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
+    return handler.result()

@@ -22,6 +22,8 @@ SAME_AS = {
     "readmissions_load": "readmissions",
     "specialty_counts_load": "specialty_counts",
     "encounters_incremental_merge": "encounters",
+    "encounters_stream_load": "encounters",
+    "specialty_counts_stream": "specialty_counts",
 }
 
 

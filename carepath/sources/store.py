@@ -76,6 +76,17 @@ class TableStore:
         top = self.latest(table)
         return (top["version"], top["row_count"]) if top else None
 
+    def published_versions(self, table: str) -> list[str]:
+        """Every version ever published for ``table``, oldest first (one
+        manifest row per publish, so this is small metadata)."""
+        try:
+            m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path(table))
+            return [r["version"] for r in m.orderBy("published_at", "version").collect()]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
