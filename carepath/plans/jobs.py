@@ -452,3 +452,30 @@ def quality_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
     handler = QualityMonitorState(spark, store)
     run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
     return handler.result()
+
+
+# --- linkage, episodes and models -------------------------------------------
+
+def patient_linkage(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.operators.linkage import patient_linkage as link
+    return link(read_source(spark, root, "patients"))
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.operators.episodes import care_episodes as episodes
+    return episodes(fact_table(spark, root))
+
+
+def cost_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans.models import cost_estimates
+    return cost_estimates(fact_table(spark, root))
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans.models import readmission_risk
+    return readmission_risk(_flags(spark, root))
+
+
+def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from carepath.plans.models import monthly_volume_forecast as forecast
+    return forecast(fact_table(spark, root))
