@@ -17,7 +17,9 @@ from carepath.operators.joins import broadcast_if_small
 from carepath.schemas import SOURCE_TABLES, TableSpec
 from carepath.sources.store import LoadRejected
 
-COUNT = F.count(F.lit(1))
+def rows() -> F.Column:
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -29,14 +31,14 @@ def row_counts(tables: dict[str, DataFrame], order=("admission_types", "discharg
                                                      "medical_events")) -> DataFrame:
     """One labelled row count per table; a count of a table scan reads only
     file footers."""
-    return _union([tables[n].agg(COUNT.alias("row_count"))
+    return _union([tables[n].agg(rows().alias("row_count"))
                    .select(F.lit(n).alias("table_name"), "row_count") for n in order])
 
 
 def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Repeated key values with their row counts, plus one row with a NULL
     key_value counting NULL keys."""
-    g = df.groupBy(key).agg(COUNT.alias("occurrences"))
+    g = df.groupBy(key).agg(rows().alias("occurrences"))
     bad = g.where(F.col(key).isNull() | (F.col("occurrences") > 1))
     return bad.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"),
                       "occurrences")
@@ -106,7 +108,7 @@ def orphan_keys_report(staged: DataFrame, tables: dict[str, DataFrame]) -> DataF
     per id (map-side combine), so the anti-join sees distinct ids only."""
     frames = []
     for name, col, table, key in RELATIONS:
-        ids = staged.groupBy(F.col(col).alias("_id")).agg(COUNT.alias("_n"))
+        ids = staged.groupBy(F.col(col).alias("_id")).agg(rows().alias("_n"))
         keys, _ = broadcast_if_small(tables[table].select(F.col(key).alias("_id")).distinct())
         j = ids.join(keys.withColumn("_m", F.lit(True)), "_id", "left")
         orphan = F.col("_id").isNotNull() & F.col("_m").isNull()
@@ -125,7 +127,7 @@ def event_corrections_summary(raw: DataFrame) -> DataFrame:
     tracked = ["total_cost", "discharge_date", "discharge_type_id", "diagnosis_code", "physician_id"]
     per_version = raw.groupBy("event_id", "updated_at").agg(F.max(F.struct(*tracked)).alias("_r"))
     g = per_version.groupBy("event_id").agg(
-        COUNT.alias("versions"),
+        rows().alias("versions"),
         F.min("updated_at").alias("first_updated_at"), F.max("updated_at").alias("last_updated_at"),
         F.min(F.struct("updated_at", "_r")).alias("_first"),
         F.max(F.struct("updated_at", "_r")).alias("_last"))
@@ -143,7 +145,7 @@ def event_corrections_summary(raw: DataFrame) -> DataFrame:
 def late_arrivals_monthly(staged: DataFrame, late_days: int = 30) -> DataFrame:
     late = F.col("created_at") > F.date_add("admit_date", late_days).cast("timestamp_ntz")
     return (staged.groupBy(F.trunc("admit_date", "month").alias("admit_month"))
-            .agg(COUNT.alias("encounters"), F.count_if(late).alias("late_encounters"),
+            .agg(rows().alias("encounters"), F.count_if(late).alias("late_encounters"),
                  F.max(F.datediff(F.to_date("created_at"), F.col("admit_date"))).cast("int")
                  .alias("max_lag_days"))
             .withColumn("late_share", (F.col("late_encounters") / F.col("encounters")).cast("double")))

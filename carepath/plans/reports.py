@@ -17,7 +17,9 @@ from carepath.functions import exact_mean, los_bucket, month_start, months_betwe
 from carepath.plans.marts import readmission_pairs
 from carepath.schemas import REPORTED_SPECIALTIES
 
-COUNT = F.count(F.lit(1))
+def rows() -> F.Column:
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _month_index(c) -> F.Column:
@@ -30,7 +32,7 @@ def _month_index(c) -> F.Column:
 def department_monthly_cost(staged_norm: DataFrame) -> DataFrame:
     """Staged events per admission month and normalised department."""
     return (staged_norm.groupBy(month_start("admit_date").alias("admit_month"), "department")
-            .agg(COUNT.alias("encounters"),
+            .agg(rows().alias("encounters"),
                  F.count("total_cost").alias("costed_encounters"),
                  F.sum("total_cost").cast("decimal(22,2)").alias("total_cost")))
 
@@ -39,7 +41,7 @@ def top_costly_diagnoses(fact_dx: DataFrame, top_n: int = 20) -> DataFrame:
     """The ``top_n`` normalised diagnoses with the highest total cost."""
     g = (fact_dx.where(F.col("total_cost").isNotNull() & F.col("diagnosis_code").isNotNull())
          .groupBy("diagnosis_code")
-         .agg(COUNT.alias("encounters"), F.sum("total_cost").alias("_sum")))
+         .agg(rows().alias("encounters"), F.sum("total_cost").alias("_sum")))
     top = g.orderBy(F.desc("_sum"), F.asc("diagnosis_code")).limit(top_n)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("_sum"), F.asc("diagnosis_code")))
@@ -51,7 +53,7 @@ def top_costly_diagnoses(fact_dx: DataFrame, top_n: int = 20) -> DataFrame:
 
 def length_of_stay_histogram(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("admission_type", los_bucket("length_of_stay").alias("los_bucket"))
-            .agg(COUNT.alias("encounters")))
+            .agg(rows().alias("encounters")))
 
 
 def _monthly_cost(fact: DataFrame, key: str) -> DataFrame:
@@ -98,7 +100,7 @@ def nearest_rank(values: DataFrame, group: str, value: str, q: float, out: str)
     """Exact nearest-rank percentile per group: the value at position
     ceil(q * n) of the sorted group. Works on the (group, value) histogram,
     so its windows see one row per distinct value, not one per input row."""
-    h = values.groupBy(group, value).agg(COUNT.alias("_c"))
+    h = values.groupBy(group, value).agg(rows().alias("_c"))
     w_all = Window.partitionBy(group)
     w_cum = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     h = h.select(group, value, F.sum("_c").over(w_all).alias("_n"), F.sum("_c").over(w_cum).alias("_cum"))
@@ -122,7 +124,7 @@ def cost_rollup(fact: DataFrame) -> DataFrame:
     r = (fact.where(F.col("total_cost").isNotNull())
          .withColumn("admit_year", F.year("admit_date"))
          .rollup("admit_year", "admission_type", "specialty")
-         .agg(F.grouping_id().alias("_gid"), COUNT.alias("encounters"),
+         .agg(F.grouping_id().alias("_gid"), rows().alias("encounters"),
               F.sum("total_cost").cast("decimal(24,2)").alias("total_cost")))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))
@@ -133,7 +135,7 @@ def cost_rollup(fact: DataFrame) -> DataFrame:
 def discharge_disposition_monthly(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("discharge_date").isNotNull())
             .groupBy(month_start("discharge_date").alias("discharge_month"), "discharge_type")
-            .agg(COUNT.alias("stays"), F.sum("length_of_stay").alias("_s"),
+            .agg(rows().alias("stays"), F.sum("length_of_stay").alias("_s"),
                  F.count("length_of_stay").alias("_n"))
             .select("discharge_month", "discharge_type", "stays",
                     exact_mean(F.col("_s"), F.col("_n"), 1, 7).alias("avg_length_of_stay")))
@@ -141,14 +143,14 @@ def discharge_disposition_monthly(fact: DataFrame) -> DataFrame:
 
 def emergency_share_monthly(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(month_start("admit_date").alias("admit_month"))
-            .agg(COUNT.alias("encounters"), F.count_if("is_emergency").alias("emergency_encounters"))
+            .agg(rows().alias("encounters"), F.count_if("is_emergency").alias("emergency_encounters"))
             .withColumn("emergency_share",
                         (F.col("emergency_encounters") / F.col("encounters")).cast("double")))
 
 
 def age_group_monthly(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(month_start("admit_date").alias("admit_month"), "age_group")
-            .agg(COUNT.alias("encounters"), F.count_distinct("patient_id").alias("patients"),
+            .agg(rows().alias("encounters"), F.count_distinct("patient_id").alias("patients"),
                  F.sum("total_cost").cast("decimal(22,2)").alias("total_cost")))
 
 
@@ -166,7 +168,7 @@ def iso_week_key(d) -> F.Column:
 
 def weekday_admissions(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("admission_type", iso_weekday("admit_date").alias("weekday"))
-            .agg(COUNT.alias("encounters"), F.count_distinct(iso_week_key("admit_date")).alias("weeks_seen"))
+            .agg(rows().alias("encounters"), F.count_distinct(iso_week_key("admit_date")).alias("weeks_seen"))
             .withColumn("avg_per_week", (F.col("encounters") / F.col("weeks_seen")).cast("double")))
 
 
@@ -180,7 +182,7 @@ def open_stays_snapshot(fact: DataFrame, as_of: dt.date = dt.date(2024, 12, 31))
 
 def patient_utilization(fact: DataFrame) -> DataFrame:
     return fact.groupBy("patient_id").agg(
-        COUNT.alias("encounters"), F.min("admit_date").alias("first_admit"),
+        rows().alias("encounters"), F.min("admit_date").alias("first_admit"),
         F.max("admit_date").alias("last_admit"),
         F.sum("total_cost").cast("decimal(22,2)").alias("total_cost"),
         F.sum("length_of_stay").cast("long").alias("total_days"),
@@ -190,14 +192,14 @@ def patient_utilization(fact: DataFrame) -> DataFrame:
 
 def distinct_patients_monthly(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(month_start("admit_date").alias("admit_month"))
-            .agg(F.count_distinct("patient_id").alias("patients"), COUNT.alias("encounters")))
+            .agg(F.count_distinct("patient_id").alias("patients"), rows().alias("encounters")))
 
 
 def distinct_patients_monthly_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per month: one pass with a
     fixed-size sketch per month, no shuffle of patient ids."""
     g = (fact.groupBy(month_start("admit_date").alias("admit_month"))
-         .agg(COUNT.alias("encounters"), F.approx_count_distinct("patient_id", rsd).alias("_a")))
+         .agg(rows().alias("encounters"), F.approx_count_distinct("patient_id", rsd).alias("_a")))
     return g.select("admit_month", "encounters",
                     F.least(F.col("_a"), F.col("encounters")).alias("approx_patients"))
 
@@ -205,7 +207,7 @@ def distinct_patients_monthly_approx(fact: DataFrame, rsd: float = 0.01) -> Data
 def los_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("length_of_stay", [0.5, 0.9], accuracy)
     return (fact.where(F.col("length_of_stay").isNotNull()).groupBy("specialty")
-            .agg(COUNT.alias("n"), q.alias("_q"))
+            .agg(rows().alias("n"), q.alias("_q"))
             .select("specialty", "n", F.col("_q")[0].cast("int").alias("p50_los"),
                     F.col("_q")[1].cast("int").alias("p90_los")))
 
@@ -213,7 +215,7 @@ def los_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
 def cost_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("total_cost", [0.25, 0.5, 0.75, 0.95], accuracy)
     return (fact.where(F.col("total_cost").isNotNull()).groupBy("admission_type")
-            .agg(COUNT.alias("n"), q.alias("_q"))
+            .agg(rows().alias("n"), q.alias("_q"))
             .select("admission_type", "n",
                     *[F.col("_q")[i].cast("decimal(12,2)").alias(f"p{p}_cost")
                       for i, p in enumerate((25, 50, 75, 95))]))
@@ -268,7 +270,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     pm = _patient_months(fact)
     g = (pm.groupBy("cohort_month",
                     months_between_starts("admit_month", "cohort_month").cast("int").alias("months_since"))
-         .agg(COUNT.alias("active_patients")))
+         .agg(rows().alias("active_patients")))
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_patients"))).over(
         Window.partitionBy("cohort_month"))
     return g.select("cohort_month", "months_since", size.alias("cohort_size"), "active_patients")
@@ -276,7 +278,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def demographic_cost_summary(fact_pat: DataFrame) -> DataFrame:
     g = fact_pat.groupBy("age_group", "gender").agg(
-        COUNT.alias("encounters"), F.count_distinct("patient_id").alias("patients"),
+        rows().alias("encounters"), F.count_distinct("patient_id").alias("patients"),
         F.sum("total_cost").alias("_s"), F.count("total_cost").alias("_n"))
     return g.select("age_group", "gender", "encounters", "patients",
                     F.col("_s").cast("decimal(22,2)").alias("total_cost"),
@@ -286,7 +288,7 @@ def demographic_cost_summary(fact_pat: DataFrame) -> DataFrame:
 def zip_utilization(fact_pat: DataFrame) -> DataFrame:
     z = F.when(F.length("zip_code") >= 3, F.substring("zip_code", 1, 3))
     return (fact_pat.groupBy(z.alias("zip3"))
-            .agg(F.count_distinct("patient_id").alias("patients"), COUNT.alias("encounters"),
+            .agg(F.count_distinct("patient_id").alias("patients"), rows().alias("encounters"),
                  F.sum("total_cost").cast("decimal(22,2)").alias("total_cost")))
 
 
@@ -320,7 +322,7 @@ def index_stay_flags(fact_dx: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def _rates(flags: DataFrame, key, with_7: bool = True) -> DataFrame:
-    aggs = [COUNT.alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")]
+    aggs = [rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")]
     if with_7:
         aggs.append(F.count_if("readmitted_7").alias("readmitted_7"))
     g = flags.groupBy(key).agg(*aggs)
@@ -347,7 +349,7 @@ def readmission_rate_by_specialty(flags: DataFrame) -> DataFrame:
 
 def readmission_rate_by_diagnosis(flags: DataFrame) -> DataFrame:
     g = flags.groupBy("diagnosis_code").agg(
-        COUNT.alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30"),
+        rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30"),
         F.count_if("same_diagnosis_readmit").alias("same_diagnosis_readmits"))
     return g.select("diagnosis_code", "index_stays", "readmitted_30",
                     (F.col("readmitted_30") / F.col("index_stays")).cast("double").alias("rate_30"),
@@ -377,7 +379,7 @@ def readmission_next_admission(fact_dx: DataFrame, window_days: int = 30) -> Dat
 
 def days_to_readmit_histogram(pairs: DataFrame, window_days: int = 30) -> DataFrame:
     g = pairs.groupBy("days_to_readmit").agg(
-        COUNT.alias("pairs"), F.count_distinct("patient_id").alias("patients"))
+        rows().alias("pairs"), F.count_distinct("patient_id").alias("patients"))
     spark = pairs.sparkSession
     days = spark.range(1, window_days + 1).select(F.col("id").cast("int").alias("days_to_readmit"))
     j = days.join(g, "days_to_readmit", "left").select(
@@ -394,7 +396,7 @@ def physician_performance(fact_matched: DataFrame, flags: DataFrame) -> DataFram
     r = flags.select("event_id", "readmitted_30")
     j = fact_matched.join(r, "event_id", "left")
     g = j.groupBy("physician_id", "physician_name", "specialty").agg(
-        COUNT.alias("encounters"), F.count_distinct("patient_id").alias("patients"),
+        rows().alias("encounters"), F.count_distinct("patient_id").alias("patients"),
         F.sum("total_cost").alias("_s"), F.count("total_cost").alias("_n"),
         F.sum("length_of_stay").alias("_ls"), F.count("length_of_stay").alias("_ln"),
         F.count_if(F.col("discharge_date").isNotNull()).alias("index_stays"),
@@ -411,14 +413,14 @@ def physician_performance(fact_matched: DataFrame, flags: DataFrame) -> DataFram
 
 def physician_workload_monthly(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("physician_id", month_start("admit_date").alias("admit_month"))
-            .agg(COUNT.alias("encounters"), F.count_distinct("patient_id").alias("patients"),
+            .agg(rows().alias("encounters"), F.count_distinct("patient_id").alias("patients"),
                  F.count_if("is_emergency").alias("emergency_encounters"),
                  F.count_if(F.col("discharge_date").isNull()).alias("open_stays")))
 
 
 def frequent_flyers(fact: DataFrame, min_admissions: int = 4) -> DataFrame:
     return (fact.groupBy(F.year("admit_date").cast("int").alias("admit_year"), "patient_id")
-            .agg(COUNT.alias("admissions"), F.count_if("is_emergency").alias("emergency_admissions"),
+            .agg(rows().alias("admissions"), F.count_if("is_emergency").alias("emergency_admissions"),
                  F.sum("total_cost").cast("decimal(22,2)").alias("total_cost"),
                  F.sum("length_of_stay").cast("long").alias("total_days"))
             .where(F.col("admissions") >= min_admissions))
@@ -444,7 +446,7 @@ def pivot_specialty_patients(fact: DataFrame, specialties=REPORTED_SPECIALTIES)
                  .agg(*[F.count_if(F.col("_cls") == c).alias(c) for c, _ in specialties],
                       F.count_if(F.col("_cls") == "other").alias("other")))
     total = (fact.select(month, "patient_id").distinct().groupBy("report_period")
-             .agg(COUNT.alias("total_patients")))
+             .agg(rows().alias("total_patients")))
     return per_class.join(total, "report_period")
 
 
@@ -452,5 +454,5 @@ def pivot_specialty_dynamic(fact: DataFrame) -> DataFrame:
     """Encounters per month with one column per specialty value found in the
     data, zero-filled."""
     p = (fact.groupBy(month_start("admit_date").alias("report_period"))
-         .pivot("specialty").agg(COUNT))
+         .pivot("specialty").agg(rows()))
     return p.na.fill(0)
