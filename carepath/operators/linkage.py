@@ -6,7 +6,7 @@ groups of this relation, found by label propagation over a bipartite graph
 of records and link keys: every round, each key takes the smallest label of
 its records and each record the smallest label of its keys, then follows its
 label one step (pointer jumping), until no label changes. Each round is two
-aggregations and two joins; the state is checkpointed every round so the
+aggregations and two joins; the labels are written to the shared checkpoint folder every round so the
 lineage stays short and a lost executor recomputes one round at most.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions import strip_ws
-from carepath.sources.workspace import scratch_root
+from carepath.sources.workspace import materialize
 
 
 def link_keys(patients: DataFrame) -> DataFrame:
@@ -34,9 +34,7 @@ def link_keys(patients: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(patient_id, label): the smallest patient_id reachable through shared keys."""
-    spark = nodes.sparkSession
-    scratch_root(spark)
-    labels = nodes.select("patient_id", F.col("patient_id").alias("label")).checkpoint()
+    labels = materialize(nodes.select("patient_id", F.col("patient_id").alias("label")), "linkage")
     for _ in range(max_rounds):
         key_min = (edges.join(labels, "patient_id").groupBy("key")
                    .agg(F.min("label").alias("_kl")))
@@ -48,7 +46,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
                   .join(stepped.alias("b"), F.col("a.label") == F.col("b.patient_id"), "left")
                   .select(F.col("a.patient_id"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))).checkpoint()
+                          .alias("label")))
+        jumped = materialize(jumped, "linkage")
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "patient_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

@@ -26,7 +26,7 @@ from carepath.schemas import (
     STAGED,
     TableSpec,
 )
-from carepath.sources import read_source, read_sources
+from carepath.sources import materialize, read_source, read_sources
 from carepath.sources.store import LoadRejected, TableStore, new_version
 
 LOOKUPS = ["physicians", "patients", "admission_types", "discharge_types"]
@@ -46,17 +46,19 @@ def duplicate_keys(df: DataFrame, key: tuple[str, ...]) -> list:
 
 
 def checked_load(store: TableStore, spec: TableSpec, df: DataFrame,
-                 name: str | None = None, version: str | None = None) -> int:
+                 name: str | None = None, version: str | None = None,
+                 check_key: bool = True) -> int:
     """Write ``df`` as a new version of ``name``, check it, publish it.
     Returns the rows loaded; raises LoadRejected and publishes nothing when a
-    check fails."""
+    check fails. ``check_key=False`` skips the key scan for tables whose
+    builder groups by the key, so the key is unique by construction."""
     name = name or spec.name
     version, path, observed = store.write_version(name, df.select(*spec.columns), version,
                                                   metrics=check_metrics(spec))
     bad = {k: v for k, v in observed.items() if k != "rows" and v}
     if bad:
         raise LoadRejected(f"{name}: {bad}")
-    if spec.key:
+    if spec.key and check_key:
         dups = duplicate_keys(store.spark.read.parquet(path).select(*spec.key), spec.key)
         if dups:
             raise LoadRejected(f"{name}: duplicate keys {[r.asDict() for r in dups]}")
@@ -76,8 +78,9 @@ def load_staging(spark: SparkSession, store: TableStore, raw: DataFrame,
     that cannot meet the source schema go to ``quarantined_events`` with
     their reasons. Returns (rows staged, rows quarantined)."""
     version = version or new_version()
-    classified = staging.classify_newest(raw).checkpoint()
-    staged = checked_load(store, STAGED, staging.staged_from_classified(classified), version=version)
+    classified = materialize(staging.classify_newest(raw), "classified")
+    staged = checked_load(store, STAGED, staging.staged_from_classified(classified),
+                          version=version, check_key=False)
     q = staging.quarantined_from_classified(classified)
     qv, _, obs = store.write_version("quarantined_events", q, version)
     store.publish("quarantined_events", qv, obs["rows"])

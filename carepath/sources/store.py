@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, object] = {}
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -57,12 +58,16 @@ class TableStore:
 
     def publish(self, table: str, version: str, row_count: int, tag: str | None = None) -> None:
         row = [(version, int(row_count), dt.datetime.now(dt.timezone.utc).isoformat(), tag)]
-        (self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.manifest_path(table)))
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append").json(self.manifest_path(table))
+        self._known[table] = Row(**dict(zip(MANIFEST_SCHEMA.fieldNames(), row[0])))
 
     def latest(self, table: str):
         """The newest manifest row of ``table`` (a Row), or None before the
-        first publish."""
+        first publish. What this store published itself is remembered, so
+        only tables written elsewhere cost a manifest read."""
+        if table in self._known:
+            return self._known[table]
         try:
             m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path(table))
             top = m.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()

@@ -35,3 +35,14 @@ def scratch_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back: cuts the lineage (a lost executor recomputes nothing before this
+    point) and freezes non-deterministic columns, at the cost of one
+    columnar write."""
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
