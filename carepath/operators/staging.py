@@ -90,15 +90,23 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return staged_from_classified(classify_newest(raw))
 
 
-def flag_invalid_dates(raw: DataFrame) -> DataFrame:
-    """Every feed row with parsed dates (bad ones NULL, no default filled in)
-    and flags for unparseable dates and discharges before admission."""
+def flag_invalid_dates(raw: DataFrame, default_date=None) -> DataFrame:
+    """Every feed row with parsed dates and flags for unparseable dates and
+    discharges before admission. Bad dates stay NULL unless ``default_date``
+    is given, in which case an unparseable (non-NULL) date takes it; the
+    flags always describe the raw values."""
     admit = parse_iso_date("admit_date")
     discharge = parse_iso_date("discharge_date")
+    if default_date is not None:
+        d = F.lit(default_date).cast("date")
+        admit_out = F.coalesce(admit, F.when(F.col("admit_date").isNotNull(), d))
+        discharge_out = F.coalesce(discharge, F.when(F.col("discharge_date").isNotNull(), d))
+    else:
+        admit_out, discharge_out = admit, discharge
     return raw.select(
         "event_id", "updated_at",
-        admit.alias("admit_date"),
-        discharge.alias("discharge_date"),
+        admit_out.alias("admit_date"),
+        discharge_out.alias("discharge_date"),
         admit.isNull().alias("admit_date_invalid"),
         (F.col("discharge_date").isNotNull() & discharge.isNull()).alias("discharge_date_invalid"),
         F.coalesce(discharge < admit, F.lit(False)).alias("discharge_before_admit"),

@@ -64,13 +64,18 @@ RISK_CATS = ["age_group", "specialty", "admission_type", "discharge_type"]
 
 
 def risk_features(flags: DataFrame) -> DataFrame:
-    prior = Window.partitionBy("patient_id").orderBy("admit_date", "event_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return flags.select(
+    """Features for readmission risk: the categories, stay length, emergency
+    admission and the number of the patient's earlier discharged stays
+    (from the bucketed prior-stay scan, so a frequent patient is not one
+    task's work)."""
+    from carepath.operators.episodes import prior_stay_values
+    prior = prior_stay_values(flags.select("event_id", "patient_id", "admit_date", "discharge_date"))
+    f = flags.join(prior.select("event_id", "prior_stays"), "event_id")
+    return f.select(
         "event_id", "patient_id", *RISK_CATS,
         F.col("length_of_stay").cast("double").alias("los"),
         F.col("is_emergency").cast("double").alias("emergency"),
-        F.count(F.lit(1)).over(prior).cast("double").alias("prior_stays"),
+        F.col("prior_stays").cast("double").alias("prior_stays"),
         F.col("readmitted_30").cast("double").alias("label"))
 
 

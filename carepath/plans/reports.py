@@ -450,9 +450,12 @@ def pivot_specialty_patients(fact: DataFrame, specialties=REPORTED_SPECIALTIES)
     return per_class.join(total, "report_period")
 
 
-def pivot_specialty_dynamic(fact: DataFrame) -> DataFrame:
-    """Encounters per month with one column per specialty value found in the
-    data, zero-filled."""
+def pivot_specialty_dynamic(fact: DataFrame, measure: str = "encounters") -> DataFrame:
+    """Encounters (or, with ``measure="patients"``, distinct patients) per
+    month with one column per specialty value found in the data,
+    zero-filled. Spark finds the distinct values first; they are bounded by
+    the roster's specialties, not by the data volume."""
+    agg = rows() if measure == "encounters" else F.count_distinct("patient_id")
     p = (fact.groupBy(month_start("admit_date").alias("report_period"))
-         .pivot("specialty").agg(rows()))
+         .pivot("specialty").agg(agg))
     return p.na.fill(0)

@@ -19,6 +19,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     lengths: dict[str, int] = field(default_factory=dict)
+    # Values for columns a writer leaves out; "now" means the load time.
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -47,6 +49,7 @@ MEDICAL_EVENTS = TableSpec(
     key=("event_id",),
     required=("event_id", "patient_id", "admit_date"),
     lengths={"diagnosis_code": 10, "department": 50},
+    defaults={"created_at": "now", "updated_at": "now"},
 )
 
 ADMISSION_TYPES = TableSpec(
@@ -58,6 +61,7 @@ ADMISSION_TYPES = TableSpec(
     key=("admission_type_id",),
     required=("admission_type_id", "admission_type_code", "admission_type_desc"),
     lengths={"admission_type_code": 10, "admission_type_desc": 100},
+    defaults={"is_emergency": False, "is_active": True},
 )
 
 DISCHARGE_TYPES = TableSpec(
@@ -69,6 +73,7 @@ DISCHARGE_TYPES = TableSpec(
     key=("discharge_type_id",),
     required=("discharge_type_id", "discharge_type_code", "discharge_type_desc"),
     lengths={"discharge_type_code": 10, "discharge_type_desc": 100},
+    defaults={"is_active": True},
 )
 
 PHYSICIANS = TableSpec(
@@ -80,6 +85,7 @@ PHYSICIANS = TableSpec(
     key=("physician_id",),
     required=("physician_id", "first_name", "last_name"),
     lengths={"npi": 10, "first_name": 50, "last_name": 50, "specialty": 100, "department": 50},
+    defaults={"is_active": True},
 )
 
 PATIENTS = TableSpec(
@@ -91,6 +97,7 @@ PATIENTS = TableSpec(
     key=("patient_id",),
     required=("patient_id",),
     lengths={"mrn": 20, "first_name": 50, "last_name": 50, "gender": 1, "zip_code": 10},
+    defaults={"created_at": "now"},
 )
 
 CODE_MAP = TableSpec(
@@ -200,4 +207,6 @@ SPECIALTY_COUNTS = TableSpec(
     ),
     key=("report_period",),
     required=("report_period",),
+    defaults={**{c: 0 for c, _ in REPORTED_SPECIALTIES}, "other": 0, "total_encounters": 0,
+              "load_timestamp": "now"},
 )
