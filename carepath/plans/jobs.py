@@ -479,3 +479,11 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     from carepath.plans.models import monthly_volume_forecast as forecast
     return forecast(fact_table(spark, root))
+
+
+def readmission_rate_by_admission_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.readmission_rate_by_admission_type(_flags(spark, root))
+
+
+def physician_readmission_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.physician_readmission_monthly(_flags(spark, root))

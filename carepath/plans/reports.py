@@ -325,7 +325,8 @@ def _rates(flags: DataFrame, key, with_7: bool = True) -> DataFrame:
     aggs = [rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")]
     if with_7:
         aggs.append(F.count_if("readmitted_7").alias("readmitted_7"))
-    g = flags.groupBy(key).agg(*aggs)
+    keys = key if isinstance(key, list) else [key]
+    g = flags.groupBy(*keys).agg(*aggs)
     g = g.withColumn("rate_30", (F.col("readmitted_30") / F.col("index_stays")).cast("double"))
     if with_7:
         g = g.withColumn("rate_7", (F.col("readmitted_7") / F.col("index_stays")).cast("double"))
@@ -459,3 +460,19 @@ def pivot_specialty_dynamic(fact: DataFrame, measure: str = "encounters") -> Dat
     p = (fact.groupBy(month_start("admit_date").alias("report_period"))
          .pivot("specialty").agg(agg))
     return p.na.fill(0)
+
+
+def readmission_rate_by_admission_type(flags: DataFrame) -> DataFrame:
+    """30- and 7-day readmission rates per admission type of the initial stay,
+    to compare emergency and planned admissions."""
+    return _rates(flags, "admission_type").select(
+        "admission_type", "index_stays", "readmitted_30", "readmitted_7", "rate_30", "rate_7")
+
+
+def physician_readmission_monthly(flags: DataFrame) -> DataFrame:
+    """Per physician id (NULL and unknown ids kept) and discharge month: index
+    stays, 30-day readmissions and their rate, to follow the physician
+    measure over time."""
+    return (_rates(flags, ["physician_id", month_start("discharge_date").alias("discharge_month")],
+                   with_7=False)
+            .select("physician_id", "discharge_month", "index_stays", "readmitted_30", "rate_30"))
