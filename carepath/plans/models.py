@@ -9,7 +9,7 @@ over the monthly counts.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 from carepath.functions import month_start
 
 
+def saved(model: PipelineModel, spark, label: str) -> PipelineModel:
+    """Save a fitted pipeline under the shared checkpoint folder and load it
+    back. The loaded model is what gets applied: it carries no training
+    summary (which holds the session and cannot be shipped to tasks), and it
+    stays on shared storage for later scoring runs."""
+    from carepath.sources.workspace import run_dir
+    path = run_dir(spark, label)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _encoders(cats: list[str], nums: list[str]) -> list:
     stages = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"_{c}_i" for c in cats],
@@ -46,7 +57,8 @@ def fit_cost_model(train: DataFrame, reg: float = 0.01):
                           elasticNetParam=0.0)
     data = train.where(F.col("total_cost").isNotNull()).withColumn(
         "label", F.col("total_cost").cast("double"))
-    return Pipeline(stages=[*_encoders(COST_CATS, ["los", "is_open"]), lr]).fit(data)
+    return saved(Pipeline(stages=[*_encoders(COST_CATS, ["los", "is_open"]), lr]).fit(data),
+                 train.sparkSession, "cost-model")
 
 
 def cost_estimates(fact: DataFrame) -> DataFrame:
@@ -81,7 +93,8 @@ def risk_features(flags: DataFrame) -> DataFrame:
 
 def fit_risk_model(train: DataFrame, reg: float = 0.01):
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg)
-    return Pipeline(stages=[*_encoders(RISK_CATS, ["los", "emergency", "prior_stays"]), lr]).fit(train)
+    return saved(Pipeline(stages=[*_encoders(RISK_CATS, ["los", "emergency", "prior_stays"]), lr])
+                 .fit(train), train.sparkSession, "risk-model")
 
 
 def readmission_risk(flags: DataFrame) -> DataFrame:

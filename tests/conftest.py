@@ -13,7 +13,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[*]").appName("carepath-tests")
+    from carepath.session import configure
+    builder = (configure(SparkSession.builder.master("local[*]").appName("carepath-tests"))
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

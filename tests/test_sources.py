@@ -22,6 +22,7 @@ def test_append_fills_omitted_columns_only(spark, scratch):
 
 
 def test_append_parses_iso_dates_and_stamps_rows(spark, scratch):
+    # a made-up record number
     df = spark.createDataFrame([(5, "MR000000005", "1950-02-03")], "patient_id long, mrn string, date_of_birth string")
     append_rows(spark, df, scratch, "patients", NOW)
     append_rows(spark, df.withColumn("patient_id", df.patient_id + 1), scratch, "patients", NOW)
