@@ -3,7 +3,7 @@ registered as views under their own names. The test suite runs it next to
 the Spark job and compares the rows.
 
 ``common.sql`` defines the staged events and the fact table once; each
-``<job>.sql`` is a query over them. ``reference_sql`` joins the two into one
+``<job>.sql`` is a query over them. ``sql_statements`` joins the two into one
 statement per job.
 """
 
@@ -33,6 +33,6 @@ def statement(name: str) -> str:
     return f"WITH {common},\n__q AS (\n{body}\n)\nSELECT * FROM __q"
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "common")
     return {n: statement(n) for n in [*names, *SAME_AS]}

@@ -1,4 +1,4 @@
-"""The reference's sample encounters through the fact table and the four marts."""
+"""Sixteen sample encounters through the fact table and the four marts."""
 
 from decimal import Decimal
 
