@@ -33,11 +33,14 @@ PAIR_COLUMNS = ["patient_id", "initial_event_id", "initial_admit_date", "initial
 STATE = "stream_state"
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream of files. A folder is watched as it is; a single
-    local file is read by watching its folder for that file name."""
-    reader = (spark.readStream.schema(MEDICAL_EVENTS.schema)
-              .option("maxFilesPerTrigger", files_per_batch))
+    local file is read by watching its folder for that file name. Without
+    ``files_per_batch`` a trigger takes every file that has arrived, so a
+    catch-up run is one batch rather than one state rewrite per file."""
+    reader = spark.readStream.schema(MEDICAL_EVENTS.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     local = path.removeprefix("file:")
     if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(
@@ -129,7 +132,7 @@ class EncounterStreamState:
 
 
 def run_stream(spark: SparkSession, feed_path: str, handler, checkpoint: str,
-               files_per_batch: int = 1, timeout_s: float | None = None) -> None:
+               files_per_batch: int | None = None, timeout_s: float | None = None) -> None:
     """Process everything available in the feed, then stop."""
     q = (feed_stream(spark, feed_path, files_per_batch).writeStream
          .foreachBatch(handler).option("checkpointLocation", checkpoint)

@@ -60,7 +60,7 @@ def stream_all(spark, root, files, counts=False, pairs=False):
     write_feed(spark, root, files)
     store = TableStore(spark, f"{root}/store")
     h = EncounterStreamState(spark, store, lookups(spark), counts=counts, pairs=pairs)
-    run_stream(spark, f"{root}/feed/*", h, f"{root}/ckpt")
+    run_stream(spark, f"{root}/feed/*", h, f"{root}/ckpt", files_per_batch=1)
     return h
 
 
@@ -83,11 +83,11 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     write_feed(spark, scratch, FILES[:2])
     store = TableStore(spark, f"{scratch}/store")
     run_stream(spark, f"{scratch}/feed/*", EncounterStreamState(spark, store, lookups(spark), counts=True),
-               f"{scratch}/ckpt")
+               f"{scratch}/ckpt", files_per_batch=1)
     write_feed(spark, scratch, FILES)
     fresh = TableStore(spark, f"{scratch}/store")
     h = EncounterStreamState(spark, fresh, lookups(spark), counts=True)
-    run_stream(spark, f"{scratch}/feed/*", h, f"{scratch}/ckpt")
+    run_stream(spark, f"{scratch}/feed/*", h, f"{scratch}/ckpt", files_per_batch=1)
     h(frame(spark, "medical_events", FILES[0]), 0)
     fact = batch_fact(spark, [r for f in FILES for r in f])
     counts = marts.specialty_counts(fact).select("report_period", *COUNT_COLUMNS)
@@ -99,7 +99,7 @@ def test_quality_monitor_counts_repeats_across_batches(spark, scratch):
     write_feed(spark, scratch, FILES)
     store = TableStore(spark, f"{scratch}/store")
     h = QualityMonitorState(spark, store)
-    run_stream(spark, f"{scratch}/feed/*", h, f"{scratch}/ckpt")
+    run_stream(spark, f"{scratch}/feed/*", h, f"{scratch}/ckpt", files_per_batch=1)
     got = {str(r.arrival_date): (r.row_count, r.repeated_rows, r.bad_admit_date, r.null_physician)
            for r in h.result().collect()}
     assert got["2024-02-01"] == (2, 1, 0, 0)
