@@ -487,3 +487,29 @@ def readmission_rate_by_admission_type(spark: SparkSession, root: str) -> DataFr
 
 def physician_readmission_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.physician_readmission_monthly(_flags(spark, root))
+
+
+# --- building blocks as queries ------------------------------------------------
+
+def typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed under its declared schema."""
+    return raw_feed(spark, root)
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed column, stored values that do not fit the declared type or
+    length and would fail a typed load."""
+    from carepath.schemas import MEDICAL_EVENTS
+    from carepath.sources.writes import type_violations
+    return type_violations(raw_feed(spark, root), MEDICAL_EVENTS)
+
+
+def visit_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each encounter numbered within its patient by (admit_date, event_id),
+    from the bucketed prior-stay scan rather than one window per patient."""
+    from pyspark.sql import functions as F
+
+    from carepath.operators.episodes import prior_stay_values
+    stays = fact_table(spark, root).select("event_id", "patient_id", "admit_date", "discharge_date")
+    return prior_stay_values(stays).select(
+        "event_id", "patient_id", "admit_date", (F.col("prior_stays") + 1).cast("int").alias("visit_rank"))

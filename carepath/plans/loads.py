@@ -181,8 +181,12 @@ def load_specialty_counts(spark: SparkSession, store: TableStore, run_ts: dt.dat
     return int(obs["rows"])
 
 
-def read_period_table(store: TableStore, name: str) -> DataFrame:
-    return store.spark.read.parquet(period_table_path(store, name))
+def read_period_table(store: TableStore, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The live period-partitioned table, columns in declared order (a
+    partition column is read back last otherwise)."""
+    df = store.spark.read.parquet(period_table_path(store, name))
+    cols = columns or (SPECIALTY_COUNTS.columns if name == "specialty_counts" else df.columns)
+    return df.select(*cols)
 
 
 # --- the daily batch ----------------------------------------------------------

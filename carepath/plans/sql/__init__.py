@@ -24,6 +24,7 @@ SAME_AS = {
     "encounters_incremental_merge": "encounters",
     "encounters_stream_load": "encounters",
     "specialty_counts_stream": "specialty_counts",
+    "medical_encounters": "encounters",
 }
 
 
