@@ -1,6 +1,5 @@
 """Approximate and sampling jobs checked against exact answers."""
 
-import math
 from collections import Counter, defaultdict
 
 import pytest
