@@ -57,22 +57,38 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, *,
 
 def band_pairs(initial: DataFrame, readmit: DataFrame, *, window_days: int,
                end_col: str = "initial_discharge", start_col: str = "readmit_date",
-               key: str = "patient_id") -> DataFrame:
+               key: str = "patient_id", id_col: str = "readmit_event_id",
+               hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+               salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Pairs (I, R) with the same key and 1 <= R.start - I.end <= window_days.
 
     Start dates are bucketed into ``window_days``-day buckets; each end date
     looks only at the (at most two) buckets that can hold a match, so the
     join compares stays that are close in time, not all stays of a patient.
+    A (key, bucket) holding at least ``hot_key_rows`` admissions is split:
+    its R rows are spread over ``salt_buckets`` salts by event id and its I
+    rows copied to every salt, so no task compares a hot bucket alone. The
+    hot list is bounded by rows / ``hot_key_rows``.
     """
     w = int(window_days)
     lo = F.floor((F.unix_date(F.col(end_col)) + 1) / w)
     hi = F.floor((F.unix_date(F.col(end_col)) + w) / w)
     i = initial.where(F.col(end_col).isNotNull()).withColumn("_b", F.explode(F.sequence(lo, hi)))
     r = readmit.withColumn("_b", F.floor(F.unix_date(F.col(start_col)) / w))
+    hot = (r.groupBy(key, "_b").count().where(F.col("count") >= hot_key_rows)
+           .select(key, "_b", F.lit(True).alias("_hot")))
+    r = (r.join(F.broadcast(hot), [key, "_b"], "left")
+         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(id_col), F.lit(salt_buckets)))
+                     .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+    i = (i.join(F.broadcast(hot), [key, "_b"], "left")
+         .withColumn("_salt", F.explode(
+             F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+             .otherwise(F.array(F.lit(0)))))
+         .drop("_hot"))
     gap = F.datediff(F.col(start_col), F.col(end_col))
-    return (i.join(r, [key, "_b"], "inner")
+    return (i.join(r, [key, "_b", "_salt"], "inner")
             .where((gap >= 1) & (gap <= w))
-            .drop("_b")
+            .drop("_b", "_salt")
             .withColumn("days_to_readmit", gap))
 
 

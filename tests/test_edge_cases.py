@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from builders import PHYSICIANS, TS, event, frame, seed
 from carepath.functions import age_group, parse_iso_date
 from carepath.operators.joins import lookup_join
@@ -207,3 +209,18 @@ def test_empty_sources_give_empty_tables(spark):
     assert marts.cost_summary(fact).count() == 0
     assert marts.readmissions(fact).count() == 0
     assert marts.specialty_counts(fact).count() == 0
+
+
+def test_salted_band_join_matches_plain(spark):
+    from carepath.operators.joins import band_pairs
+    base = dt.date(2024, 1, 1)
+    evs = [event(i, 1 if i % 4 else 2, 101, (base + dt.timedelta(days=i % 40)).isoformat(),
+                 (base + dt.timedelta(days=i % 40 + i % 3)).isoformat()) for i in range(1, 120)]
+    fact = build(spark, evs)
+    ini = fact.select("patient_id", F.col("event_id").alias("initial_event_id"),
+                      F.col("discharge_date").alias("initial_discharge"))
+    rea = fact.select("patient_id", F.col("event_id").alias("readmit_event_id"),
+                      F.col("admit_date").alias("readmit_date"))
+    plain = sorted(band_pairs(ini, rea, window_days=30).collect())
+    salted = sorted(band_pairs(ini, rea, window_days=30, hot_key_rows=5, salt_buckets=3).collect())
+    assert plain == salted and len(plain) > 100
