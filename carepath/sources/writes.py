@@ -80,12 +80,16 @@ def append_rows(spark: SparkSession, df: DataFrame, root: str, table: str,
 
 
 def register_layers(spark: SparkSession, source_root: str, analytics_root: str | None = None,
-                    source_db: str = "source", analytics_db: str = "analytics") -> None:
+                    source_db: str = "source", analytics_db: str = "analytics",
+                    catalog_root: str | None = None) -> None:
     """Register the source tables as typed external tables in a ``source``
     database, and create an ``analytics`` database for published tables, so
-    users can write ``spark.table('source.medical_events')``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {source_db}")
-    loc = f" LOCATION '{analytics_root}'" if analytics_root else ""
+    users can write ``spark.table('source.medical_events')``. Databases go
+    under ``catalog_root`` when given, else the session's warehouse folder."""
+    src_loc = f" LOCATION '{catalog_root}/{source_db}.db'" if catalog_root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {source_db}{src_loc}")
+    loc = f" LOCATION '{analytics_root}'" if analytics_root else (
+        f" LOCATION '{catalog_root}/{analytics_db}.db'" if catalog_root else "")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {analytics_db}{loc}")
     for name, spec in ALL_SOURCES.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)

@@ -49,7 +49,8 @@ def test_register_layers(spark, scratch):
     df = spark.createDataFrame([(1, "ER", "Emergency Room")],
                                "admission_type_id int, admission_type_code string, admission_type_desc string")
     append_rows(spark, df, scratch, "admission_types", NOW)
-    register_layers(spark, scratch, analytics_db="analytics_test", source_db="source_test")
+    register_layers(spark, scratch, analytics_db="analytics_test", source_db="source_test",
+                    catalog_root=f"{scratch}/catalog")
     assert spark.table("source_test.admission_types").count() == 1
 
 
