@@ -2,12 +2,8 @@
 
 Two records link when they share a record number, or an identical birth
 date and name (names trimmed and lower-cased). Persons are the connected
-groups of this relation, found by label propagation over a bipartite graph
-of records and link keys: every round, each key takes the smallest label of
-its records and each record the smallest label of its keys, then follows its
-label one step (pointer jumping), until no label changes. Each round is two
-aggregations and two joins; the labels are written to the shared checkpoint folder every round so the
-lineage stays short and a lost executor recomputes one round at most.
+groups of this relation: every link key ties its records to the smallest of
+them, and the connected components of those ties are the persons.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions import strip_ws
-from carepath.sources.workspace import materialize
+from carepath.operators.components import connected_components
 
 
 def link_keys(patients: DataFrame) -> DataFrame:
@@ -32,28 +28,13 @@ def link_keys(patients: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(patient_id, label): the smallest patient_id reachable through shared keys."""
-    labels = materialize(nodes.select("patient_id", F.col("patient_id").alias("label")), "linkage")
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "patient_id").groupBy("key")
-                   .agg(F.min("label").alias("_kl")))
-        via_keys = (edges.join(key_min, "key").groupBy("patient_id")
-                    .agg(F.min("_kl").alias("_vl")))
-        stepped = (labels.join(via_keys, "patient_id", "left")
-                   .select("patient_id", F.least("label", F.coalesce("_vl", "label")).alias("label")))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.patient_id"), "left")
-                  .select(F.col("a.patient_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        jumped = materialize(jumped, "linkage")
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "patient_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError(f"linkage did not converge in {max_rounds} rounds")
+    smallest = edges.groupBy("key").agg(F.min("patient_id").alias("first_id"))
+    ties = edges.join(smallest, "key").select("patient_id", "first_id")
+    groups = connected_components(ties).withColumnsRenamed({"id": "patient_id", "component": "label"})
+    return (nodes.select("patient_id").join(groups, "patient_id", "left")
+            .select("patient_id", F.coalesce("label", "patient_id").alias("label")))
 
 
 def patient_linkage(patients: DataFrame) -> DataFrame:
