@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import mixing, packing, quality, tokenfile, warc
+from carepath.llm import language, mixing, packing, quality, tokenfile, vectors, warc
 from carepath.sources.workspace import materialize, run_dir
 
 
@@ -42,3 +42,17 @@ def token_file(spark: SparkSession, root: str) -> DataFrame:
     """Writes every document's ids to a token file and lists what it holds."""
     path = tokenfile.write_token_file(_table(spark, root, "documents"), run_dir(spark, "ids"))
     return tokenfile.read_token_file(spark, path)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by prototypes learned from three quarters
+    of them; the remaining quarter is marked as held out."""
+    documents = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    prototypes = language.learn_prototypes(documents.where(~held_out))
+    return language.predict_languages(documents, prototypes, "doc_id", "text", held_out.alias("held_out"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings with the same label."""
+    return vectors.link_vectors(_table(spark, root, "embeddings"))
