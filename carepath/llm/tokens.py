@@ -17,13 +17,14 @@ from itertools import islice
 
 import numpy as np
 
-#: Distinct pieces remembered by one Python worker, about 150 MB.
-REMEMBERED = 700_000
+#: Distinct words remembered by one Python worker, about 200 MB.
+REMEMBERED = 1_000_000
 #: Characters encoded at a time.
 BATCH_CHARS = 2_000_000
 
 _space_before_space = re.compile(r" (?=\s|$)").search
 _cut = re.compile(r" (?=\S)").split
+_STOPS = ".,;:!?"
 
 
 def default_tokenizer() -> str:
@@ -45,33 +46,60 @@ class Encoder:
         for token, i in vocabulary.items():  # one character for each byte
             self._bytes_of[i] = len(token)
         self._known: dict[str, bytes] = {}
+        self._stops: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that follow a space as one text and divide its ids."""
+    def _after_space(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode pieces that follow a space, as one text whose ids are divided."""
+        found = {}
         for i in range(0, len(pieces), 20_000):
             part = pieces[i:i + 20_000]
             ids = np.frombuffer(self._whole([" " + " ".join(part)])[0], "<u4")
             ends = np.cumsum([len(p.encode()) + 1 for p in part])
-            stops = np.searchsorted(np.cumsum(self._bytes_of[ids]), ends) + 1
-            start = 0
-            for piece, stop in zip(part, stops.tolist()):
-                self._known[piece] = ids[start:stop].tobytes()
-                start = stop
+            stops = (4 * np.searchsorted(np.cumsum(self._bytes_of[ids]), ends) + 4).tolist()
+            whole = ids.tobytes()
+            found.update(zip(part, map(whole.__getitem__, map(slice, [0, *stops], stops))))
+        return found
+
+    def _look_up(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces not known yet. Words are remembered; a word with stops
+        behind it is put together from both, and what spans lines is encoded
+        anew each time, since it hardly ever comes back."""
+        stopped, words, rare = [], set(), []
+        for piece in pieces:
+            word = piece.rstrip(_STOPS)
+            if "\n" in piece:
+                rare.append(piece)
+            elif len(word) < len(piece) and word[-1:].isalnum():
+                stopped.append((piece, word))
+                words.add(word)
+            else:
+                words.add(piece)
+        self._known.update(self._after_space(list(words.difference(self._known))))
+        found = self._after_space(rare)
+        for piece, word in stopped:
+            stops = piece[len(word):]
+            if stops not in self._stops:
+                self._stops[stops] = self._whole([stops])[0]
+            found[piece] = self._known[word] + self._stops[stops]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [_cut(t) if _space_before_space(t) else t.split(" ") for t in texts]
         first = self._whole([pieces[0] for pieces in cut])
-        missing = set().union(*(islice(pieces, 1, None) for pieces in cut)).difference(self._known)
-        if len(self._known) + len(missing) > REMEMBERED:
+        pieces = set().union(*(islice(pieces, 1, None) for pieces in cut))
+        if len(self._known) > REMEMBERED:
             self._known.clear()
-            missing = set().union(*(islice(pieces, 1, None) for pieces in cut))
-        self._learn(list(missing))
+        here = self._look_up(pieces.difference(self._known))
+        self._known.update(here)
         ids_of = self._known.__getitem__
-        return [start + b"".join(map(ids_of, islice(pieces, 1, None))) for start, pieces in zip(first, cut)]
+        encoded = [start + b"".join(map(ids_of, islice(pieces, 1, None))) for start, pieces in zip(first, cut)]
+        for piece in here:
+            del self._known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=2)
