@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import language, mixing, packing, quality, tokenfile, vectors, warc
+from carepath.llm import jaccard, language, lines, mixing, packing, quality, tokenfile, vectors, warc
 from carepath.sources.workspace import materialize, run_dir
 
 
@@ -56,3 +56,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of nearly equal embeddings with the same label."""
     return vectors.link_vectors(_table(spark, root, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles mostly agree."""
+    return jaccard.link_documents(_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that stand elsewhere in the corpus."""
+    return lines.remove_repeated_lines(_table(spark, root, "documents")).select("doc_id", "text", "lines_removed")
