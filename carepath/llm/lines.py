@@ -25,6 +25,8 @@ BANDS = 8
 SMALL_BAND = 16
 #: Smallest hashes of a line from which its MinHash values are taken.
 SKETCH = 16
+#: Share of two sketches that must agree before the lines themselves are compared.
+LEAST_COMMON = 0.3
 
 
 def _places(documents: DataFrame, text: str, doc_id: str, shortest: int) -> DataFrame:
@@ -35,19 +37,27 @@ def _places(documents: DataFrame, text: str, doc_id: str, shortest: int) -> Data
             .where(F.length("line") >= shortest).withColumn("line_id", F.xxhash64("line")))
 
 
-def band_keys(line: Column) -> Column:
+def sketch(line: Column) -> Column:
+    """The smallest distinct hashes of a line's stretches."""
+    stretches = F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,7}))"), F.lit(1))
+    return F.slice(F.sort_array(F.array_distinct(F.transform(stretches, lambda s: F.hash(s)))), 1, SKETCH)
+
+
+def band_keys(hashes: Column) -> Column:
     """One key per band. XOR with a random constant reorders random hashes, so
     the smallest one after it is a MinHash value."""
-    stretches = F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,7}))"), F.lit(1))
-    smallest = F.slice(F.sort_array(F.transform(stretches, lambda s: F.xxhash64(s))), 1, SKETCH)
+    least = lambda i: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(
+        ((i + 1) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 32) - 2 ** 31))))
+    return F.array(*[F.xxhash64(F.lit(b), least(2 * b), least(2 * b + 1)) for b in range(BANDS)])
 
-    def keys(hashes: Column) -> Column:
-        least = lambda seed: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(seed))))
-        constants = [(i + 1) * 0x9E3779B97F4A7C15 % 2 ** 64 - 2 ** 63 for i in range(2 * BANDS)]
-        return F.array(*[F.xxhash64(F.lit(b), least(constants[2 * b]), least(constants[2 * b + 1]))
-                         for b in range(BANDS)])
 
-    return let(smallest, keys)
+def _alike(x: Column, y: Column, threshold: float) -> Column:
+    """Whether two lines' sets of five-character shingles overlap by ``threshold``."""
+    shingles = lambda line: F.array_distinct(F.transform(
+        F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
+    return let(F.struct(shingles(x).alias("x"), shingles(y).alias("y")), lambda s: let(
+        F.size(F.array_intersect(s["x"], s["y"])),
+        lambda both: both >= threshold * (F.size(s["x"]) + F.size(s["y"]) - both)))
 
 
 def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
@@ -56,7 +66,7 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> D
     line that has most copies, which the others usually stem from, and with the
     one before it."""
     band = Window.partitionBy("band")
-    met = materialize(distinct.select("line_id", "n", F.explode("bands").alias("band")).withColumns({
+    met = materialize(distinct.select("line_id", "n", F.explode(band_keys(F.col("sketch"))).alias("band")).withColumns({
         "size": F.count(F.lit(1)).over(band), "most": F.max(F.struct("n", "line_id")).over(band)["line_id"]})
         .where("size > 1").drop("n"), "line-bands")
     small = met.where(F.col("size") <= SMALL_BAND).select("band", "line_id")
@@ -64,20 +74,21 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> D
     in_large = (met.where(F.col("size") > SMALL_BAND)
                 .withColumn("before", F.lag("line_id").over(band.orderBy("line_id")))
                 .select("line_id", F.explode(F.array("most", "before")).alias("other")).where("line_id != other"))
-    pairs = materialize(in_small.select("line_id", "other").union(in_large.select(
-        F.least("line_id", "other"), F.greatest("line_id", "other"))).distinct(), "line-pairs")
+    met_pairs = in_small.select("line_id", "other").union(in_large.select(
+        F.least("line_id", "other"), F.greatest("line_id", "other"))).distinct()
+    # sketches of similar lines share far more than this
+    common = F.size(F.array_intersect("x", "y")) >= LEAST_COMMON * F.greatest(F.size("x"), F.size("y"))
+    pairs = materialize(
+        met_pairs.join(distinct.select(F.col("line_id"), F.col("sketch").alias("x")), "line_id")
+        .join(distinct.select(F.col("line_id").alias("other"), F.col("sketch").alias("y")), "other")
+        .where(common).select("line_id", "other"), "line-pairs")
     involved = pairs.select(F.explode(F.array("line_id", "other")).alias("id")).distinct()
-    shingles = F.array_distinct(F.transform(
-        F.regexp_extract_all("line", F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
-    sets = materialize(
+    texts = materialize(
         likely_members(lines.select("line_id", "line"), "line_id", involved)
-        .join(involved, F.col("line_id") == F.col("id")).dropDuplicates(["id"])
-        .select("id", shingles.alias("shingles")), "line-shingles")
-    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    return (pairs.join(sets.alias("x"), F.col("line_id") == F.col("x.id"))
-            .join(sets.alias("y"), F.col("other") == F.col("y.id"))
-            .where(both >= threshold * (F.size("x.shingles") + F.size("y.shingles") - both))
-            .select("line_id", "other"))
+        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"]), "line-texts")
+    return (pairs.join(texts.withColumnRenamed("line", "x"), F.col("line_id") == F.col("id")).drop("id")
+            .join(texts.withColumnRenamed("line", "y"), F.col("other") == F.col("id"))
+            .where(_alike(F.col("x"), F.col("y"), threshold)).select("line_id", "other"))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -85,9 +96,9 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     """``documents`` with repeated lines taken out of ``text``, and the number of
     lines removed as ``lines_removed``."""
     lines = _places(documents, text, doc_id, shortest)
-    distinct = materialize(lines.groupBy("line_id").agg(
+    distinct = materialize(lines.withColumn("sketch", sketch(F.col("line"))).groupBy("line_id").agg(
         F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.count(F.lit(1)).alias("n"),
-        F.first("line").alias("line")).select("line_id", "place", "n", band_keys(F.col("line")).alias("bands")), "lines")
+        F.first("sketch").alias("sketch")), "lines")
     groups = connected_components(_similar_lines(lines, distinct, threshold))
     grouped = distinct.select("line_id", "place", "n").join(
         groups.withColumnRenamed("id", "line_id"), "line_id", "left").where("n > 1 or component is not null")
