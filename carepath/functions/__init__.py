@@ -13,6 +13,7 @@ from carepath.functions.columns import (
     norm_key,
     parse_iso_date,
     strip_ws,
+    timestamp_literal,
     year_diff,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "norm_key",
     "parse_iso_date",
     "strip_ws",
+    "timestamp_literal",
     "year_diff",
 ]

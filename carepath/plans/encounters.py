@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.functions import age_group, concat_name, day_diff, year_diff
+from carepath.functions import age_group, concat_name, day_diff, timestamp_literal, year_diff
 from carepath.operators.joins import broadcast_if_small, lookup_join
 from carepath.schemas import MEDICAL_ENCOUNTERS
 
@@ -24,7 +24,7 @@ FACT_COLUMNS = MEDICAL_ENCOUNTERS.columns
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> F.Column:
     ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    return F.lit(ts).cast("timestamp_ntz")
+    return timestamp_literal(ts)
 
 
 def medical_encounters(staged: DataFrame, physicians: DataFrame, patients: DataFrame,

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions import month_start
+from carepath.functions import month_start, timestamp_literal
 from carepath.operators import staging
 from carepath.plans.encounters import medical_encounters
 from carepath.schemas import MEDICAL_ENCOUNTERS
@@ -100,7 +100,7 @@ def merge_since_watermark(spark: SparkSession, store: TableStore, raw: DataFrame
     Rerunning the same merge changes nothing: rows at the watermark are not
     newer than the versions already held."""
     fact, versions, wm = read_state(store)
-    new_raw = raw.where(F.col("updated_at") >= F.lit(wm).cast("timestamp_ntz"))
+    new_raw = raw.where(F.col("updated_at") >= timestamp_literal(wm))
     res = merge_versions(fact, versions, new_raw, lookups, run_ts)
     top = new_raw.agg(F.max("updated_at")).collect()[0][0]
     store_state(store, res.fact, res.versions, max(wm, top) if top else wm)
@@ -123,10 +123,12 @@ def export_by_month(fact: DataFrame, path: str, months: list[dt.date] | None = N
     out = fact.withColumn("admit_month", month_start("admit_date"))
     if months is not None:
         out = out.where(F.col("admit_month").isin(months))
+    if out.isEmpty():  # nothing would be observed
+        return out.groupBy("admit_month").agg(F.count(F.lit(1)).alias("rows_written"))
     obs = Observation(f"export_{new_version().replace('-', '_')}")
     (out.observe(obs, F.collect_set("admit_month").alias("months"))
      .repartitionByRange(n, "admit_month", "event_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("admit_month").parquet(path))
     written = obs.get["months"] or []
-    back = spark.read.parquet(path).where(F.col("admit_month").isin(written))
+    back = spark.read.schema(out.schema).parquet(path).where(F.col("admit_month").isin(written))
     return back.groupBy("admit_month").agg(F.count(F.lit(1)).alias("rows_written"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.functions import timestamp_literal
 from carepath.operators import checks, staging
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small, lookup_join
@@ -134,6 +135,11 @@ def specialty_counts(spark: SparkSession, root: str) -> DataFrame:
     return marts.specialty_counts(fact_table(spark, root))
 
 
+def specialty_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly specialty crosstab without regard to case and outer spaces."""
+    return reports.specialty_counts_normalized(fact_table(spark, root))
+
+
 # --- reports ---------------------------------------------------------------
 
 def department_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +391,7 @@ def specialty_counts_period_reload(spark: SparkSession, root: str,
     store = _store(spark, "period_reload")
     ts = dt.datetime.now().replace(microsecond=0)
     raw = raw_feed(spark, root)
-    early = raw.where(F.col("updated_at") < F.lit(stored_before).cast("timestamp_ntz"))
+    early = raw.where(F.col("updated_at") < timestamp_literal(stored_before))
     loads.load_specialty_counts(spark, store, ts,
                                 fact=fact_table(spark, root, staged=staging.stage_events(early)))
     loads.load_specialty_counts(spark, store, ts, periods=periods, fact=fact_table(spark, root))
@@ -405,7 +411,7 @@ def encounters_incremental_merge(spark: SparkSession, root: str, watermark=None)
     raw = raw_feed(spark, root)
     lookups = read_sources(spark, root, LOOKUPS)
     fact, versions = incremental.initial_state(
-        raw.where(F.col("updated_at") < F.lit(watermark).cast("timestamp_ntz")), lookups)
+        raw.where(F.col("updated_at") < timestamp_literal(watermark)), lookups)
     incremental.store_state(store, fact, versions, watermark)
     return incremental.merge_since_watermark(spark, store, raw, lookups)
 

@@ -133,7 +133,7 @@ def replace_periods(spark: SparkSession, path: str, new_rows: DataFrame, period_
     (listed.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).parquet(path))
     if periods is None:
-        stored = [r[0] for r in spark.read.parquet(path).select(period_col).distinct().collect()]
+        stored = [r[0] for r in spark.read.schema(new_rows.schema).parquet(path).select(period_col).distinct().collect()]
         periods = stored
     written = {r[0] for r in listed.select(period_col).distinct().collect()}
     emptied = [p for p in periods if p not in written]
@@ -184,7 +184,10 @@ def load_specialty_counts(spark: SparkSession, store: TableStore, run_ts: dt.dat
 def read_period_table(store: TableStore, name: str, columns: list[str] | None = None) -> DataFrame:
     """The live period-partitioned table, columns in declared order (a
     partition column is read back last otherwise)."""
-    df = store.spark.read.parquet(period_table_path(store, name))
+    reader = store.spark.read
+    if name == "specialty_counts":  # a table without months has no files to tell its columns
+        reader = reader.schema(SPECIALTY_COUNTS.schema)
+    df = reader.parquet(period_table_path(store, name))
     cols = columns or (SPECIALTY_COUNTS.columns if name == "specialty_counts" else df.columns)
     return df.select(*cols)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions import exact_mean, los_bucket, month_start, months_between_starts
-from carepath.plans.marts import readmission_pairs
+from carepath.plans.marts import readmission_pairs, specialty_counts
 from carepath.schemas import REPORTED_SPECIALTIES
 
 def rows() -> F.Column:
@@ -454,12 +454,22 @@ def pivot_specialty_patients(fact: DataFrame, specialties=REPORTED_SPECIALTIES)
 def pivot_specialty_dynamic(fact: DataFrame, measure: str = "encounters") -> DataFrame:
     """Encounters (or, with ``measure="patients"``, distinct patients) per
     month with one column per specialty value found in the data,
-    zero-filled. Spark finds the distinct values first; they are bounded by
-    the roster's specialties, not by the data volume."""
+    zero-filled. The distinct values are found first; they are bounded by
+    the roster's specialties, not by the data volume. Values that differ only
+    in case get a number, in code-point order, since columns ignore case."""
     agg = rows() if measure == "encounters" else F.count_distinct("patient_id")
+    values = sorted(r[0] for r in fact.where("specialty is not null").select("specialty").distinct().collect())
+    taken, names = {"report_period"}, []
+    for value in values:
+        name, n = value, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{value} ({n})"
+        taken.add(name.lower())
+        names.append(name)
     p = (fact.groupBy(month_start("admit_date").alias("report_period"))
-         .pivot("specialty").agg(agg))
-    return p.na.fill(0)
+         .pivot("specialty", values).agg(agg))
+    return p.toDF("report_period", *names).na.fill(0)
 
 
 def readmission_rate_by_admission_type(flags: DataFrame) -> DataFrame:
@@ -476,3 +486,11 @@ def physician_readmission_monthly(flags: DataFrame) -> DataFrame:
     return (_rates(flags, ["physician_id", month_start("discharge_date").alias("discharge_month")],
                    with_7=False)
             .select("physician_id", "discharge_month", "index_stays", "readmitted_30", "rate_30"))
+
+
+def specialty_counts_normalized(fact: DataFrame) -> DataFrame:
+    """Encounters per month and reported specialty, ignoring case and white
+    space around the specialty's name, so roster variants count under it."""
+    name = F.lower(F.regexp_replace("specialty", r"(?U)^\s+|\s+$", ""))
+    return specialty_counts(fact.withColumn("specialty", name), specialties=[
+        (column, value.lower()) for column, value in REPORTED_SPECIALTIES]).drop("load_timestamp")

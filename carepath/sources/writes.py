@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepath.functions import parse_iso_date
+from carepath.functions import parse_iso_date, timestamp_literal
 from carepath.schemas import ALL_SOURCES, TableSpec
 from carepath.sources.tables import source_path
 
 
 def _default(value, dtype: T.DataType, now: dt.datetime) -> F.Column:
     if value == "now":
-        return F.lit(now).cast(dtype)
+        return timestamp_literal(now).cast(dtype)
     return F.lit(value).cast(dtype)
 
 

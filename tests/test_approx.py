@@ -1,5 +1,6 @@
 """Approximate and sampling jobs checked against exact answers."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -100,7 +101,9 @@ def test_audit_sample(spark, root, fact_rows):
 def test_dynamic_pivot(spark, root, fact_rows):
     p = jobs.pivot_specialty_dynamic(spark, root)
     specs = sorted({r.specialty for r in fact_rows})
-    assert sorted(c for c in p.columns if c != "report_period") == specs
+    columns = [c for c in p.columns if c != "report_period"]
+    assert sorted(re.sub(r" \(\d+\)$", "", c) for c in columns) == specs
+    assert len({c.lower() for c in columns}) == len(specs)
     for r in p.collect():
         month_total = sum(1 for f in fact_rows if f.admit_date.replace(day=1) == r.report_period)
-        assert sum(r[s] for s in specs) == month_total
+        assert sum(r[c] for c in columns) == month_total
