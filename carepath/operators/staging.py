@@ -11,6 +11,8 @@ task across the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,21 +46,23 @@ def dedup_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def _faults() -> dict[str, F.Column]:
+    """Why a version cannot meet the source schema: reason -> condition."""
+    too_long = lambda c: F.coalesce(F.length(c) > MEDICAL_EVENTS.lengths[c], F.lit(False))
+    return {"bad_admit_date": ~is_iso_date("admit_date"),
+            "diagnosis_too_long": too_long("diagnosis_code"),
+            "department_too_long": too_long("department")}
+
+
 def quarantine_reasons(newest: DataFrame) -> DataFrame:
     """Add ``reasons``: why a newest version cannot be staged (empty when it can)."""
-    return newest.withColumn(
-        "reasons",
-        F.filter(
-            F.array(
-                F.when(~is_iso_date("admit_date"), F.lit("bad_admit_date")),
-                F.when(F.length("diagnosis_code") > MEDICAL_EVENTS.lengths["diagnosis_code"],
-                       F.lit("diagnosis_too_long")),
-                F.when(F.length("department") > MEDICAL_EVENTS.lengths["department"],
-                       F.lit("department_too_long")),
-            ),
-            lambda x: x.isNotNull(),
-        ),
-    )
+    return newest.withColumn("reasons", F.array_compact(F.array(
+        *[F.when(fault, F.lit(reason)) for reason, fault in _faults().items()])))
+
+
+def acceptable() -> F.Column:
+    """Whether a version could be staged."""
+    return ~reduce(F.Column.__or__, _faults().values())
 
 
 def classify_newest(raw: DataFrame) -> DataFrame:
@@ -87,7 +91,23 @@ def quarantined_from_classified(classified: DataFrame) -> DataFrame:
 
 
 def stage_events(raw: DataFrame) -> DataFrame:
-    return staged_from_classified(classify_newest(raw))
+    """The staged events straight from the feed. Dates are parsed first and one
+    aggregation finds each encounter's newest version, column by column, so
+    columns that a query does not use are neither shuffled nor read."""
+    parsed = raw.select(
+        "event_id", "patient_id", "physician_id",
+        parse_iso_date("admit_date").alias("admit_date"),
+        parse_iso_date("discharge_date").alias("discharge_date"),
+        "admission_type_id", "discharge_type_id", "total_cost",
+        "diagnosis_code", "department", "created_at", "updated_at",
+        (F.col("discharge_date").isNotNull() & parse_iso_date("discharge_date").isNull())
+        .alias("discharge_date_invalid"),
+        acceptable().alias("_accepted"))
+    age = F.coalesce("updated_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+    newest = parsed.groupBy("event_id").agg(
+        *[F.max_by(c, age).alias(c) for c in parsed.columns[1:]],
+        F.count_distinct(age).alias("version_count"))
+    return newest.where("_accepted").drop("_accepted")
 
 
 def flag_invalid_dates(raw: DataFrame, default_date=None) -> DataFrame:

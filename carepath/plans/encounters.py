@@ -11,6 +11,7 @@ large share of all encounters).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from carepath.operators.joins import broadcast_if_small, lookup_join
 from carepath.schemas import MEDICAL_ENCOUNTERS
 
 FACT_COLUMNS = MEDICAL_ENCOUNTERS.columns
+#: Patient columns that the fact table leaves out but reports can ask for.
+PATIENT_COLUMNS = ["gender", "zip_code"]
 
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> F.Column:
@@ -30,42 +33,44 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> F.Column:
 def medical_encounters(staged: DataFrame, physicians: DataFrame, patients: DataFrame,
                        admission_types: DataFrame, discharge_types: DataFrame,
                        run_ts: dt.datetime | None = None, keep: tuple[str, ...] = (),
-                       **join_opts) -> DataFrame:
+                       columns: Iterable[str] = FACT_COLUMNS, **join_opts) -> DataFrame:
     """Build the fact table from staged events and the four lookups.
 
-    ``keep`` names staged columns to carry along (for example
-    ``diagnosis_code`` for readmission pairs) after the fact columns."""
-    phys = physicians.select(
-        "physician_id",
-        concat_name("first_name", "last_name").alias("_physician_name"),
-        F.col("specialty").alias("_specialty"),
-    )
-    pats = patients.select("patient_id", F.col("date_of_birth").alias("_dob"))
-    adm, _ = broadcast_if_small(admission_types.select(
-        "admission_type_id", F.col("admission_type_desc").alias("_adm"),
-        F.col("is_emergency").alias("_emg")))
-    dis, _ = broadcast_if_small(discharge_types.select(
-        "discharge_type_id", F.col("discharge_type_desc").alias("_dis")))
-
-    ev = staged.select("event_id", "patient_id", "physician_id", "admit_date", "discharge_date",
-                       "admission_type_id", "discharge_type_id", "total_cost", *keep)
-    j = lookup_join(ev, phys, "physician_id", salt_by="event_id", **join_opts)
-    j = lookup_join(j, pats, "patient_id", salt_by="event_id", **join_opts)
-    j = j.join(adm, "admission_type_id", "left").join(dis, "discharge_type_id", "left")
+    ``columns`` limits it to some fact or patient columns; lookups that none of
+    them needs are not joined. ``keep`` names staged columns to carry along (for
+    example ``diagnosis_code`` for readmission pairs) after the fact columns."""
+    columns = set(columns)
+    j = staged.select("event_id", "patient_id", "physician_id", "admit_date", "discharge_date",
+                      "admission_type_id", "discharge_type_id", "total_cost", *keep)
+    if columns & {"physician_name", "specialty"}:
+        j = lookup_join(j, physicians.select(
+            "physician_id", concat_name("first_name", "last_name").alias("_physician_name"),
+            F.col("specialty").alias("_specialty")), "physician_id", salt_by="event_id", **join_opts)
+    if columns & {"patient_age", "age_group", *PATIENT_COLUMNS}:
+        j = lookup_join(j, patients.select(
+            "patient_id", F.col("date_of_birth").alias("_dob"),
+            *[F.col(c).alias(f"_{c}") for c in PATIENT_COLUMNS if c in columns]),
+            "patient_id", salt_by="event_id", **join_opts)
+    if columns & {"admission_type", "is_emergency"}:
+        j = j.join(broadcast_if_small(admission_types.select(
+            "admission_type_id", F.col("admission_type_desc").alias("_adm"),
+            F.col("is_emergency").alias("_emg")))[0], "admission_type_id", "left")
+    if "discharge_type" in columns:
+        j = j.join(broadcast_if_small(discharge_types.select(
+            "discharge_type_id", F.col("discharge_type_desc").alias("_dis")))[0], "discharge_type_id", "left")
 
     age = year_diff("_dob", "admit_date")
-    return j.select(
-        "event_id", "patient_id", "physician_id",
-        F.coalesce("_physician_name", F.lit("Unassigned")).alias("physician_name"),
-        F.coalesce("_specialty", F.lit("Unknown")).alias("specialty"),
-        "admit_date", "discharge_date",
-        day_diff("admit_date", "discharge_date").alias("length_of_stay"),
-        F.coalesce("_adm", F.lit("Unknown")).alias("admission_type"),
-        F.coalesce("_emg", F.lit(False)).alias("is_emergency"),
-        F.coalesce("_dis", F.lit("Not Discharged")).alias("discharge_type"),
-        age.alias("patient_age"),
-        age_group(age).alias("age_group"),
-        "total_cost",
-        run_timestamp(run_ts).alias("load_timestamp"),
-        *keep,
-    )
+    derived = {
+        "physician_name": F.coalesce("_physician_name", F.lit("Unassigned")),
+        "specialty": F.coalesce("_specialty", F.lit("Unknown")),
+        "length_of_stay": day_diff("admit_date", "discharge_date"),
+        "admission_type": F.coalesce("_adm", F.lit("Unknown")),
+        "is_emergency": F.coalesce("_emg", F.lit(False)),
+        "discharge_type": F.coalesce("_dis", F.lit("Not Discharged")),
+        "patient_age": age,
+        "age_group": age_group(age),
+        "load_timestamp": run_timestamp(run_ts),
+        **{c: F.col(f"_{c}") for c in PATIENT_COLUMNS},
+    }
+    return j.select(*[derived.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS + PATIENT_COLUMNS if c in columns],
+                    *keep)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from carepath.functions import timestamp_literal
 from carepath.operators import checks, staging
 from carepath.operators.codes import normalize_columns
-from carepath.operators.joins import broadcast_if_small, lookup_join
+from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
-from carepath.plans import marts, reports
-from carepath.plans.encounters import medical_encounters
+from carepath.plans import marts, registers, reports
+from carepath.plans.encounters import FACT_COLUMNS, medical_encounters
 from carepath.sources import read_source, read_sources
 
 LOOKUPS = ["physicians", "patients", "admission_types", "discharge_types"]
@@ -33,26 +33,18 @@ def staged_events(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_events(raw_feed(spark, root))
 
 
-def fact_table(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
+def fact_table(spark: SparkSession, root: str, *columns: str, keep: tuple[str, ...] = (),
                staged: DataFrame | None = None) -> DataFrame:
+    """The encounter fact table, or only ``columns`` of it."""
     src = read_sources(spark, root, LOOKUPS)
     staged = staged if staged is not None else staged_events(spark, root)
-    return medical_encounters(staged, src["physicians"], src["patients"],
-                              src["admission_types"], src["discharge_types"], keep=keep)
+    return medical_encounters(staged, src["physicians"], src["patients"], src["admission_types"],
+                              src["discharge_types"], keep=keep, columns=columns or FACT_COLUMNS)
 
 
-def fact_with_diagnosis(spark: SparkSession, root: str, normalized: bool = False) -> DataFrame:
-    """Fact rows carrying the staged diagnosis code, optionally normalised."""
-    staged = staged_events(spark, root)
-    if normalized:
-        staged = normalize_columns(staged, read_source(spark, root, "code_map"),
-                                   {"diagnosis_code": "diagnosis"})
-    return fact_table(spark, root, keep=("diagnosis_code",), staged=staged)
-
-
-def fact_with_patient(spark: SparkSession, root: str) -> DataFrame:
-    pats = read_source(spark, root, "patients").select("patient_id", "gender", "zip_code")
-    return lookup_join(fact_table(spark, root), pats, "patient_id", salt_by="event_id")
+def staged_with_standard_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return normalize_columns(staged_events(spark, root), read_source(spark, root, "code_map"),
+                             {"diagnosis_code": "diagnosis"})
 
 
 # --- staging and quality ---------------------------------------------------
@@ -124,20 +116,20 @@ def first_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readmissions(spark: SparkSession, root: str) -> DataFrame:
-    return marts.readmissions(fact_with_diagnosis(spark, root))
+    return marts.readmissions(staged_events(spark, root))
 
 
 def readmissions_3_day(spark: SparkSession, root: str) -> DataFrame:
-    return marts.readmissions(fact_with_diagnosis(spark, root), window_days=3)
+    return marts.readmissions(staged_events(spark, root), window_days=3)
 
 
 def specialty_counts(spark: SparkSession, root: str) -> DataFrame:
-    return marts.specialty_counts(fact_table(spark, root))
+    return marts.specialty_counts(fact_table(spark, root, "specialty", "admit_date"))
 
 
 def specialty_counts_normalized(spark: SparkSession, root: str) -> DataFrame:
     """The monthly specialty crosstab without regard to case and outer spaces."""
-    return reports.specialty_counts_normalized(fact_table(spark, root))
+    return reports.specialty_counts_normalized(fact_table(spark, root, "specialty", "admit_date"))
 
 
 # --- reports ---------------------------------------------------------------
@@ -149,171 +141,193 @@ def department_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_costly_diagnoses(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_costly_diagnoses(fact_with_diagnosis(spark, root, normalized=True))
+    return reports.top_costly_diagnoses(staged_with_standard_diagnosis(spark, root))
 
 
 def top_diagnoses_approx(spark: SparkSession, root: str) -> DataFrame:
-    staged = normalize_columns(staged_events(spark, root), read_source(spark, root, "code_map"),
-                               {"diagnosis_code": "diagnosis"})
-    return heavy_hitters(staged, "diagnosis_code").select(
+    return heavy_hitters(staged_with_standard_diagnosis(spark, root), "diagnosis_code").select(
         F.col("value").alias("diagnosis_code"), "estimated_count")
 
 
 def length_of_stay_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.length_of_stay_histogram(fact_table(spark, root))
+    return reports.length_of_stay_histogram(fact_table(
+        spark, root, "admission_type", "length_of_stay"))
 
 
 def cost_rolling_3_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cost_rolling_3_month(fact_table(spark, root))
+    return reports.cost_rolling_3_month(fact_table(
+        spark, root, "specialty", "admit_date", "total_cost"))
 
 
 def cost_month_over_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cost_month_over_month(fact_table(spark, root))
+    return reports.cost_month_over_month(fact_table(
+        spark, root, "admission_type", "admit_date", "total_cost"))
 
 
 def cost_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cost_outliers(fact_table(spark, root))
+    return reports.cost_outliers(fact_table(
+        spark, root, "event_id", "admission_type", "total_cost"))
 
 
 def long_stay_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.long_stay_outliers(fact_table(spark, root))
+    return reports.long_stay_outliers(fact_table(
+        spark, root, "event_id", "patient_id", "specialty", "length_of_stay"))
 
 
 def cost_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cost_rollup(fact_table(spark, root))
+    return reports.cost_rollup(fact_table(
+        spark, root, "admit_date", "admission_type", "specialty", "total_cost"))
 
 
 def discharge_disposition_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.discharge_disposition_monthly(fact_table(spark, root))
+    return reports.discharge_disposition_monthly(fact_table(
+        spark, root, "discharge_date", "discharge_type", "length_of_stay"))
 
 
 def emergency_share_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.emergency_share_monthly(fact_table(spark, root))
+    return reports.emergency_share_monthly(fact_table(spark, root, "admit_date", "is_emergency"))
 
 
 def age_group_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.age_group_monthly(fact_table(spark, root))
+    return reports.age_group_monthly(fact_table(
+        spark, root, "admit_date", "age_group", "patient_id", "total_cost"))
 
 
 def weekday_admissions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekday_admissions(fact_table(spark, root))
+    return reports.weekday_admissions(fact_table(spark, root, "admission_type", "admit_date"))
 
 
 def open_stays_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return reports.open_stays_snapshot(fact_table(spark, root))
+    return reports.open_stays_snapshot(fact_table(
+        spark, root, "event_id", "patient_id", "specialty", "admission_type", "admit_date", "discharge_date", "total_cost"))
 
 
 def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return reports.patient_utilization(fact_table(spark, root))
+    return reports.patient_utilization(fact_table(
+        spark, root, "patient_id", "admit_date", "discharge_date", "total_cost", "length_of_stay", "is_emergency"))
 
 
 def distinct_patients_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.distinct_patients_monthly(fact_table(spark, root))
+    return reports.distinct_patients_monthly(fact_table(spark, root, "patient_id", "admit_date"))
 
 
 def distinct_patients_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.distinct_patients_monthly_approx(fact_table(spark, root))
+    return reports.distinct_patients_monthly_approx(fact_table(spark, root, "patient_id", "admit_date"))
 
 
 def los_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.los_quantiles_approx(fact_table(spark, root))
+    return reports.los_quantiles_approx(fact_table(spark, root, "specialty", "length_of_stay"))
 
 
 def cost_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cost_quantiles_approx(fact_table(spark, root))
+    return reports.cost_quantiles_approx(fact_table(spark, root, "admission_type", "total_cost"))
 
 
 def daily_census(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_census(fact_table(spark, root))
+    return reports.daily_census(fact_table(spark, root, "admit_date", "discharge_date"))
 
 
 def new_patients_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.new_patients_monthly(fact_table(spark, root))
+    return reports.new_patients_monthly(fact_table(spark, root, "patient_id", "admit_date"))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cohort_retention(fact_table(spark, root))
+    return reports.cohort_retention(fact_table(spark, root, "patient_id", "admit_date"))
 
 
 def demographic_cost_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.demographic_cost_summary(fact_with_patient(spark, root))
+    return reports.demographic_cost_summary(fact_table(
+        spark, root, "age_group", "gender", "patient_id", "total_cost"))
 
 
 def zip_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return reports.zip_utilization(fact_with_patient(spark, root))
+    return reports.zip_utilization(fact_table(
+        spark, root, "patient_id", "total_cost", "zip_code"))
 
 
 def audit_sample_by_specialty(spark: SparkSession, root: str) -> DataFrame:
-    return reports.audit_sample_by_specialty(fact_table(spark, root))
+    return reports.audit_sample_by_specialty(fact_table(
+        spark, root, "event_id", "specialty", "patient_id", "admit_date", "total_cost"))
 
 
 def pivot_specialty_patients(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pivot_specialty_patients(fact_table(spark, root))
+    return reports.pivot_specialty_patients(fact_table(
+        spark, root, "specialty", "admit_date", "patient_id"))
 
 
 def pivot_specialty_dynamic(spark: SparkSession, root: str) -> DataFrame:
-    return reports.pivot_specialty_dynamic(fact_table(spark, root))
+    return reports.pivot_specialty_dynamic(fact_table(spark, root, "specialty", "admit_date"))
 
 
 def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
-    return reports.overlapping_stays(fact_table(spark, root))
+    return reports.overlapping_stays(fact_table(
+        spark, root, "patient_id", "event_id", "admit_date", "discharge_date"))
 
 
 def physician_workload_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.physician_workload_monthly(fact_table(spark, root))
+    return reports.physician_workload_monthly(fact_table(
+        spark, root, "physician_id", "admit_date", "patient_id", "is_emergency", "discharge_date"))
 
 
 def frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.frequent_flyers(fact_table(spark, root))
+    return reports.frequent_flyers(fact_table(
+        spark, root, "admit_date", "patient_id", "is_emergency", "total_cost", "length_of_stay"))
 
 
 # --- readmission measures --------------------------------------------------
 
-def _flags(spark: SparkSession, root: str, normalized: bool = False) -> DataFrame:
-    return reports.index_stay_flags(fact_with_diagnosis(spark, root, normalized=normalized))
+def _index_stays(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Discharged stays with readmission flags and some fact columns."""
+    staged = staged_events(spark, root)
+    fact = fact_table(spark, root, "patient_id", "discharge_date", *columns, staged=staged)
+    return reports.readmission_flags(fact.where("discharge_date is not null"), staged)
 
 
 def readmission_rate_by_age_group(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_age_group(_flags(spark, root))
+    return reports.readmission_rate_by_age_group(_index_stays(spark, root, "age_group"))
 
 
 def readmission_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_month(_flags(spark, root))
+    return reports.readmission_rate_by_month(_index_stays(spark, root))
 
 
 def readmission_rate_by_specialty(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_specialty(_flags(spark, root))
+    return reports.readmission_rate_by_specialty(_index_stays(spark, root, "specialty"))
 
 
 def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_diagnosis(_flags(spark, root, normalized=True))
+    stays = staged_with_standard_diagnosis(spark, root)
+    return reports.readmission_rate_by_diagnosis(reports.readmission_flags(
+        stays.where("discharge_date is not null"), stays, same_diagnosis=True))
 
 
 def readmission_rate_by_discharge_type(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_discharge_type(_flags(spark, root))
+    return reports.readmission_rate_by_discharge_type(_index_stays(spark, root, "discharge_type"))
 
 
 def readmission_next_admission(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_next_admission(fact_with_diagnosis(spark, root))
+    return reports.readmission_next_admission(staged_events(spark, root))
 
 
 def days_to_readmit_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.days_to_readmit_histogram(marts.readmission_pairs(fact_with_diagnosis(spark, root)))
+    return reports.days_to_readmit_histogram(staged_events(spark, root))
 
 
 def physician_performance(spark: SparkSession, root: str) -> DataFrame:
-    fact = fact_with_diagnosis(spark, root)
+    staged = staged_events(spark, root)
+    fact = fact_table(spark, root, "patient_id", "physician_id", "physician_name", "specialty", "discharge_date",
+                      "length_of_stay", "total_cost", staged=staged)
     roster, _ = broadcast_if_small(read_source(spark, root, "physicians").select("physician_id"))
-    matched = fact.join(roster, "physician_id", "left_semi")
-    return reports.physician_performance(matched, reports.index_stay_flags(fact))
+    return reports.physician_performance(
+        reports.readmission_flags(fact.join(roster, "physician_id", "left_semi"), staged))
 
 
 # --- loads that publish tables ---------------------------------------------
 
-def _store(spark: SparkSession, label: str):
+def _store(spark: SparkSession, label: str, target: str | None = None):
     from carepath.sources.store import TableStore
     from carepath.sources.workspace import run_dir
-    return TableStore(spark, run_dir(spark, label))
+    return TableStore(spark, target or run_dir(spark, label))
 
 
 def events_staging_load(spark: SparkSession, root: str) -> DataFrame:
@@ -469,30 +483,92 @@ def patient_linkage(spark: SparkSession, root: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, root: str) -> DataFrame:
     from carepath.operators.episodes import care_episodes as episodes
-    return episodes(fact_table(spark, root))
+    return episodes(fact_table(
+        spark, root, "event_id", "patient_id", "admit_date", "discharge_date"))
 
 
 def cost_estimate_model(spark: SparkSession, root: str) -> DataFrame:
     from carepath.plans.models import cost_estimates
-    return cost_estimates(fact_table(spark, root))
+    return cost_estimates(fact_table(
+        spark, root, "event_id", "admission_type", "specialty", "age_group", "total_cost", "length_of_stay", "discharge_date"))
 
 
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     from carepath.plans.models import readmission_risk
-    return readmission_risk(_flags(spark, root))
+    return readmission_risk(_index_stays(
+        spark, root, "event_id", "admit_date", "age_group", "specialty", "admission_type", "discharge_type",
+        "length_of_stay", "is_emergency"))
 
 
 def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     from carepath.plans.models import monthly_volume_forecast as forecast
-    return forecast(fact_table(spark, root))
+    return forecast(fact_table(spark, root, "specialty", "admit_date"))
 
 
 def readmission_rate_by_admission_type(spark: SparkSession, root: str) -> DataFrame:
-    return reports.readmission_rate_by_admission_type(_flags(spark, root))
+    return reports.readmission_rate_by_admission_type(_index_stays(spark, root, "admission_type"))
 
 
 def physician_readmission_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return reports.physician_readmission_monthly(_flags(spark, root))
+    return reports.physician_readmission_monthly(_index_stays(spark, root, "physician_id"))
+
+
+# --- case mix and registers ----------------------------------------------------
+
+def cost_summary_by_diagnosis_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cost_summary_by_diagnosis_monthly(staged_with_standard_diagnosis(spark, root))
+
+
+def cost_completion_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cost_completion_monthly(raw_feed(spark, root))
+
+
+def diagnosis_comorbidity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return reports.diagnosis_comorbidity_pairs(staged_with_standard_diagnosis(spark, root))
+
+
+def readmission_excess_by_physician(spark: SparkSession, root: str) -> DataFrame:
+    staged = staged_with_standard_diagnosis(spark, root)
+    fact = fact_table(spark, root, "patient_id", "discharge_date", "physician_id", "physician_name", "age_group",
+                      "admission_type", keep=("diagnosis_code",), staged=staged)
+    return reports.readmission_excess_by_physician(
+        reports.readmission_flags(fact.where("discharge_date is not null"), staged))
+
+
+def encounter_history_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish every version of every encounter under ``target`` (default: a new
+    folder under the checkpoint folder)."""
+    store = _store(spark, "history", target)
+    registers.publish_all(store, {"encounter_history": registers.encounter_history(raw_feed(spark, root))})
+    return store.read("encounter_history")
+
+
+def patient_master_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish one record per person, and the person of every patient id."""
+    from carepath.sources import materialize
+    store = _store(spark, "patient_master", target)
+    persons = materialize(patient_linkage(spark, root).select("patient_id", "person_id"), "persons")
+    registers.publish_all(store, {
+        "patient_master": registers.patient_master(read_source(spark, root, "patients"), persons),
+        "patient_crosswalk": persons})
+    return store.read("patient_master")
+
+
+def research_extract_deidentified(spark: SparkSession, root: str, secret: bytes | None = None,
+                                  target: str | None = None) -> DataFrame:
+    """Publish encounters for researchers. Pass the same ``secret`` again to get
+    the same patient keys."""
+    store = _store(spark, "research", target)
+    fact = fact_table(spark, root, "event_id", "patient_id", "admit_date", "patient_age", "gender", "specialty",
+                      "admission_type", "discharge_type", "length_of_stay", "total_cost", keep=("diagnosis_code",),
+                      staged=staged_with_standard_diagnosis(spark, root))
+    registers.publish_all(store, {"research_extract": registers.research_extract(fact, secret)})
+    return store.read("research_extract")
+
+
+def source_tables_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the source tables without rows that break their schema."""
+    return registers.load_sources(_store(spark, "sources", target), read_sources(spark, root))
 
 
 # --- building blocks as queries ------------------------------------------------
@@ -504,10 +580,11 @@ def typed_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """Per feed column, stored values that do not fit the declared type or
-    length and would fail a typed load."""
+    length and would fail a typed load. The file is read with its own types."""
     from carepath.schemas import MEDICAL_EVENTS
+    from carepath.sources.tables import source_path
     from carepath.sources.writes import type_violations
-    return type_violations(raw_feed(spark, root), MEDICAL_EVENTS)
+    return type_violations(spark.read.parquet(source_path(root, "medical_events")), MEDICAL_EVENTS)
 
 
 def visit_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -516,6 +593,6 @@ def visit_rank(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from carepath.operators.episodes import prior_stay_values
-    stays = fact_table(spark, root).select("event_id", "patient_id", "admit_date", "discharge_date")
+    stays = fact_table(spark, root, "event_id", "patient_id", "admit_date", "discharge_date")
     return prior_stay_values(stays).select(
         "event_id", "patient_id", "admit_date", (F.col("prior_stays") + 1).cast("int").alias("visit_rank"))

@@ -13,8 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.functions import exact_mean, los_bucket, month_start, months_between_starts
-from carepath.plans.marts import readmission_pairs, specialty_counts
+from carepath.functions import day_diff, exact_mean, los_bucket, month_start, months_between_starts, parse_iso_date
+from carepath.operators.followup import next_admissions
+from carepath.operators.joins import band_pairs, overlap_pairs
+from carepath.operators.staging import acceptable
+from carepath.plans.marts import specialty_counts
 from carepath.schemas import REPORTED_SPECIALTIES
 
 def rows() -> F.Column:
@@ -304,21 +307,25 @@ def audit_sample_by_specialty(fact: DataFrame, per_group: int = 25, seed: int =
 
 # --- readmission measures --------------------------------------------------
 
-def index_stay_flags(fact_dx: DataFrame, window_days: int = 30) -> DataFrame:
-    """Discharged stays with whether they start a readmission pair within
-    ``window_days``, within 7 days, and with the same diagnosis."""
-    pairs = readmission_pairs(fact_dx, window_days=window_days)
-    per_initial = pairs.groupBy(F.col("initial_event_id").alias("event_id")).agg(
-        F.lit(True).alias("_r30"),
-        F.max(F.col("days_to_readmit") <= 7).alias("_r7"),
-        F.max(F.coalesce(F.col("initial_diagnosis") == F.col("readmit_diagnosis"), F.lit(False)))
-        .alias("_same"))
-    idx = fact_dx.where(F.col("discharge_date").isNotNull())
-    return (idx.join(per_initial, "event_id", "left")
-            .withColumn("readmitted_30", F.coalesce("_r30", F.lit(False)))
-            .withColumn("readmitted_7", F.coalesce("_r7", F.lit(False)))
-            .withColumn("same_diagnosis_readmit", F.coalesce("_same", F.lit(False)))
-            .drop("_r30", "_r7", "_same"))
+def readmission_flags(fact: DataFrame, stays: DataFrame, same_diagnosis: bool = False) -> DataFrame:
+    """``fact`` with ``readmitted_30`` and ``readmitted_7``: whether the patient
+    is admitted again 1 to 30 (7) days after the discharge. ``same_diagnosis``
+    adds ``same_diagnosis_readmit``, which asks for an admission with the same
+    code within 30 days. ``stays`` are all staged stays."""
+    def days_until(*keys: str) -> DataFrame:
+        found = next_admissions(stays, *keys)
+        return found.select(*keys, "discharge_date", F.datediff("next", "discharge_date").alias("_days"))
+
+    def within(days: int) -> F.Column:
+        return F.coalesce(F.col("_days") <= days, F.lit(False))
+
+    flagged = (fact.join(days_until("patient_id"), ["patient_id", "discharge_date"], "left")
+               .withColumns({"readmitted_30": within(30), "readmitted_7": within(7)}).drop("_days"))
+    if same_diagnosis:
+        same = ["patient_id", "diagnosis_code"]
+        flagged = (flagged.join(days_until(*same), [*same, "discharge_date"], "left")
+                   .withColumn("same_diagnosis_readmit", within(30)).drop("_days"))
+    return flagged
 
 
 def _rates(flags: DataFrame, key, with_7: bool = True) -> DataFrame:
@@ -362,27 +369,29 @@ def readmission_rate_by_discharge_type(flags: DataFrame) -> DataFrame:
         "discharge_type", "index_stays", "readmitted_30", "rate_30")
 
 
-def readmission_next_admission(fact_dx: DataFrame, window_days: int = 30) -> DataFrame:
-    """Each discharge's next admission, kept when within ``window_days``.
-    The earliest candidate inside the window is the next admission overall
-    whenever the next one is inside the window, so a min over the window's
-    pairs is exact."""
-    pairs = readmission_pairs(fact_dx, window_days=window_days)
-    g = pairs.groupBy("patient_id", "initial_event_id", "initial_admit_date", "initial_discharge",
-                      "initial_diagnosis").agg(
-        F.min(F.struct("readmit_date", "readmit_event_id", "readmit_diagnosis",
-                       "days_to_readmit", "is_30_day_readmit", "is_7_day_readmit")).alias("_n"))
-    return g.select("patient_id", "initial_event_id", "initial_admit_date", "initial_discharge",
-                    "initial_diagnosis", "_n.readmit_event_id", "_n.readmit_date",
-                    "_n.readmit_diagnosis", "_n.days_to_readmit", "_n.is_30_day_readmit",
-                    "_n.is_7_day_readmit")
-
-
-def days_to_readmit_histogram(pairs: DataFrame, window_days: int = 30) -> DataFrame:
-    g = pairs.groupBy("days_to_readmit").agg(
-        rows().alias("pairs"), F.count_distinct("patient_id").alias("patients"))
-    spark = pairs.sparkSession
-    days = spark.range(1, window_days + 1).select(F.col("id").cast("int").alias("days_to_readmit"))
+def readmission_next_admission(stays: DataFrame, window_days: int = 30) -> DataFrame:
+    """Each discharge's next admission, kept when within ``window_days``. Of
+    several admissions on that day, the one with the smallest event id."""
+    following = next_admissions(stays, "patient_id", admission=F.struct("admit_date", "event_id", "diagnosis_code"))
+    days = F.datediff("next.admit_date", "discharge_date")
+    return stays.join(following, ["patient_id", "discharge_date"]).where(days <= window_days).select(
+        "patient_id", F.col("event_id").alias("initial_event_id"),
+        F.col("admit_date").alias("initial_admit_date"), F.col("discharge_date").alias("initial_discharge"),
+        F.col("diagnosis_code").alias("initial_diagnosis"), F.col("next.event_id").alias("readmit_event_id"),
+        F.col("next.admit_date").alias("readmit_date"), F.col("next.diagnosis_code").alias("readmit_diagnosis"),
+        days.alias("days_to_readmit"), (days <= 30).alias("is_30_day_readmit"), (days <= 7).alias("is_7_day_readmit"))
+
+
+def days_to_readmit_histogram(stays: DataFrame, window_days: int = 30) -> DataFrame:
+    """Readmission pairs and their patients per day between discharge and
+    readmission. Stays are counted per patient and day before days are paired,
+    so a pair of days stands for all pairs of stays on them."""
+    discharged = stays.where("discharge_date is not null").groupBy(
+        "patient_id", F.col("discharge_date").alias("initial_discharge")).agg(rows().alias("_out"))
+    admitted = stays.groupBy("patient_id", F.col("admit_date").alias("readmit_date")).agg(rows().alias("_in"))
+    g = band_pairs(discharged, admitted, window_days=window_days, id_col="readmit_date").groupBy("days_to_readmit").agg(
+        F.sum(F.col("_out") * F.col("_in")).alias("pairs"), F.count_distinct("patient_id").alias("patients"))
+    days = stays.sparkSession.range(1, window_days + 1).select(F.col("id").cast("int").alias("days_to_readmit"))
     j = days.join(g, "days_to_readmit", "left").select(
         "days_to_readmit", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
         F.coalesce("patients", F.lit(0)).cast("long").alias("patients"))
@@ -391,17 +400,14 @@ def days_to_readmit_histogram(pairs: DataFrame, window_days: int = 30) -> DataFr
                         .cast("double"))
 
 
-def physician_performance(fact_matched: DataFrame, flags: DataFrame) -> DataFrame:
-    """Per-physician volume, cost, stay and readmission rate; ``fact_matched``
-    holds only rows whose physician id is on the roster."""
-    r = flags.select("event_id", "readmitted_30")
-    j = fact_matched.join(r, "event_id", "left")
-    g = j.groupBy("physician_id", "physician_name", "specialty").agg(
+def physician_performance(flagged: DataFrame) -> DataFrame:
+    """Per-physician volume, cost, stay and readmission rate, from fact rows with
+    readmission flags whose physician id is on the roster."""
+    g = flagged.groupBy("physician_id", "physician_name", "specialty").agg(
         rows().alias("encounters"), F.count_distinct("patient_id").alias("patients"),
         F.sum("total_cost").alias("_s"), F.count("total_cost").alias("_n"),
         F.sum("length_of_stay").alias("_ls"), F.count("length_of_stay").alias("_ln"),
-        F.count_if(F.col("discharge_date").isNotNull()).alias("index_stays"),
-        F.count_if(F.coalesce("readmitted_30", F.lit(False))).alias("readmitted_30"))
+        F.count("discharge_date").alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30"))
     return g.select(
         "physician_id", "physician_name", "specialty", "encounters", "patients",
         F.col("_s").cast("decimal(18,2)").alias("total_cost"),
@@ -428,7 +434,6 @@ def frequent_flyers(fact: DataFrame, min_admissions: int = 4) -> DataFrame:
 
 
 def overlapping_stays(fact: DataFrame) -> DataFrame:
-    from carepath.operators.joins import overlap_pairs
     return overlap_pairs(fact.where(F.col("discharge_date").isNotNull())
                          .select("patient_id", "event_id", "admit_date", "discharge_date"))
 
@@ -494,3 +499,90 @@ def specialty_counts_normalized(fact: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_replace("specialty", r"(?U)^\s+|\s+$", ""))
     return specialty_counts(fact.withColumn("specialty", name), specialties=[
         (column, value.lower()) for column, value in REPORTED_SPECIALTIES]).drop("load_timestamp")
+
+
+# --- case mix ------------------------------------------------------------------
+
+def cost_summary_by_diagnosis_monthly(stays: DataFrame) -> DataFrame:
+    """Costed encounters per admission month and standard diagnosis code, with
+    exact totals and means, for case-mix costing."""
+    days = day_diff("admit_date", "discharge_date")
+    return (stays.where("total_cost is not null")
+            .groupBy(month_start("admit_date").alias("summary_period"), "diagnosis_code")
+            .agg(rows().alias("encounter_count"), F.sum("total_cost").alias("_s"),
+                 F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost"),
+                 F.sum(days).alias("_ls"), F.count(days).alias("_ln"))
+            .select("summary_period", "diagnosis_code", "encounter_count",
+                    F.col("_s").cast("decimal(22,2)").alias("total_cost"),
+                    exact_mean(F.col("_s"), F.col("encounter_count"), 2, 12).alias("avg_cost"),
+                    "min_cost", "max_cost",
+                    exact_mean(F.col("_ls"), F.col("_ln"), 1, 9).alias("avg_length_of_stay")))
+
+
+def cost_completion_monthly(raw: DataFrame) -> DataFrame:
+    """What was known of each admission month's encounters and cost at the end of
+    every month in which the feed delivered something, to judge how complete
+    recent months are.
+
+    Each encounter's newest version of a month counts from that month until the
+    next one that changes it. These changes are summed per month and carried
+    forward, so rows grow with versions, not with versions times months."""
+    versions = raw.select(
+        "event_id", "updated_at", F.trunc("updated_at", "month").alias("known_month"), acceptable().alias("_ok"),
+        F.trunc(parse_iso_date("admit_date"), "month").alias("admit_month"), "total_cost").where("updated_at is not null")
+    # at most one per calendar month
+    known = sorted(r[0] for r in versions.select("known_month").distinct().collect())
+    if not known:
+        known = [dt.date(1970, 1, 1)]
+    newest = versions.groupBy("event_id", "known_month").agg(
+        *[F.max_by(c, "updated_at").alias(c) for c in ("_ok", "admit_month", "total_cost")])
+    until = F.lead("known_month").over(Window.partitionBy("event_id").orderBy("known_month"))
+    moves = newest.withColumn("_until", until).where("_ok").select(
+        "admit_month", "total_cost", F.inline(F.array(
+            F.struct(F.col("known_month"), F.lit(1).alias("_sign")),
+            F.struct(F.col("_until").alias("known_month"), F.lit(-1).alias("_sign")))))
+    changes = moves.where("known_month is not null").groupBy("admit_month", "known_month").agg(
+        F.sum("_sign").alias("_n"), F.sum(F.when(F.col("total_cost").isNotNull(), F.col("_sign"))).alias("_costed"),
+        F.sum(F.col("total_cost") * F.col("_sign")).alias("_cost"))
+    every = changes.select("admit_month").distinct().select(
+        "admit_month", F.explode(F.array(*[F.lit(m) for m in known])).alias("known_month"))
+    so_far = Window.partitionBy("admit_month").orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    cost = F.when(F.sum("_costed").over(so_far) > 0, F.sum("_cost").over(so_far)).cast("decimal(22,2)")
+    table = every.join(changes, ["admit_month", "known_month"], "left").select(
+        "admit_month", "known_month", F.coalesce(F.sum("_n").over(so_far), F.lit(0)).alias("encounters"),
+        cost.alias("known_cost"))
+    final = F.max(F.when(F.col("known_month") == known[-1], F.col("known_cost"))).over(Window.partitionBy("admit_month"))
+    return (table.withColumn("_final", final).where("encounters > 0")
+            .withColumn("completion", F.when(F.col("_final") != 0, F.col("known_cost").cast("double")
+                                             / F.col("_final").cast("double"))).drop("_final"))
+
+
+def diagnosis_comorbidity_pairs(stays: DataFrame) -> DataFrame:
+    """Pairs of diagnoses that patients have both of, with their lift: how much
+    more often than if the two were independent. A patient counts once for a
+    diagnosis, so a patient's pairs are bounded by the codes, not by the stays."""
+    had = stays.where("diagnosis_code is not null").select("patient_id", "diagnosis_code").distinct()
+    each = had.groupBy("diagnosis_code").agg(rows().alias("patients"))
+    everyone = had.select(F.count_distinct("patient_id")).scalar()
+    side = lambda df, s: df.withColumnsRenamed({"diagnosis_code": f"diagnosis_{s}", "patients": f"patients_{s}"})
+    both = (side(had, "a").join(side(had, "b"), "patient_id").where("diagnosis_a < diagnosis_b")
+            .groupBy("diagnosis_a", "diagnosis_b").agg(rows().alias("patients_both")))
+    return both.join(side(each, "a"), "diagnosis_a").join(side(each, "b"), "diagnosis_b").select(
+        "diagnosis_a", "diagnosis_b", "patients_both", "patients_a", "patients_b",
+        (F.col("patients_both").cast("double") * everyone
+         / (F.col("patients_a").cast("double") * F.col("patients_b"))).alias("lift"))
+
+
+def readmission_excess_by_physician(flagged: DataFrame) -> DataFrame:
+    """Each physician's 30-day readmissions next to the number expected from
+    the rates of their stays' risk groups: age group, admission type and the
+    first character of the diagnosis."""
+    risk = ["age_group", "admission_type", "_chapter"]
+    counts = [F.sum("index_stays").alias("index_stays"), F.sum("readmitted_30").alias("readmitted_30")]
+    mix = (flagged.withColumn("_chapter", F.coalesce(F.substring("diagnosis_code", 1, 1), F.lit("")))
+           .groupBy("physician_id", "physician_name", *risk)
+           .agg(rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")))
+    rates = mix.groupBy(*risk).agg(*counts).select(*risk, (F.col("readmitted_30") / F.col("index_stays")).alias("_rate"))
+    g = mix.join(rates, risk).groupBy("physician_id", "physician_name").agg(
+        *counts, F.sum(F.col("_rate") * F.col("index_stays")).alias("expected_30"))
+    return g.withColumn("excess_ratio", F.when(F.col("expected_30") != 0, F.col("readmitted_30") / F.col("expected_30")))

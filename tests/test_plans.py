@@ -45,3 +45,11 @@ def test_watermark_filter_reaches_the_scan(spark, data_dir):
 def test_partial_aggregation_before_the_shuffle(spark, data_dir):
     p = plan(jobs.staged_events(spark, str(data_dir / "sf0.001")))
     assert "partial_max" in p
+
+
+def test_a_patient_count_reads_and_joins_only_what_it_needs(spark, data_dir):
+    p = plan(jobs.distinct_patients_monthly(spark, str(data_dir / "sf0.001")))
+    assert "Join" not in p and p.count("FileScan") == 1
+    scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
+    assert "total_cost" not in scan and "physician_id" not in scan
+    assert p.count("hashpartitioning(event_id") == 1
