@@ -51,13 +51,12 @@ def band_keys(hashes: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(b), least(2 * b), least(2 * b + 1)) for b in range(BANDS)])
 
 
-def _alike(x: Column, y: Column, threshold: float) -> Column:
-    """Whether two lines' sets of five-character shingles overlap by ``threshold``."""
-    shingles = lambda line: F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1)), lambda s: F.xxhash64(s)))
-    return let(F.struct(shingles(x).alias("x"), shingles(y).alias("y")), lambda s: let(
-        F.size(F.array_intersect(s["x"], s["y"])),
-        lambda both: both >= threshold * (F.size(s["x"]) + F.size(s["y"]) - both)))
+def shingles(line: Column) -> Column:
+    """Hashes of all five-character shingles of a line, in order. In UTF-32 every
+    character takes four bytes, so each is cut out without counting from the start."""
+    return let(F.encode(line, "UTF-32"), lambda chars: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(chars) - 19, F.lit(1)), F.lit(4)),
+        lambda i: F.xxhash64(F.substring(chars, i, F.lit(20)))))
 
 
 def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
@@ -85,10 +84,13 @@ def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> D
     involved = pairs.select(F.explode(F.array("line_id", "other")).alias("id")).distinct()
     texts = materialize(
         likely_members(lines.select("line_id", "line"), "line_id", involved)
-        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"]), "line-texts")
-    return (pairs.join(texts.withColumnRenamed("line", "x"), F.col("line_id") == F.col("id")).drop("id")
-            .join(texts.withColumnRenamed("line", "y"), F.col("other") == F.col("id"))
-            .where(_alike(F.col("x"), F.col("y"), threshold)).select("line_id", "other"))
+        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"])
+        .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
+    both = F.size(F.array_intersect(shingles(F.col("x.line")), shingles(F.col("y.line"))))
+    return (pairs.join(texts.alias("x"), F.col("line_id") == F.col("x.id"))
+            .join(texts.alias("y"), F.col("other") == F.col("y.id"))
+            .where((1 + threshold) * both >= threshold * (F.col("x.size") + F.col("y.size")))
+            .select("line_id", "other"))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
