@@ -12,10 +12,11 @@ partners list the fullest parts first, so they still share one. ``RESERVE`` more
 are listed so that signatures shared by more than ``COMMON`` different sets (from
 lines and passages that many documents quote) can be left out: any similar pair
 has another one in common. Only sets that consist mostly of common signatures,
-members of large groups of near copies, are looked up there as well, each against
-one member of every such signature, drawn anew for each; with dozens of common
-signatures a member meets dozens of others, so work stays proportional to the
-size of the group.
+members of large groups of near copies, are looked up there as well. First each
+meets two members of every such signature: one drawn anew for each, and the one
+with most common signatures, which the others usually stem from. That connects
+most of a group with work proportional to its size. Members that still share a
+signature without being connected are then compared all with all, in blocks.
 
 Equal sets are one set. Candidates are thinned by size and by a coarse profile of
 where in the domain their features lie, which can only rule out pairs below the
@@ -33,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepath.llm.blocks import links_between_components
 from carepath.llm.shingles import mix, shingle_sets
 from carepath.llm.tokens import in_chunks
 from carepath.operators.components import connected_components
@@ -114,21 +116,44 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "features"])
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a signature, from (signature, id, spare)."""
+def _candidates(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets to compare first, from (signature, id, spare), and
+    (signature, id) of the sets that can have similar ones beyond these pairs."""
     bucket = Window.partitionBy("signature")
     counted = materialize(shared.withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1"), "signatures")
     rare = counted.where(F.col("n") <= COMMON).select("signature", "id")
     pairs = (rare.join(rare.withColumnRenamed("id", "b"), "signature").where("id < b")
              .select(F.col("id").alias("a"), "b"))
-    common = counted.where(F.col("n") > COMMON)
+    common = counted.where(F.col("n") > COMMON).select("signature", "id", "spare")
     # a set with more common signatures than it can spare stays in their buckets
     mostly_common = common.groupBy("id").agg(
-        F.count(F.lit(1)).alias("common"), F.min("spare").alias("spare")).where("common > spare").select("id")
+        F.count(F.lit(1)).alias("common"), F.min("spare").alias("spare")).where("common > spare").select("id", "common")
+    crowded = materialize(common.select("signature", "id").join(mostly_common, "id"), "crowded")
     drawn = F.min(F.struct(F.xxhash64("signature", "id"), "id")).over(bucket)["id"]
-    met = common.join(mostly_common, "id").withColumn("other", drawn).where("id != other").select(
+    central = F.max(F.struct("common", "id")).over(bucket)["id"]
+    met = crowded.withColumns({"drawn": drawn, "central": central}).select(
+        "id", F.explode(F.array("drawn", "central")).alias("other")).where("id != other").select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return pairs.union(met).distinct()
+    return pairs.union(met).distinct(), crowded.select("signature", "id")
+
+
+def _features(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The sets of the documents in ``ids``, with its other columns."""
+    return (likely_members(rows, "doc_id", ids.select("id")).mapInArrow(_sets, "id long, features array<long>")
+            .join(ids, "id").dropDuplicates(["id"]))
+
+
+def _left_over(rows: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Links between sets that share a common signature but are not connected by
+    ``groups``; None if there are no such sets."""
+    found = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    least = F.min("component").over(Window.partitionBy("signature"))
+    touching = materialize(found.select("component", least.alias("least")).where("component != least").distinct(), "touching")
+    if touching.isEmpty():
+        return None
+    crowds = connected_components(touching).select(F.col("id").alias("component"), F.col("component").alias("crowd"))
+    members = materialize(found.select("id", "component").distinct().join(crowds, "component"), "crowds")
+    return links_between_components(materialize(_features(rows, members), "features"))
 
 
 def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,18 +180,20 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                         F.lit(0), lambda total, x: total + x)
     sizes = F.col("a_size") + F.col("b_size")
     # similar sets differ in at most a seventh of their sizes' sum
-    near = materialize(_candidates(shared).join(side("a"), "a").join(side("b"), "b").where(
+    candidates, crowded = _candidates(shared)
+    near = materialize(candidates.join(side("a"), "a").join(side("b"), "b").where(
         F.when(4 * F.least("a_size", "b_size") >= 3 * F.greatest("a_size", "b_size"), 7 * apart <= sizes)
         .otherwise(False)).select("a", "b", sizes.alias("sizes")), "pairs")
 
     involved = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    features = materialize(
-        likely_members(rows, "doc_id", involved).mapInArrow(_sets, "id long, features array<long>")
-        .join(involved, "id").dropDuplicates(["id"]), "features")
+    features = materialize(_features(rows, involved), "features")
     both = F.size(F.array_intersect("x.features", "y.features"))
     links = (near.join(features.alias("x"), F.col("a") == F.col("x.id")).join(features.alias("y"), F.col("b") == F.col("y.id"))
              .where(100 * both >= 75 * (F.col("sizes") - both)).select("a", "b"))
     groups = connected_components(links)
+    left_over = _left_over(rows, crowded, groups)
+    if left_over is not None:
+        groups = connected_components(groups.union(left_over))
     return (member.join(groups, "id", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.coalesce("component", "id", "doc_id").alias("component_id")))

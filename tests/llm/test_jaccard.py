@@ -4,7 +4,7 @@ import os
 import random
 import re
 
-from carepath.llm import jaccard
+from carepath.llm import blocks, jaccard
 
 SCHEMA = "doc_id long, text string, id string, size string"
 
@@ -65,6 +65,44 @@ def test_large_group_of_near_copies(spark):
     _check(spark, docs)
 
 
+def test_large_group_linked_only_through_its_original(spark):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(304)]
+    docs = [(700, " ".join(base))]
+    for i in range(600):
+        copy = list(base)
+        for start in range(0, 280, 40):
+            copy[start + rng.randrange(4, 36)] = f"x{rng.random()}"
+        docs.append((i, " ".join(copy)))
+    _check(spark, docs)
+
+
+def test_blocks_connect_all_similar_sets(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SETS", 20)
+    rng = random.Random(6)
+    number = lambda: rng.randrange(-2 ** 63, 2 ** 63)
+    sets = []
+    for _ in range(25):
+        chain = [number() for _ in range(rng.randrange(8, 60))]
+        for _ in range(rng.randrange(1, 12)):
+            sets.append(set(chain))
+            for _ in range(rng.randrange(1, 1 + len(chain) // 6 + 1)):
+                chain[rng.randrange(len(chain))] = number()
+            chain += [number()] * rng.randrange(2)
+    rows = [(1, i, i, sorted(s, key=lambda v: v % 2 ** 64)) for i, s in enumerate(sets)]
+    links = blocks.links_between_components(
+        spark.createDataFrame(rows, "crowd long, component long, id long, features array<long>")).collect()
+
+    def components(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == x) for x in root}
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    assert all(alike(a, b) for a, b in links)
+    assert components(links) == components([(a, b) for a in range(len(sets)) for b in range(a) if alike(a, b)])
+
+
 def test_given_tables(spark, data_dir):
     df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     _check(spark, [tuple(r) for r in df.select("doc_id", "text").collect()])
