@@ -5,7 +5,9 @@ band of set sizes it is divided into so many equal parts that two sets that are
 similar enough must agree completely on some part where neither is empty: they
 differ in fewer features than either has parts with features. One signature
 stands for each such part's content. A set near the upper edge of its band is
-signed for the next band too, so partners of different size still meet.
+signed for the next band too, so partners of different size still meet. Sets too
+small to fill enough parts have their smallest features as signatures instead: as
+many as they can lack in a partner, and one more, of which similar sets share one.
 
 Of its parts a set lists only as many as it can differ in, and one more; both
 partners list the fullest parts first, so they still share one. ``RESERVE`` more
@@ -46,6 +48,8 @@ RESERVE = 32
 PROFILE = 256
 #: The largest part of a set's own size that it can differ in at a similarity of 0.75.
 _DIFFERS = 3
+#: Sets of fewer features are small; their partners have up to a third more.
+SMALL = 16
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
@@ -70,12 +74,15 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def signatures(values: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For a set's own size band, then for the next one where partners may be:
-    signatures, the set each belongs to, and how many of its set can be spared."""
+    """For small sets and their partners, then for a set's own size band and the
+    next one where partners may be: signatures, the set each belongs to, and how
+    many of its set can be spared."""
     of = np.repeat(np.arange(len(sizes)), sizes)
+    least = (3 * sizes[of] < 4 * SMALL) & (np.arange(len(of)) - _offsets(sizes)[of] <= sizes[of] // 4)
+    yield mix(~values[least]), of[least], np.zeros(least.sum(), np.int64)
     band = lambda n: np.floor(np.log2(np.maximum(n, 1)) / 2).astype(np.int64)
     own, largest_partner = band(sizes), band(sizes / 0.75)
-    for bands, used in ((own, sizes > 0), (own + 1, largest_partner > own)):
+    for bands, used in ((own, sizes >= SMALL), (own + 1, (sizes >= SMALL) & (largest_partner > own))):
         inside = used[of]
         v, o = values[inside], of[inside]
         if not len(v):

@@ -4,6 +4,8 @@ import os
 import random
 import re
 
+import numpy as np
+
 from carepath.llm import blocks, jaccard
 
 SCHEMA = "doc_id long, text string, id string, size string"
@@ -103,6 +105,19 @@ def test_blocks_connect_all_similar_sets(spark, monkeypatch):
     assert components(links) == components([(a, b) for a in range(len(sets)) for b in range(a) if alike(a, b)])
 
 
+def test_small_similar_sets_always_share_a_signature():
+    rng = np.random.default_rng(5)
+    for size, more in ((3, 1), (6, 2), (12, 4), (15, 5)):
+        for _ in range(2000):
+            larger = rng.integers(0, 2 ** 64, size + more, np.uint64)
+            sets = [np.sort(larger[:size]), np.sort(larger)]
+            listed = [set(), set()]
+            for content, of, _ in jaccard.signatures(np.concatenate(sets), np.array([size, size + more])):
+                for signature, i in zip(content.tolist(), of.tolist()):
+                    listed[i].add(signature)
+            assert listed[0] & listed[1]
+
+
 def test_given_tables(spark, data_dir):
     df = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     _check(spark, [tuple(r) for r in df.select("doc_id", "text").collect()])
