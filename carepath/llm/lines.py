@@ -23,6 +23,8 @@ from carepath.sources.workspace import materialize
 
 BANDS = 8
 SMALL_BAND = 16
+#: Lines of a larger band that one task compares with the whole band, on average.
+PART = 256
 #: Smallest hashes of a line from which its MinHash values are taken.
 SKETCH = 16
 #: Share of two sketches that must agree before the lines themselves are compared.
@@ -59,38 +61,69 @@ def shingles(line: Column) -> Column:
         lambda i: F.xxhash64(F.substring(chars, i, F.lit(20)))))
 
 
-def _similar_lines(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of line ids that share a band and are similar enough. In a band of
-    up to ``SMALL_BAND`` lines all are compared; in a larger one, each with the
-    line that has most copies, which the others usually stem from, and with the
-    one before it."""
+def _alike(lines: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs (line_id, other) whose lines are similar enough."""
+    involved = pairs.select(F.explode(F.array("line_id", "other")).alias("id")).distinct()
+    texts = materialize(
+        likely_members(lines.select("line_id", "line"), "line_id", involved)
+        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"])
+        .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
+    both = F.size(F.array_intersect(shingles(F.col("x.line")), shingles(F.col("y.line"))))
+    return (pairs.join(texts.alias("x"), F.col("line_id") == F.col("x.id"))
+            .join(texts.alias("y"), F.col("other") == F.col("y.id"))
+            .where((1 + threshold) * both >= threshold * (F.col("x.size") + F.col("y.size")))
+            .select("line_id", "other"))
+
+
+def _common(x: str, y: str) -> Column:
+    """Whether two sketches agree enough; those of similar lines share far more."""
+    return F.size(F.array_intersect(x, y)) >= LEAST_COMMON * F.greatest(F.size(x), F.size(y))
+
+
+def _left_over(large: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of lines that share a large band but are not connected by ``groups``.
+    Each band is dealt out in parts, and every part meets the whole band."""
+    band = Window.partitionBy("band")
+    grouped = large.join(groups.withColumnRenamed("id", "line_id"), "line_id", "left").withColumn(
+        "component", F.coalesce("component", "line_id"))
+    open_bands = (grouped.withColumns({"least": F.min("component").over(band), "greatest": F.max("component").over(band)})
+                  .where("least != greatest").withColumn("parts", F.ceil(F.col("size") / PART))
+                  .join(distinct.select("line_id", "sketch"), "line_id")
+                  .select("band", "line_id", "component", "sketch", "parts"))
+    members = materialize(open_bands, "line-bands")
+    x = members.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts")).alias("x")
+    y = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
+                  & (F.col("x.line_id") < F.col("y.line_id")) & (F.col("x.component") != F.col("y.component"))
+                  & _common("x.sketch", "y.sketch")).select(
+        F.col("x.line_id").alias("line_id"), F.col("y.line_id").alias("other")).distinct()
+
+
+def _groups(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """(id, component) of the lines that are connected by similar lines sharing a
+    band. In a band of up to ``SMALL_BAND`` lines all are compared. In a larger
+    one, each is compared first with the line that has most copies and with the
+    one before it, then with all that it is not connected to yet."""
     band = Window.partitionBy("band")
     met = materialize(distinct.select("line_id", "n", F.explode(band_keys(F.col("sketch"))).alias("band")).withColumns({
         "size": F.count(F.lit(1)).over(band), "most": F.max(F.struct("n", "line_id")).over(band)["line_id"]})
         .where("size > 1").drop("n"), "line-bands")
     small = met.where(F.col("size") <= SMALL_BAND).select("band", "line_id")
     in_small = small.join(small.withColumnRenamed("line_id", "other"), "band").where("line_id < other")
-    in_large = (met.where(F.col("size") > SMALL_BAND)
-                .withColumn("before", F.lag("line_id").over(band.orderBy("line_id")))
+    large = met.where(F.col("size") > SMALL_BAND)
+    in_large = (large.withColumn("before", F.lag("line_id").over(band.orderBy("line_id")))
                 .select("line_id", F.explode(F.array("most", "before")).alias("other")).where("line_id != other"))
     met_pairs = in_small.select("line_id", "other").union(in_large.select(
         F.least("line_id", "other"), F.greatest("line_id", "other"))).distinct()
-    # sketches of similar lines share far more than this
-    common = F.size(F.array_intersect("x", "y")) >= LEAST_COMMON * F.greatest(F.size("x"), F.size("y"))
     pairs = materialize(
         met_pairs.join(distinct.select(F.col("line_id"), F.col("sketch").alias("x")), "line_id")
         .join(distinct.select(F.col("line_id").alias("other"), F.col("sketch").alias("y")), "other")
-        .where(common).select("line_id", "other"), "line-pairs")
-    involved = pairs.select(F.explode(F.array("line_id", "other")).alias("id")).distinct()
-    texts = materialize(
-        likely_members(lines.select("line_id", "line"), "line_id", involved)
-        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"])
-        .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
-    both = F.size(F.array_intersect(shingles(F.col("x.line")), shingles(F.col("y.line"))))
-    return (pairs.join(texts.alias("x"), F.col("line_id") == F.col("x.id"))
-            .join(texts.alias("y"), F.col("other") == F.col("y.id"))
-            .where((1 + threshold) * both >= threshold * (F.col("x.size") + F.col("y.size")))
-            .select("line_id", "other"))
+        .where(_common("x", "y")).select("line_id", "other"), "line-pairs")
+    groups = connected_components(_alike(lines, pairs, threshold))
+    left_over = materialize(_left_over(large, distinct, groups), "line-pairs")
+    if left_over.isEmpty():
+        return groups
+    return connected_components(groups.union(_alike(lines, left_over, threshold)))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -101,7 +134,7 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     distinct = materialize(lines.withColumn("sketch", sketch(F.col("line"))).groupBy("line_id").agg(
         F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.count(F.lit(1)).alias("n"),
         F.first("sketch").alias("sketch")), "lines")
-    groups = connected_components(_similar_lines(lines, distinct, threshold))
+    groups = _groups(lines, distinct, threshold)
     grouped = distinct.select("line_id", "place", "n").join(
         groups.withColumnRenamed("id", "line_id"), "line_id", "left").where("n > 1 or component is not null")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "line_id")), "line-groups")

@@ -59,6 +59,27 @@ def test_against_all_pairs(spark):
                for r in rows if r["text"])
 
 
+def _left(spark, docs):
+    """Lines that stay though they should go; none goes that should stay."""
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in docs], SCHEMA)
+    got, want = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(df).collect()}, _expected(docs)
+    assert all(got[i] == want[i] or not want[i] for i in want)
+    return sum(got[i] != want[i] for i in want)
+
+
+def test_many_variants_that_resemble_only_their_original(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(5))
+    original = [word() for _ in range(60)]
+    docs = [(0, " ".join(original))]
+    for i in range(1, 400):
+        variant = list(original)
+        for start in range(0, 60, 10):
+            variant[start + rng.randrange(10)] = word()
+        docs.append((i, " ".join(variant)))
+    assert _left(spark, docs) <= 8  # a few share no band with the original
+
+
 def test_repeated_rows_and_ids(spark):
     a, b = "the very same line of more than thirty characters", "another line that stands in one document only"
     df = spark.createDataFrame([(1, f"{a}\n{b}", "", ""), (1, f"{a}\n{b}", "", ""), (2, f"x\n{a}", "", ""), (None, a, "", ""),
