@@ -1,9 +1,8 @@
 """Removing lines that a corpus repeats, word for word or nearly so.
 
 Equal lines are one line with several places. Of every distinct line, MinHash
-values over short character stretches at its word starts are grouped into bands,
-and lines that agree on a band are compared: exactly, by the Jaccard similarity of
-all their five-character shingles. Lines connected by such pairs form a group, of
+values over its five-character shingles are grouped into bands, and lines that agree
+on a band are compared: exactly, by the Jaccard similarity of all their shingles. Lines connected by such pairs form a group, of
 which the first place, by document id and line number, stays.
 
 Lines shorter than ``shortest`` characters are left alone: headings, list marks
@@ -13,6 +12,8 @@ twice with one id and text counts once and keeps or loses its lines in both rows
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +41,8 @@ def _places(documents: DataFrame, text: str, doc_id: str, shortest: int) -> Data
 
 
 def sketch(line: Column) -> Column:
-    """The smallest distinct hashes of a line's stretches."""
-    stretches = F.regexp_extract_all(line, F.lit(r"(?<!\S)(?=(\S.{0,7}))"), F.lit(1))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(stretches, lambda s: F.hash(s)))), 1, SKETCH)
+    """The smallest distinct hashes of a line's shingles."""
+    return F.slice(F.sort_array(F.array_distinct(shingles(line, F.hash))), 1, SKETCH)
 
 
 def band_keys(hashes: Column) -> Column:
@@ -53,12 +53,12 @@ def band_keys(hashes: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(b), least(2 * b), least(2 * b + 1)) for b in range(BANDS)])
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
     """Hashes of all five-character shingles of a line, in order. In UTF-32 every
     character takes four bytes, so each is cut out without counting from the start."""
     return let(F.encode(line, "UTF-32"), lambda chars: F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(chars) - 19, F.lit(1)), F.lit(4)),
-        lambda i: F.xxhash64(F.substring(chars, i, F.lit(20)))))
+        lambda i: hashed(F.substring(chars, i, F.lit(20)))))
 
 
 def _alike(lines: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:

@@ -80,6 +80,18 @@ def test_many_variants_that_resemble_only_their_original(spark):
     assert _left(spark, docs) <= 8  # a few share no band with the original
 
 
+def test_lines_without_spaces(spark):
+    rng = random.Random(7)
+    sign = lambda: chr(rng.randrange(0x4E00, 0x9FA0))  # made-up text of random Chinese characters
+    docs = []
+    for i in range(0, 80, 2):
+        line = [sign() for _ in range(80)]
+        docs.append((i, "".join(line)))
+        line[rng.randrange(8)] = sign()
+        docs.append((i + 1, "".join(line)))
+    assert _left(spark, docs) == 0
+
+
 def test_repeated_rows_and_ids(spark):
     a, b = "the very same line of more than thirty characters", "another line that stands in one document only"
     df = spark.createDataFrame([(1, f"{a}\n{b}", "", ""), (1, f"{a}\n{b}", "", ""), (2, f"x\n{a}", "", ""), (None, a, "", ""),
