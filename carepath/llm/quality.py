@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from carepath.llm.text import SPACES, let, words
 
 SYMBOLS = "#*$%&|<>"
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
 def _chars_without(text: Column, unwanted: str) -> Column:
@@ -71,7 +71,7 @@ def measures(text: str = "text") -> dict[str, Column]:
         "_words": counted,
         "word_chars": _chars_without(body, SPACES).cast("long"),
         "n_symbols": (F.length(body) - _chars_without(body, SYMBOLS)).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "_lines": let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
     }
 
 
@@ -79,12 +79,16 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the measures added."""
     return (documents.withColumns(measures(text))
             .withColumns({"n_words": F.col("_words.n").cast("long"),
-                          "n_repeat_words": F.col("_words.repeated").cast("long")}).drop("_words"))
+                          "n_repeat_words": F.col("_words.repeated").cast("long"),
+                          "n_lines": F.col("_lines.n").cast("long"),
+                          "n_dup_lines": (F.col("_lines.n") - F.col("_lines.distinct")).cast("long")})
+            .drop("_words", "_lines"))
 
 
 def rule_votes() -> dict[str, Column]:
     """Each rule's vote on a measured document: 1 good, -1 bad, 0 abstains."""
     n = F.greatest("n_words", F.lit(1))
+    n_lines = F.greatest("n_lines", F.lit(1))
 
     def vote(bad: Column, good: Column) -> Column:
         return F.when(bad, -1).when(good, 1).otherwise(0)
@@ -92,7 +96,7 @@ def rule_votes() -> dict[str, Column]:
     return {
         "markup": vote(F.col("n_symbols") > 0.1 * n, F.col("n_symbols") < 0.02 * n),
         "phrases": vote(F.col("n_repeat_words") > 0.3 * n, F.col("n_repeat_words") < 0.1 * n),
-        "lines": vote(F.col("n_dup_lines") >= 3, F.col("n_dup_lines") == 0),
+        "lines": vote((F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") > 0.3 * n_lines), F.col("n_dup_lines") < 0.1 * n_lines),
         "word_length": vote(~(F.col("word_chars") / n).between(3, 12), (F.col("word_chars") / n).between(4, 8)),
         "length": vote(F.col("n_words") < 20, F.col("n_words") >= 100),
     }

@@ -15,7 +15,7 @@ def _measures(text):
     seen = Counter(windows)
     covered = {i + k for i, x in enumerate(windows) if seen[x] > 1 for k in range(3)}
     lines = [x for x in (text or "").split("\n") if WORD.search(x)]
-    return (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(covered))
+    return (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(covered), len(lines))
 
 
 def test_measures(spark):
@@ -42,6 +42,18 @@ def test_votes_separate_junk_from_prose(spark):
     assert {r["doc_id"] for r in rows if r["base_failed"]} == {i for i, _ in short}
 
 
+def test_long_documents_may_repeat_a_few_lines(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    good = [(i, prose(rng.randrange(60, 400))) for i in range(300)]
+    long = [(900, "\n".join([prose(40) for _ in range(110)] + ["* * *"] * 4))]
+    repeated = [(1000 + i, "\n".join([prose(60)] + [prose(3)] * 5)) for i in range(40)]
+    df = spark.createDataFrame(good + long + repeated, "doc_id long, text string")
+    rows = quality.judge(quality.measured(df)).collect()
+    assert {r["doc_id"] for r in rows if r["kept"]} == {i for i, _ in good + long}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert quality.judge(quality.measured(df)).count() == 0
