@@ -7,8 +7,8 @@ vectors are nearly orthogonal unless texts share triples, so the cosine between
 a text and a language's prototype, the mean of its training texts, tells how
 alike their spelling is. Runs of anything that is not a letter count as one gap.
 
-Prototypes are learned from a sample of at most about ``sample`` texts a
-language; prediction covers every text whole. A NULL text or one without letters
+Prototypes are learned from a sample of at most about ``sample`` different texts a
+language, each counted once; prediction covers every text whole. A NULL text or one without letters
 is ``und`` with score 0. Training rows without a text or language are ignored.
 """
 
@@ -72,13 +72,14 @@ def learn_prototypes(documents: DataFrame, text: str = "text", language: str = "
     mean of all languages, so that what all have in common does not count."""
     rows = documents.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return {}
     share = F.lit(0.0)
     for name, n in counts.items():
         share = F.when(F.col("lang") == name, min(1.0, sample / n)).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+             .groupBy("lang", F.xxhash64("text")).agg(F.first("text").alias("text")).select("text", "lang"))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

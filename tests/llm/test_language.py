@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from carepath.llm import language
 
 
@@ -26,6 +28,19 @@ def test_held_out_accuracy_and_unknown(spark):
     assert rows[9002]["lang_pred"] in speakers and all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark):
+    rng = random.Random(2)
+    speakers = {f"l{i}": _speaker(i) for i in range(3)}
+    docs = [(i, s(rng, 30), name) for i, (name, s) in enumerate(list(speakers.items()) * 40)]
+    notice = [(1000 + i, "qqq www xxx", "l0") for i in range(4000)]
+    schema = "doc_id long, text string, lang string"
+    once = language.learn_prototypes(spark.createDataFrame(docs + notice[:1], schema), sample=50)
+    often = language.learn_prototypes(spark.createDataFrame(docs + notice, schema), sample=50)
+    assert all((once[name] == often[name]).all() for name in speakers)
+    rows = language.predict_languages(spark.createDataFrame(docs, schema), often, "doc_id", "text", F.col("lang")).collect()
+    assert sum(r["lang_pred"] == r["lang"] for r in rows) > 0.97 * len(docs)
+
+
 def test_nothing_to_learn(spark):
     df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.predict_languages(df, language.learn_prototypes(df)).first()["lang_pred"] == "und"
