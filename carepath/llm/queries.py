@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm import jaccard, language, lines, mixing, packing, quality, tokenfile, vectors, warc
+from carepath.llm import alignment, exact, jaccard, language, lines, mixing, packing, quality, tokenfile, vectors, warc
 from carepath.sources.workspace import materialize, run_dir
 
 
@@ -66,3 +66,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that stand elsewhere in the corpus."""
     return lines.remove_repeated_lines(_table(spark, root, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment.align_documents(_table(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of those with its text."""
+    return exact.find_duplicates(_table(spark, root, "documents"))
