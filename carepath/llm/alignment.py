@@ -34,11 +34,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.tokens import REMEMBERED, default_tokenizer, encoder, in_chunks
+from carepath.llm.tokens import default_tokenizer, encoder, in_chunks
 from carepath.sources.workspace import materialize
 
 #: Characters whose pairs of ids are listed together.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
+#: Characters aligned at a time; each takes some 100 bytes meanwhile.
+CHUNK_CHARS = 400_000
+#: Words whose pieces one Python worker remembers.
+REMEMBERED = 250_000
 #: Longer words are encoded anew each time they appear.
 LONGEST_REMEMBERED = 32
 
@@ -262,7 +266,7 @@ def _align_batches(batches: Iterable[pa.RecordBatch], schema: pa.Schema, byte_pa
 
     for batch in batches:
         keys = batch["key"].to_pylist()
-        for start, texts in in_chunks(batch["text"].to_pylist()):
+        for start, texts in in_chunks(batch["text"].to_pylist(), CHUNK_CHARS):
             x = tools.align(texts)
             groups = np.zeros(len(texts), np.int64)
             last = np.flatnonzero(np.diff(x.group_a, append=-1))
