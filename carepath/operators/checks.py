@@ -65,7 +65,7 @@ def not_null_check(tables: dict[str, DataFrame], specs=SOURCE_TABLES) -> DataFra
     order = ("medical_events", "admission_types", "discharge_types", "physicians", "patients")
     return _union([null_counts(tables[n], specs[n],
                                date_columns=("admit_date",) if n == "medical_events" else ())
-                   for n in order])
+                   for n in order if n in specs])
 
 
 def length_report(df: DataFrame, table: str, lengths: dict[str, int]) -> DataFrame:

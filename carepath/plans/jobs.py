@@ -8,6 +8,8 @@ tables write them under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from carepath.operators import checks, staging
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
-from carepath.plans import marts, registers, reports
+from carepath.plans import catalog, incremental, loads, marts, registers, reports
 from carepath.plans.encounters import FACT_COLUMNS, medical_encounters
-from carepath.sources import read_source, read_sources
+from carepath.sources import read_source, read_sources, run_dir
+from carepath.sources.store import Release, TableStore
 
 LOOKUPS = ["physicians", "patients", "admission_types", "discharge_types"]
 
@@ -324,102 +327,90 @@ def physician_performance(spark: SparkSession, root: str) -> DataFrame:
 
 # --- loads that publish tables ---------------------------------------------
 
-def _store(spark: SparkSession, label: str, target: str | None = None):
-    from carepath.sources.store import TableStore
-    from carepath.sources.workspace import run_dir
+def _store(spark: SparkSession, label: str, target: str | None = None) -> TableStore:
     return TableStore(spark, target or run_dir(spark, label))
 
 
-def events_staging_load(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the feed into a new store: staged events and quarantined versions
-    are written and checked; returns the published staged events."""
-    from carepath.plans import loads
-    store = _store(spark, "staging")
-    loads.load_staging(spark, store, raw_feed(spark, root))
-    return store.read("staged_events")
-
+def events_staging_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stage the feed: staged events and quarantined versions are written, checked
+    and published under ``target``; returns the published staged events."""
+    release = Release(_store(spark, "staging", target))
+    loads.load_staging(release, raw_feed(spark, root))
+    release.publish()
+    return release.read("staged_events")
 
-def _load_through_fact(spark: SparkSession, root: str, label: str):
-    import datetime as dt
 
-    from carepath.plans import loads
-    store = _store(spark, label)
+def _load_through_fact(spark: SparkSession, root: str, label: str, load_mart=None,
+                       target: str | None = None) -> Release:
+    """Publish staging, the fact table and the mart that ``load_mart`` builds."""
+    release = Release(_store(spark, label, target))
     run_ts = dt.datetime.now().replace(microsecond=0)
-    loads.load_staging(spark, store, raw_feed(spark, root))
-    loads.load_encounters(spark, store, read_sources(spark, root, LOOKUPS), run_ts)
-    return store, run_ts
+    loads.load_staging(release, raw_feed(spark, root))
+    loads.load_encounters(release, read_sources(spark, root, LOOKUPS), run_ts)
+    if load_mart:
+        load_mart(release, run_ts)
+    release.publish()
+    return release
+
 
+def medical_encounters_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load_through_fact(spark, root, "encounters", target=target).read("medical_encounters")
 
-def medical_encounters_load(spark: SparkSession, root: str) -> DataFrame:
-    store, _ = _load_through_fact(spark, root, "encounters")
-    return store.read("medical_encounters")
 
+def cost_summary_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load_through_fact(spark, root, "cost_summary", loads.load_cost_summary, target).read("cost_summary")
 
-def cost_summary_load(spark: SparkSession, root: str) -> DataFrame:
-    from carepath.plans import loads
-    store, ts = _load_through_fact(spark, root, "cost_summary")
-    loads.load_cost_summary(store, ts)
-    return store.read("cost_summary")
 
+def first_visits_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load_through_fact(spark, root, "first_visits", loads.load_first_visits, target).read("first_visits")
 
-def first_visits_load(spark: SparkSession, root: str) -> DataFrame:
-    from carepath.plans import loads
-    store, ts = _load_through_fact(spark, root, "first_visits")
-    loads.load_first_visits(store, ts)
-    return store.read("first_visits")
 
+def readmissions_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _load_through_fact(spark, root, "readmissions", loads.load_readmissions, target).read(
+        "readmission_analysis")
 
-def readmissions_load(spark: SparkSession, root: str) -> DataFrame:
-    from carepath.plans import loads
-    store, ts = _load_through_fact(spark, root, "readmissions")
-    loads.load_readmissions(store, ts)
-    return store.read("readmission_analysis")
 
+def specialty_counts_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    release = _load_through_fact(spark, root, "specialty_counts", loads.load_specialty_counts, target)
+    return loads.read_specialty_counts(release.store)
 
-def specialty_counts_load(spark: SparkSession, root: str) -> DataFrame:
-    from carepath.plans import loads
-    store, ts = _load_through_fact(spark, root, "specialty_counts")
-    loads.load_specialty_counts(spark, store, ts)
-    return loads.read_period_table(store, "specialty_counts")
 
+def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The daily batch: rebuild every table in order, publish them together under
+    ``target`` and report their rows. Pass the same folder every day; without one,
+    the tables go to a new folder under the checkpoint folder."""
+    rows = loads.full_refresh(spark, root, _store(spark, "refresh", target))
+    return spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The daily batch: rebuild every table in order and report rows loaded."""
-    from carepath.plans import loads
-    store = _store(spark, "refresh")
-    return loads.report_frame(spark, loads.full_refresh(spark, root, store))
 
+def reporting_catalog_publish(spark: SparkSession, root: str, target: str | None = None,
+                              source_schema: str = "source", analytics_schema: str = "analytics") -> DataFrame:
+    """Refresh the reporting tables under ``target`` and publish them, with the
+    sources, under names that can be queried; returns their data dictionary."""
+    store = _store(spark, "catalog", target)
+    loads.full_refresh(spark, root, store)
+    return catalog.publish_names(store, root, source_schema, analytics_schema)
 
-def specialty_counts_period_reload(spark: SparkSession, root: str,
-                                   stored_before=None, periods=None) -> DataFrame:
+
+def specialty_counts_period_reload(spark: SparkSession, root: str, stored_before: dt.datetime | None = None,
+                                   periods: list[dt.date] | None = None) -> DataFrame:
     """Store the specialty counts as built from feed versions before
     ``stored_before``, then reload ``periods`` (default 2024-01 .. 2024-06)
     from the whole feed, leaving every other stored month untouched."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from carepath.plans import loads
     stored_before = stored_before or dt.datetime(2024, 7, 1)
     periods = periods or [dt.date(2024, m, 1) for m in range(1, 7)]
-    store = _store(spark, "period_reload")
     ts = dt.datetime.now().replace(microsecond=0)
-    raw = raw_feed(spark, root)
-    early = raw.where(F.col("updated_at") < timestamp_literal(stored_before))
-    loads.load_specialty_counts(spark, store, ts,
-                                fact=fact_table(spark, root, staged=staging.stage_events(early)))
-    loads.load_specialty_counts(spark, store, ts, periods=periods, fact=fact_table(spark, root))
-    return loads.read_period_table(store, "specialty_counts")
+    early = raw_feed(spark, root).where(F.col("updated_at") < timestamp_literal(stored_before))
+    release = Release(_store(spark, "period_reload"))
+    loads.load_specialty_counts(release, ts, fact_table(spark, root, staged=staging.stage_events(early)))
+    release.publish()
+    loads.reload_specialty_counts(release.store, ts, fact_table(spark, root), periods)
+    return loads.read_specialty_counts(release.store)
 
 
-def encounters_incremental_merge(spark: SparkSession, root: str, watermark=None) -> DataFrame:
+def encounters_incremental_merge(spark: SparkSession, root: str, watermark: dt.datetime | None = None) -> DataFrame:
     """Store the fact table as of ``watermark`` (default 2024-07-01), then
     merge only the feed versions at or after it."""
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from carepath.plans import incremental
     watermark = watermark or dt.datetime(2024, 7, 1)
     store = _store(spark, "merge")
     raw = raw_feed(spark, root)
@@ -431,44 +422,44 @@ def encounters_incremental_merge(spark: SparkSession, root: str, watermark=None)
 
 
 def encounters_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
-    from carepath.plans import incremental
-    from carepath.sources.workspace import run_dir
     return incremental.export_by_month(fact_table(spark, root), f"{run_dir(spark, 'export')}/encounters")
 
 
 # --- streaming loads ---------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, label: str, counts: bool = False,
+def _stream(spark: SparkSession, root: str, label: str, target: str | None, counts: bool = False,
             pairs: bool = False):
+    """Process what is new in the feed. State and progress are kept under
+    ``target``; the next run with the same folder goes on from there."""
     from carepath.sources.tables import source_path
     from carepath.streaming.feed import EncounterStreamState, run_stream
-    store = _store(spark, label)
+    store = _store(spark, label, target)
     handler = EncounterStreamState(spark, store, read_sources(spark, root, LOOKUPS),
                                    counts=counts, pairs=pairs)
     run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
     return handler
 
 
-def encounters_stream_load(spark: SparkSession, root: str) -> DataFrame:
+def encounters_stream_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The fact table kept current from the feed read as a stream."""
     from carepath.schemas import MEDICAL_ENCOUNTERS
-    return _stream(spark, root, "stream_encounters").read()["fact"].select(*MEDICAL_ENCOUNTERS.columns)
+    return _stream(spark, root, "stream_encounters", target).read()["fact"].select(*MEDICAL_ENCOUNTERS.columns)
 
 
-def specialty_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def specialty_counts_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from carepath.streaming.feed import COUNT_COLUMNS
-    counts = _stream(spark, root, "stream_counts", counts=True).read()["counts"]
+    counts = _stream(spark, root, "stream_counts", target, counts=True).read()["counts"]
     return counts.select("report_period", *COUNT_COLUMNS)
 
 
-def readmissions_stream(spark: SparkSession, root: str) -> DataFrame:
-    return _stream(spark, root, "stream_pairs", pairs=True).read()["pairs"]
+def readmissions_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _stream(spark, root, "stream_pairs", target, pairs=True).read()["pairs"]
 
 
-def quality_stream_monitor(spark: SparkSession, root: str) -> DataFrame:
+def quality_stream_monitor(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from carepath.sources.tables import source_path
     from carepath.streaming.feed import QualityMonitorState, run_stream
-    store = _store(spark, "stream_quality")
+    store = _store(spark, "stream_quality", target)
     handler = QualityMonitorState(spark, store)
     run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
     return handler.result()

@@ -1,20 +1,19 @@
-"""Loads: build a table, check it, and publish it only when the checks pass.
+"""Loads: build tables, check them, and publish them only when all checks pass.
 
-Every load writes a new version into a ``TableStore`` and checks the written
-rows (key uniqueness, required columns, declared string lengths) before the
-version is published, so a failed load leaves the previous table readable.
+Every load writes new versions into a ``Release`` and checks the written rows (key
+uniqueness, required columns, declared string lengths). The versions are published
+together at the end, so a failure at any step leaves all previous tables readable.
 Row counts are observed while writing, not by a second scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.operators import staging
+from carepath.operators import checks, staging
 from carepath.plans import marts
 from carepath.plans.encounters import medical_encounters
 from carepath.schemas import (
@@ -22,12 +21,13 @@ from carepath.schemas import (
     FIRST_VISITS,
     MEDICAL_ENCOUNTERS,
     READMISSIONS,
+    SOURCE_TABLES,
     SPECIALTY_COUNTS,
     STAGED,
     TableSpec,
 )
 from carepath.sources import materialize, read_source, read_sources
-from carepath.sources.store import LoadRejected, TableStore, new_version
+from carepath.sources.store import LoadRejected, Release, TableStore, new_version
 
 LOOKUPS = ["physicians", "patients", "admission_types", "discharge_types"]
 
@@ -45,79 +45,62 @@ def duplicate_keys(df: DataFrame, key: tuple[str, ...]) -> list:
             .where(F.col("_n") > 1).limit(5).collect())
 
 
-def checked_load(store: TableStore, spec: TableSpec, df: DataFrame,
-                 name: str | None = None, version: str | None = None,
-                 check_key: bool = True) -> int:
-    """Write ``df`` as a new version of ``name``, check it, publish it.
-    Returns the rows loaded; raises LoadRejected and publishes nothing when a
-    check fails. ``check_key=False`` skips the key scan for tables whose
-    builder groups by the key, so the key is unique by construction."""
-    name = name or spec.name
-    version, path, observed = store.write_version(name, df.select(*spec.columns), version,
-                                                  metrics=check_metrics(spec))
+def checked_load(release: Release, spec: TableSpec, df: DataFrame, check_key: bool = True) -> int:
+    """Write ``df`` as the table of ``spec`` and check it. Returns the rows
+    loaded; raises LoadRejected when a check fails. ``check_key=False`` skips the
+    key scan for tables whose builder groups by the key."""
+    observed = release.write(spec.name, df.select(*spec.columns), metrics=check_metrics(spec))
     bad = {k: v for k, v in observed.items() if k != "rows" and v}
     if bad:
-        raise LoadRejected(f"{name}: {bad}")
+        raise LoadRejected(f"{spec.name}: {bad}")
     if spec.key and check_key:
-        dups = duplicate_keys(store.spark.read.parquet(path).select(*spec.key), spec.key)
+        dups = duplicate_keys(release.read(spec.name).select(*spec.key), spec.key)
         if dups:
-            raise LoadRejected(f"{name}: duplicate keys {[r.asDict() for r in dups]}")
-    store.publish(name, version, observed["rows"])
+            raise LoadRejected(f"{spec.name}: duplicate keys {[r.asDict() for r in dups]}")
     return int(observed["rows"])
 
 
-@dataclass
-class LoadReport:
-    table_name: str
-    row_count: int
+def check_lookups(lookups: dict[str, DataFrame]) -> None:
+    """Reject the load when a lookup repeats or lacks a key, which would multiply
+    or lose encounters, or lacks a required value."""
+    specs = {name: SOURCE_TABLES[name] for name in lookups}
+    checks.enforce(checks.primary_key_check(lookups, specs), "occurrences", "primary key")
+    checks.enforce(checks.not_null_check(lookups, specs), "null_count", "required value")
 
 
-def load_staging(spark: SparkSession, store: TableStore, raw: DataFrame,
-                 version: str | None = None) -> tuple[int, int]:
+def load_staging(release: Release, raw: DataFrame) -> tuple[int, int]:
     """Stage the feed: newest version per encounter, typed dates; versions
     that cannot meet the source schema go to ``quarantined_events`` with
     their reasons. Returns (rows staged, rows quarantined)."""
-    version = version or new_version()
     classified = materialize(staging.classify_newest(raw), "classified")
-    staged = checked_load(store, STAGED, staging.staged_from_classified(classified),
-                          version=version, check_key=False)
-    q = staging.quarantined_from_classified(classified)
-    qv, _, obs = store.write_version("quarantined_events", q, version)
-    store.publish("quarantined_events", qv, obs["rows"])
-    return staged, int(obs["rows"])
+    staged = checked_load(release, STAGED, staging.staged_from_classified(classified), check_key=False)
+    return staged, int(release.write("quarantined_events", staging.quarantined_from_classified(classified))["rows"])
 
 
-def load_encounters(spark: SparkSession, store: TableStore, lookups: dict[str, DataFrame],
-                    run_ts: dt.datetime, version: str | None = None) -> int:
-    fact = medical_encounters(store.read("staged_events"), lookups["physicians"],
+def load_encounters(release: Release, lookups: dict[str, DataFrame], run_ts: dt.datetime) -> int:
+    check_lookups(lookups)
+    fact = medical_encounters(release.read("staged_events"), lookups["physicians"],
                               lookups["patients"], lookups["admission_types"],
                               lookups["discharge_types"], run_ts=run_ts)
-    return checked_load(store, MEDICAL_ENCOUNTERS, fact, version=version)
+    return checked_load(release, MEDICAL_ENCOUNTERS, fact)
 
 
-def load_cost_summary(store: TableStore, run_ts: dt.datetime, version: str | None = None) -> int:
-    return checked_load(store, COST_SUMMARY,
-                        marts.cost_summary(store.read("medical_encounters"), run_ts), version=version)
+def load_cost_summary(release: Release, run_ts: dt.datetime) -> int:
+    return checked_load(release, COST_SUMMARY, marts.cost_summary(release.read("medical_encounters"), run_ts))
 
 
-def load_first_visits(store: TableStore, run_ts: dt.datetime, version: str | None = None) -> int:
-    return checked_load(store, FIRST_VISITS,
-                        marts.first_visits(store.read("medical_encounters"), run_ts), version=version)
+def load_first_visits(release: Release, run_ts: dt.datetime) -> int:
+    return checked_load(release, FIRST_VISITS, marts.first_visits(release.read("medical_encounters"), run_ts))
 
 
-def load_readmissions(store: TableStore, run_ts: dt.datetime, version: str | None = None,
-                      window_days: int = 30) -> int:
-    pairs = marts.readmissions(store.read("medical_encounters"), store.read("staged_events"),
+def load_readmissions(release: Release, run_ts: dt.datetime, window_days: int = 30) -> int:
+    pairs = marts.readmissions(release.read("medical_encounters"), release.read("staged_events"),
                                window_days=window_days, run_ts=run_ts)
-    return checked_load(store, READMISSIONS, pairs, version=version)
+    return checked_load(release, READMISSIONS, pairs)
 
 
 # --- period replacement ------------------------------------------------------
 
-def period_table_path(store: TableStore, name: str) -> str:
-    return f"{store.root}/{name}/live"
-
-
 def replace_periods(spark: SparkSession, path: str, new_rows: DataFrame, period_col: str,
                     periods: list[dt.date] | None) -> None:
     """Replace the listed periods of the partitioned table at ``path`` with
@@ -156,62 +139,63 @@ def replace_periods(spark: SparkSession, path: str, new_rows: DataFrame, period_
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def load_specialty_counts(spark: SparkSession, store: TableStore, run_ts: dt.datetime,
-                          periods: list[dt.date] | None = None,
-                          fact: DataFrame | None = None) -> int:
-    """Rebuild the listed months of ``specialty_counts`` (all months when
-    ``periods`` is None) from the fact table; other months stay as stored.
-    The new rows are checked in a staging version before they touch the
-    live table."""
-    fact = fact if fact is not None else store.read("medical_encounters")
+def _checked_counts(release: Release, fact: DataFrame, run_ts: dt.datetime, name: str,
+                    periods: list[dt.date] | None = None) -> int:
     counts = marts.specialty_counts(fact, run_ts)
     if periods is not None:
         counts = counts.where(F.col("report_period").isin(periods))
-    version, path, obs = store.write_version("specialty_counts_staging", counts.select(
-        *SPECIALTY_COUNTS.columns), metrics=[
-        F.count_if(F.col("total_encounters") != sum(
-            (F.col(c) for c in SPECIALTY_COUNTS.columns[1:-2]), F.lit(0))).alias("unbalanced")])
-    if obs["unbalanced"]:
+    parts = sum((F.col(c) for c in SPECIALTY_COUNTS.columns[1:-2]), F.lit(0))
+    observed = release.write(name, counts.select(*SPECIALTY_COUNTS.columns), partition_by=["report_period"],
+                             metrics=[F.count_if(F.col("total_encounters") != parts).alias("unbalanced")])
+    if observed["unbalanced"]:
         raise LoadRejected("specialty_counts: columns do not add up to the total")
-    staged = spark.read.parquet(path)
-    if duplicate_keys(staged, ("report_period",)):
-        raise LoadRejected("specialty_counts: duplicate report_period")
-    replace_periods(spark, period_table_path(store, "specialty_counts"), staged,
-                    "report_period", periods)
-    return int(obs["rows"])
+    return int(observed["rows"])
+
+
+def load_specialty_counts(release: Release, run_ts: dt.datetime, fact: DataFrame | None = None) -> int:
+    """Rebuild all months of ``specialty_counts``, one folder per month."""
+    fact = fact if fact is not None else release.read("medical_encounters")
+    return _checked_counts(release, fact, run_ts, "specialty_counts")
+
 
+def reload_specialty_counts(store: TableStore, run_ts: dt.datetime, fact: DataFrame,
+                            periods: list[dt.date]) -> int:
+    """Replace the listed months of the published ``specialty_counts``; the files
+    of other months stay as they are. The new rows are written and checked apart
+    before they touch the published table."""
+    release = Release(store)
+    rows = _checked_counts(release, fact, run_ts, "specialty_counts_reload", periods)
+    replace_periods(store.spark, store.current_path("specialty_counts"),
+                    _counts_at(store.spark, release.path("specialty_counts_reload")), "report_period", periods)
+    return rows
 
-def read_period_table(store: TableStore, name: str, columns: list[str] | None = None) -> DataFrame:
-    """The live period-partitioned table, columns in declared order (a
-    partition column is read back last otherwise)."""
-    reader = store.spark.read
-    if name == "specialty_counts":  # a table without months has no files to tell its columns
-        reader = reader.schema(SPECIALTY_COUNTS.schema)
-    df = reader.parquet(period_table_path(store, name))
-    cols = columns or (SPECIALTY_COUNTS.columns if name == "specialty_counts" else df.columns)
-    return df.select(*cols)
+
+def _counts_at(spark: SparkSession, path: str) -> DataFrame:
+    """Columns in declared order; a table without months has no files to tell them."""
+    return spark.read.schema(SPECIALTY_COUNTS.schema).parquet(path).select(*SPECIALTY_COUNTS.columns)
+
+
+def read_specialty_counts(store: TableStore) -> DataFrame:
+    return _counts_at(store.spark, store.current_path("specialty_counts"))
 
 
 # --- the daily batch ----------------------------------------------------------
 
+REPORTING_TABLES = (MEDICAL_ENCOUNTERS, COST_SUMMARY, FIRST_VISITS, READMISSIONS, SPECIALTY_COUNTS)
+
+
 def full_refresh(spark: SparkSession, root: str, store: TableStore,
-                 run_ts: dt.datetime | None = None) -> list[LoadReport]:
-    """Rebuild staging, the fact table and the four reporting tables in
-    order, stopping at the first failure. Every row carries one run time."""
+                 run_ts: dt.datetime | None = None) -> dict[str, int]:
+    """Rebuild staging, the fact table and the four reporting tables in order,
+    stopping at the first failure, and publish them together. Every row carries
+    one run time. Returns the rows of each reporting table."""
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    version = new_version()
-    load_staging(spark, store, read_source(spark, root, "medical_events"), version)
-    lookups = read_sources(spark, root, LOOKUPS)
-    out = [LoadReport("medical_encounters", load_encounters(spark, store, lookups, run_ts, version))]
-    out.append(LoadReport("cost_summary", load_cost_summary(store, run_ts, version)))
-    out.append(LoadReport("first_visits", load_first_visits(store, run_ts, version)))
-    out.append(LoadReport("readmission_analysis", load_readmissions(store, run_ts, version)))
-    load_specialty_counts(spark, store, run_ts)
-    out.append(LoadReport("specialty_counts",
-                          read_period_table(store, "specialty_counts").count()))
-    return out
-
-
-def report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
-    return spark.createDataFrame([(r.table_name, int(r.row_count)) for r in reports],
-                                 "table_name string, row_count bigint")
+    release = Release(store)
+    load_staging(release, read_source(spark, root, "medical_events"))
+    load_encounters(release, read_sources(spark, root, LOOKUPS), run_ts)
+    load_cost_summary(release, run_ts)
+    load_first_visits(release, run_ts)
+    load_readmissions(release, run_ts)
+    load_specialty_counts(release, run_ts)
+    rows = release.publish()
+    return {t.name: rows[t.name] for t in REPORTING_TABLES}

@@ -1,10 +1,10 @@
 """A folder of published tables with atomic replacement.
 
-Each write goes to a new version folder ``<root>/<table>/v=<version>``. The
-table only changes when a row naming that version is appended to the table's
-manifest, after the load's checks have passed. Readers take the newest
-manifest row, so a failed or half-written load never replaces the previous
-table, and a rerun simply writes and publishes another version.
+Each write goes to a new version folder ``<root>/<table>/v=<version>``. Versions
+become visible when a row naming them is appended to the store's manifest. A
+``Release`` holds new versions of several tables and publishes them in one
+manifest file, so readers see all of them or none. A failed or half-written load
+never replaces a table, and a rerun simply publishes other versions.
 """
 
 from __future__ import annotations
@@ -14,32 +14,23 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("published_at", T.StringType()),
-    T.StructField("tag", T.StringType()),
-])
+MANIFEST_SCHEMA = "table_name string, version string, row_count long, published_at string, tag string"
 
 
 class LoadRejected(RuntimeError):
-    """A load failed its checks; the previously published table is unchanged."""
+    """A load failed its checks; the previously published tables are unchanged."""
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, object] = {}
+        self.manifest_path = f"{self.root}/_manifest"
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
 
-    def manifest_path(self, table: str) -> str:
-        return f"{self.root}/{table}/_manifest"
-
     def write_version(self, table: str, df: DataFrame, version: str | None = None,
                       partition_by: list[str] | None = None,
                       metrics: list | None = None) -> tuple[str, str, dict]:
@@ -56,56 +47,80 @@ class TableStore:
         w.parquet(path)
         return version, path, dict(obs.get)
 
+    def publish_all(self, version: str, row_counts: dict[str, int], tag: str | None = None) -> None:
+        """Make ``version`` of all named tables visible at once. The manifest
+        grows by one file, which appears whole or not at all."""
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        rows = [(table, version, int(n), now, tag) for table, n in row_counts.items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(self.manifest_path)
+
     def publish(self, table: str, version: str, row_count: int, tag: str | None = None) -> None:
-        row = [(version, int(row_count), dt.datetime.now(dt.timezone.utc).isoformat(), tag)]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append").json(self.manifest_path(table))
-        self._known[table] = Row(**dict(zip(MANIFEST_SCHEMA.fieldNames(), row[0])))
-
-    def latest(self, table: str):
-        """The newest manifest row of ``table`` (a Row), or None before the
-        first publish. What this store published itself is remembered, so
-        only tables written elsewhere cost a manifest read."""
-        if table in self._known:
-            return self._known[table]
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path(table))
-            top = m.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return top[0] if top else None
+        self.publish_all(version, {table: row_count}, tag)
+
+    def _history(self, table: str) -> list[Row]:
+        """Manifest rows of ``table``, oldest first: one per publish, so few."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.manifest_path)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return []
+        return (self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+                .where(F.col("table_name") == table).orderBy("published_at", "version").collect())
+
+    def latest(self, table: str) -> Row | None:
+        """The newest manifest row of ``table``, or None before the first publish."""
+        rows = self._history(table)
+        return rows[-1] if rows else None
 
     def current(self, table: str) -> tuple[str, int] | None:
         top = self.latest(table)
         return (top["version"], top["row_count"]) if top else None
 
     def published_versions(self, table: str) -> list[str]:
-        """Every version ever published for ``table``, oldest first (one
-        manifest row per publish, so this is small metadata)."""
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path(table))
-            return [r["version"] for r in m.orderBy("published_at", "version").collect()]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Every version ever published for ``table``, oldest first."""
+        return [r["version"] for r in self._history(table)]
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def read(self, table: str) -> DataFrame:
+    def current_path(self, table: str) -> str:
         cur = self.current(table)
         if cur is None:
             raise FileNotFoundError(f"table {table} has no published version under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, cur[0]))
+        return self.version_path(table, cur[0])
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.current_path(table))
 
     def row_count(self, table: str) -> int:
         cur = self.current(table)
         return 0 if cur is None else cur[1]
 
 
+class Release:
+    """New versions of tables that nobody sees before ``publish``. Steps of a
+    load read what earlier steps of it wrote."""
+
+    def __init__(self, store: TableStore):
+        self.store, self.version = store, new_version()
+        self.rows: dict[str, int] = {}
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              metrics: list | None = None) -> dict:
+        observed = self.store.write_version(table, df, self.version, partition_by, metrics)[2]
+        self.rows[table] = int(observed["rows"])
+        return observed
+
+    def path(self, table: str) -> str:
+        return self.store.version_path(table, self.version) if table in self.rows else self.store.current_path(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.store.spark.read.parquet(self.path(table))
+
+    def publish(self, tag: str | None = None) -> dict[str, int]:
+        """Show all tables written. Returns their numbers of rows."""
+        self.store.publish_all(self.version, self.rows, tag)
+        return self.rows
+
+
 def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"

@@ -13,9 +13,9 @@ from carepath.operators.keys import with_dense_id
 from carepath.operators.staging import dedup_events, stage_events
 from carepath.plans import marts
 from carepath.plans.encounters import medical_encounters
-from carepath.plans.loads import checked_load, load_specialty_counts, read_period_table
+from carepath.plans.loads import checked_load, load_specialty_counts, read_specialty_counts, reload_specialty_counts
 from carepath.schemas import MEDICAL_ENCOUNTERS
-from carepath.sources.store import LoadRejected, TableStore
+from carepath.sources.store import LoadRejected, Release, TableStore
 
 
 def build(spark, events, physicians=None, patients=None):
@@ -174,10 +174,12 @@ def test_dense_ids_follow_the_order(spark):
 def test_rejected_load_keeps_previous_table(spark, scratch):
     store = TableStore(spark, scratch)
     good = build(spark, [event(1, 1, 101, "2024-01-01", None)])
-    checked_load(store, MEDICAL_ENCOUNTERS, good)
+    release = Release(store)
+    checked_load(release, MEDICAL_ENCOUNTERS, good)
+    release.publish()
     dup = good.unionByName(good)
     with pytest.raises(LoadRejected):
-        checked_load(store, MEDICAL_ENCOUNTERS, dup)
+        checked_load(Release(store), MEDICAL_ENCOUNTERS, dup)
     assert store.read("medical_encounters").count() == 1
 
 
@@ -185,7 +187,7 @@ def test_over_long_physician_name_rejects_the_load(spark, scratch):
     phys = [dict(physician_id=1, first_name="F" * 50, last_name="L" * 50, specialty="Surgery", is_active=True)]
     fact = build(spark, [event(1, 1, 1, "2024-01-01", None)], physicians=phys)
     with pytest.raises(LoadRejected):
-        checked_load(TableStore(spark, scratch), MEDICAL_ENCOUNTERS, fact)
+        checked_load(Release(TableStore(spark, scratch)), MEDICAL_ENCOUNTERS, fact)
 
 
 def test_reload_of_one_month_keeps_the_others(spark, scratch):
@@ -193,12 +195,13 @@ def test_reload_of_one_month_keeps_the_others(spark, scratch):
     ts = dt.datetime(2024, 12, 1)
     old = build(spark, [event(1, 1, 101, "2024-02-01", None), event(2, 1, 101, "2024-03-01", None),
                         event(3, 1, 101, "2024-04-01", None), event(4, 1, 101, "2024-05-02", None)])
-    load_specialty_counts(spark, store, ts, fact=old)
+    release = Release(store)
+    load_specialty_counts(release, ts, old)
+    release.publish()
     new = build(spark, [event(2, 1, 101, "2024-03-01", None), event(5, 1, 101, "2024-03-02", None),
                         event(3, 1, 101, "2024-06-01", None)])
-    load_specialty_counts(spark, store, ts, fact=new,
-                          periods=[dt.date(2024, 3, 1), dt.date(2024, 4, 1)])
-    got = {str(r.report_period): r.total_encounters for r in read_period_table(store, "specialty_counts").collect()}
+    reload_specialty_counts(store, ts, new, [dt.date(2024, 3, 1), dt.date(2024, 4, 1)])
+    got = {str(r.report_period): r.total_encounters for r in read_specialty_counts(store).collect()}
     assert got == {"2024-02-01": 1, "2024-03-01": 2, "2024-05-01": 1}
 
 
