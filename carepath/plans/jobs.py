@@ -18,7 +18,7 @@ from carepath.operators import checks, staging
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
-from carepath.plans import catalog, incremental, loads, marts, registers, reports
+from carepath.plans import catalog, deliveries, incremental, loads, marts, registers, reports
 from carepath.plans.encounters import FACT_COLUMNS, medical_encounters
 from carepath.sources import read_source, read_sources, run_dir
 from carepath.sources.store import Release, TableStore
@@ -392,6 +392,12 @@ def reporting_catalog_publish(spark: SparkSession, root: str, target: str | None
     return catalog.publish_names(store, root, source_schema, analytics_schema)
 
 
+def source_deliveries_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the feed's deliveries to the source table stored under ``target``
+    that are not in it yet; returns what became of every delivery."""
+    return deliveries.append_deliveries(_store(spark, "deliveries", target), raw_feed(spark, root))
+
+
 def specialty_counts_period_reload(spark: SparkSession, root: str, stored_before: dt.datetime | None = None,
                                    periods: list[dt.date] | None = None) -> DataFrame:
     """Store the specialty counts as built from feed versions before

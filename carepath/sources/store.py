@@ -90,6 +90,10 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(table))
 
+    def read_appended(self, table: str) -> DataFrame:
+        """A table whose versions each hold only the rows that they add."""
+        return self.spark.read.parquet(*[self.version_path(table, v) for v in self.published_versions(table)])
+
     def row_count(self, table: str) -> int:
         cur = self.current(table)
         return 0 if cur is None else cur[1]

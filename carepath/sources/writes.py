@@ -79,12 +79,22 @@ def append_rows(spark: SparkSession, df: DataFrame, root: str, table: str,
     return int(obs.get["rows"])
 
 
+def _column_ddl(spec: TableSpec) -> str:
+    """Column definitions with their defaults, which Spark fills in when an INSERT
+    leaves a column out; an explicit NULL stays NULL."""
+    def default(name: str) -> str:
+        value = spec.defaults.get(name)
+        return "" if value is None else " DEFAULT current_timestamp()" if value == "now" else f" DEFAULT {str(value).lower()}"
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}{default(f.name)}" for f in spec.schema.fields)
+
+
 def register_layers(spark: SparkSession, source_root: str, analytics_root: str | None = None,
                     source_db: str = "source", analytics_db: str = "analytics",
                     catalog_root: str | None = None) -> None:
     """Register the source tables as typed external tables in a ``source``
     database, and create an ``analytics`` database for published tables, so
-    users can write ``spark.table('source.medical_events')``. Databases go
+    users can write ``spark.table('source.medical_events')`` and ``INSERT INTO``
+    them with declared defaults for the columns they leave out. Databases go
     under ``catalog_root`` when given, else the session's warehouse folder."""
     src_loc = f" LOCATION '{catalog_root}/{source_db}.db'" if catalog_root else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {source_db}{src_loc}")
@@ -92,6 +102,5 @@ def register_layers(spark: SparkSession, source_root: str, analytics_root: str |
         f" LOCATION '{catalog_root}/{analytics_db}.db'" if catalog_root else "")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {analytics_db}{loc}")
     for name, spec in ALL_SOURCES.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {source_db}.{name} ({cols}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {source_db}.{name} ({_column_ddl(spec)}) USING parquet "
                   f"LOCATION '{source_path(source_root, name)}'")

@@ -54,6 +54,18 @@ def test_register_layers(spark, scratch):
     assert spark.table("source_test.admission_types").count() == 1
 
 
+def test_sql_inserts_take_declared_defaults(spark, scratch):
+    register_layers(spark, scratch, analytics_db="analytics_defaults", source_db="source_defaults",
+                    catalog_root=f"{scratch}/catalog")
+    spark.sql("INSERT INTO source_defaults.admission_types (admission_type_id, admission_type_code, admission_type_desc) "
+              "VALUES (1, 'ER', 'Emergency Room')")
+    spark.sql("INSERT INTO source_defaults.admission_types VALUES (2, 'URG', 'Urgent Care', NULL, NULL)")
+    spark.sql("INSERT INTO source_defaults.patients (patient_id) VALUES (7)")
+    rows = {r.admission_type_id: (r.is_emergency, r.is_active) for r in spark.table("source_defaults.admission_types").collect()}
+    assert rows == {1: (False, True), 2: (None, None)}
+    assert spark.table("source_defaults.patients").first().created_at is not None
+
+
 def test_invalid_dates_take_a_default_only_when_asked(spark):
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "2024-02-30", None)],
                                "event_id long, updated_at timestamp_ntz, admit_date string, discharge_date string")
