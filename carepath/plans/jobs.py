@@ -18,10 +18,13 @@ from carepath.operators import checks, staging
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
-from carepath.plans import catalog, deliveries, incremental, loads, marts, registers, reports
+from carepath.plans import catalog, deliveries, export, loads, marts, registers, reports, upkeep
 from carepath.plans.encounters import FACT_COLUMNS, medical_encounters
+from carepath.plans.upkeep import EncounterState
 from carepath.sources import read_source, read_sources, run_dir
 from carepath.sources.store import Release, TableStore
+from carepath.sources.tables import source_path
+from carepath.streaming import feed
 
 LOOKUPS = ["physicians", "patients", "admission_types", "discharge_types"]
 
@@ -414,60 +417,97 @@ def specialty_counts_period_reload(spark: SparkSession, root: str, stored_before
     return loads.read_specialty_counts(release.store)
 
 
-def encounters_incremental_merge(spark: SparkSession, root: str, watermark: dt.datetime | None = None) -> DataFrame:
-    """Store the fact table as of ``watermark`` (default 2024-07-01), then
-    merge only the feed versions at or after it."""
-    watermark = watermark or dt.datetime(2024, 7, 1)
-    store = _store(spark, "merge")
-    raw = raw_feed(spark, root)
-    lookups = read_sources(spark, root, LOOKUPS)
-    fact, versions = incremental.initial_state(
-        raw.where(F.col("updated_at") < timestamp_literal(watermark)), lookups)
-    incremental.store_state(store, fact, versions, watermark)
-    return incremental.merge_since_watermark(spark, store, raw, lookups)
+def _since(rows: DataFrame, moment: str | dt.datetime, before: bool = False) -> DataFrame:
+    """Feed rows from a moment on, or those before it."""
+    moment = dt.datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    at = timestamp_literal(moment)
+    return rows.where(F.col("updated_at") < at if before else F.col("updated_at") >= at)
+
+
+def _merge_since_watermark(state: EncounterState, raw: DataFrame) -> None:
+    """Take in feed rows from the stored watermark on, and store the new one. A
+    rerun changes nothing: rows at the watermark are not newer than those held."""
+    new = _since(raw, state.tag())
+    newest = new.agg(F.max("updated_at")).first()[0]
+    state.apply(new, newest.isoformat() if newest else state.tag())
+
+
+def _state_as_of(spark: SparkSession, root: str, label: str, watermark: dt.datetime, target: str | None,
+                 kept: tuple[str, ...]) -> EncounterState:
+    """The state stored under ``target``, or built from the feed before ``watermark``."""
+    state = EncounterState(_store(spark, label, target), read_sources(spark, root, LOOKUPS), kept)
+    if state.tag() is None:
+        state.apply(_since(raw_feed(spark, root), watermark, before=True), watermark.isoformat())
+    return state
+
+
+def encounters_incremental_merge(spark: SparkSession, root: str, watermark: dt.datetime = dt.datetime(2024, 7, 1),
+                                 target: str | None = None) -> DataFrame:
+    """Bring the fact table stored under ``target`` up to date with the feed
+    versions since its watermark. Without a stored one, it is first built from the
+    versions before ``watermark``."""
+    state = _state_as_of(spark, root, "merge", watermark, target, ())
+    _merge_since_watermark(state, raw_feed(spark, root))
+    return state.fact().select(*FACT_COLUMNS)
+
+
+def marts_incremental_refresh(spark: SparkSession, root: str, watermark: dt.datetime = dt.datetime(2024, 7, 1),
+                              target: str | None = None) -> DataFrame:
+    """Bring the four marts stored under ``target`` up to date in the same way, and
+    report how many rows of each were added, removed and changed."""
+    state = _state_as_of(spark, root, "marts", watermark, target, tuple(upkeep.MARTS))
+    before = {name: state.mart(name) for name in upkeep.MARTS}
+    _merge_since_watermark(state, raw_feed(spark, root))
+    return upkeep.refresh_counts(before, {name: state.mart(name) for name in upkeep.MARTS})
+
+
+def encounters_refresh_compare(spark: SparkSession, root: str, before: str | None = None, after: str | None = None,
+                               stored_before: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Encounters that differ between two stored versions of the fact table, given
+    as folders. Without them, the fact table of the feed before ``stored_before``
+    is compared with that of the whole feed."""
+    store = _store(spark, "compare")
+    if before is None:
+        early = staging.stage_events(_since(raw_feed(spark, root), stored_before, before=True))
+        before = store.write_version("medical_encounters", fact_table(spark, root, staged=early))[1]
+    if after is None:
+        after = store.write_version("medical_encounters", fact_table(spark, root))[1]
+    return reports.changed_encounters(spark.read.parquet(before), spark.read.parquet(after))
 
 
 def encounters_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.export_by_month(fact_table(spark, root), f"{run_dir(spark, 'export')}/encounters")
+    return export.export_by_month(fact_table(spark, root), f"{run_dir(spark, 'export')}/encounters")
 
 
 # --- streaming loads ---------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, label: str, target: str | None, counts: bool = False,
-            pairs: bool = False):
+def _stream(spark: SparkSession, root: str, label: str, target: str | None, *kept: str) -> EncounterState:
     """Process what is new in the feed. State and progress are kept under
     ``target``; the next run with the same folder goes on from there."""
-    from carepath.sources.tables import source_path
-    from carepath.streaming.feed import EncounterStreamState, run_stream
     store = _store(spark, label, target)
-    handler = EncounterStreamState(spark, store, read_sources(spark, root, LOOKUPS),
-                                   counts=counts, pairs=pairs)
-    run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
+    handler = feed.EncounterStreamState(store, read_sources(spark, root, LOOKUPS), kept)
+    feed.run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
     return handler
 
 
 def encounters_stream_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The fact table kept current from the feed read as a stream."""
-    from carepath.schemas import MEDICAL_ENCOUNTERS
-    return _stream(spark, root, "stream_encounters", target).read()["fact"].select(*MEDICAL_ENCOUNTERS.columns)
+    return _stream(spark, root, "stream_encounters", target).fact().select(*FACT_COLUMNS)
 
 
 def specialty_counts_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from carepath.streaming.feed import COUNT_COLUMNS
-    counts = _stream(spark, root, "stream_counts", target, counts=True).read()["counts"]
-    return counts.select("report_period", *COUNT_COLUMNS)
+    return _stream(spark, root, "stream_counts", target, "specialty_counts").mart("specialty_counts").drop("load_timestamp")
 
 
 def readmissions_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return _stream(spark, root, "stream_pairs", target, pairs=True).read()["pairs"]
+    return _stream(spark, root, "stream_pairs", target, "readmission_analysis").mart("readmission_analysis").drop(
+        "readmission_id", "load_timestamp")
 
 
 def quality_stream_monitor(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from carepath.sources.tables import source_path
-    from carepath.streaming.feed import QualityMonitorState, run_stream
     store = _store(spark, "stream_quality", target)
-    handler = QualityMonitorState(spark, store)
-    run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
+    handler = feed.QualityMonitorState(spark, store)
+    feed.run_stream(spark, source_path(root, "medical_events"), handler, f"{store.root}/_checkpoint")
     return handler.result()
 
 
@@ -579,7 +619,6 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """Per feed column, stored values that do not fit the declared type or
     length and would fail a typed load. The file is read with its own types."""
     from carepath.schemas import MEDICAL_EVENTS
-    from carepath.sources.tables import source_path
     from carepath.sources.writes import type_violations
     return type_violations(spark.read.parquet(source_path(root, "medical_events")), MEDICAL_EVENTS)
 

@@ -15,27 +15,37 @@ from carepath.plans.encounters import run_timestamp
 from carepath.schemas import REPORTED_SPECIALTIES
 
 
-def cost_summary(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Costed encounters per (admission month, admission type, specialty):
-    count, exact total, exact mean rounded to cents, extremes and mean stay."""
-    g = (fact.where(F.col("total_cost").isNotNull())
-         .groupBy(month_start("admit_date").alias("summary_period"), "admission_type", "specialty")
-         .agg(F.count(F.lit(1)).alias("encounter_count"),
-              F.sum("total_cost").alias("_sum"),
-              F.min("total_cost").alias("min_cost"),
-              F.max("total_cost").alias("max_cost"),
-              F.sum("length_of_stay").alias("_los_sum"),
-              F.count("length_of_stay").alias("_los_n")))
-    g = g.select(
+COST_GROUPS_SCHEMA = ("summary_period date, admission_type string, specialty string, encounter_count long, "
+                      "cost decimal(22,2), min_cost decimal(12,2), max_cost decimal(12,2), stay long, stays long")
+
+
+def cost_groups(fact: DataFrame) -> DataFrame:
+    """Costed encounters per (admission month, admission type, specialty): exact
+    sums of their costs and stays, from which every measure follows."""
+    return (fact.where(F.col("total_cost").isNotNull())
+            .groupBy(month_start("admit_date").alias("summary_period"), "admission_type", "specialty")
+            .agg(F.count(F.lit(1)).alias("encounter_count"), F.sum("total_cost").alias("cost"),
+                 F.min("total_cost").alias("min_cost"), F.max("total_cost").alias("max_cost"),
+                 F.sum("length_of_stay").alias("stay"), F.count("length_of_stay").alias("stays")))
+
+
+def summarize_groups(groups: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The cost summary of ``cost_groups``: means are exact and rounded once."""
+    summary = groups.select(
         "summary_period", "admission_type", "specialty", "encounter_count",
-        F.col("_sum").cast("decimal(14,2)").alias("total_cost"),
-        exact_mean(F.col("_sum"), F.col("encounter_count"), 2, 12).alias("avg_cost"),
+        F.col("cost").cast("decimal(14,2)").alias("total_cost"),
+        exact_mean(F.col("cost"), F.col("encounter_count"), 2, 12).alias("avg_cost"),
         F.col("min_cost").cast("decimal(12,2)").alias("min_cost"),
         F.col("max_cost").cast("decimal(12,2)").alias("max_cost"),
-        exact_mean(F.col("_los_sum"), F.col("_los_n"), 1, 5).alias("avg_length_of_stay"),
-        run_timestamp(run_ts).alias("load_timestamp"),
-    )
-    return with_dense_id(g, ["summary_period", "admission_type", "specialty"], "summary_id")
+        exact_mean(F.col("stay"), F.col("stays"), 1, 5).alias("avg_length_of_stay"),
+        run_timestamp(run_ts).alias("load_timestamp"))
+    return with_dense_id(summary, ["summary_period", "admission_type", "specialty"], "summary_id")
+
+
+def cost_summary(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Count, total, mean, extremes and mean stay of costed encounters per month,
+    admission type and specialty."""
+    return summarize_groups(cost_groups(fact), run_ts)
 
 
 def first_visits(fact: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -93,10 +103,12 @@ def readmission_pairs(fact: DataFrame, staged: DataFrame | None = None, *,
 def readmissions(fact: DataFrame, staged: DataFrame | None = None, *,
                  window_days: int = 30, run_ts: dt.datetime | None = None) -> DataFrame:
     """The readmission table: pairs numbered by patient, initial and readmit event."""
-    p = readmission_pairs(fact, staged, window_days=window_days).withColumn(
-        "load_timestamp", run_timestamp(run_ts))
-    return with_dense_id(p, ["patient_id", "initial_event_id", "readmit_event_id"],
-                         "readmission_id")
+    return number_pairs(readmission_pairs(fact, staged, window_days=window_days).withColumn(
+        "load_timestamp", run_timestamp(run_ts)))
+
+
+def number_pairs(pairs: DataFrame) -> DataFrame:
+    return with_dense_id(pairs, ["patient_id", "initial_event_id", "readmit_event_id"], "readmission_id")
 
 
 def specialty_counts(fact: DataFrame, run_ts: dt.datetime | None = None,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions import day_diff, exact_mean, los_bucket, month_start, months_between_starts, parse_iso_date
+from carepath.operators.compare import differences
 from carepath.operators.followup import next_admissions
 from carepath.operators.joins import band_pairs, overlap_pairs
 from carepath.operators.staging import acceptable
@@ -586,3 +587,11 @@ def readmission_excess_by_physician(flagged: DataFrame) -> DataFrame:
     g = mix.join(rates, risk).groupBy("physician_id", "physician_name").agg(
         *counts, F.sum(F.col("_rate") * F.col("index_stays")).alias("expected_30"))
     return g.withColumn("excess_ratio", F.when(F.col("expected_30") != 0, F.col("readmitted_30") / F.col("expected_30")))
+
+
+def changed_encounters(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Encounters that two versions of the fact table hold differently, with their
+    costs. Only id ranges whose checksums differ are compared row by row."""
+    found = differences(before, after, ("event_id",), ("load_timestamp",), F.floor(F.col("event_id") / 10_000))
+    return found.select("event_id", "change", "changed_columns", F.col("before.total_cost").alias("cost_before"),
+                        F.col("after.total_cost").alias("cost_after"))

@@ -57,13 +57,28 @@ class TableStore:
     def publish(self, table: str, version: str, row_count: int, tag: str | None = None) -> None:
         self.publish_all(version, {table: row_count}, tag)
 
-    def _history(self, table: str) -> list[Row]:
-        """Manifest rows of ``table``, oldest first: one per publish, so few."""
+    def _manifest(self) -> DataFrame:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.manifest_path)
         if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
-            return []
-        return (self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
-                .where(F.col("table_name") == table).orderBy("published_at", "version").collect())
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
+
+    def _history(self, table: str) -> list[Row]:
+        """Manifest rows of ``table``, oldest first: one per publish, so few."""
+        return self._manifest().where(F.col("table_name") == table).orderBy("published_at", "version").collect()
+
+    def part_paths(self, table: str) -> dict[int, str]:
+        """For a table stored in parts, the folder of each part's newest version.
+        Parts without rows have none."""
+        named = F.col("table_name").startswith(f"{table}/part=")
+        newest = self._manifest().where(named).groupBy("table_name").agg(
+            F.max_by(F.struct("version", "row_count"), F.struct("published_at", "version")).alias("newest"))
+        parts = {int(r["table_name"].rpartition("=")[2]): r["newest"] for r in newest.collect()}
+        return {p: f"{self.version_path(table, r['version'])}/part={p}" for p, r in parts.items() if r["row_count"]}
+
+    def read_parts(self, table: str, schema: str, parts: list[int] | None = None) -> DataFrame:
+        """The newest versions of the listed parts, or of all."""
+        return _read_folders(self.spark, self.part_paths(table), schema, parts)
 
     def latest(self, table: str) -> Row | None:
         """The newest manifest row of ``table``, or None before the first publish."""
@@ -119,12 +134,36 @@ class Release:
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.path(table))
 
+    def write_parts(self, table: str, df: DataFrame, parts: list[int]) -> None:
+        """Write the listed parts of a table, by the column ``part`` of ``df``. The
+        other parts keep their files. A part without rows becomes empty."""
+        path = self.store.version_path(table, self.version)
+        df.repartition("part").write.partitionBy("part").parquet(path)
+        sizes = self.store.spark.read.schema(df.schema).parquet(path).groupBy("part").count().collect()
+        self.rows |= {f"{table}/part={p}": 0 for p in parts} | {f"{table}/part={r['part']}": r["count"] for r in sizes}
+
+    def read_parts(self, table: str, schema: str) -> DataFrame:
+        """All parts, those of this release in their new version."""
+        paths, own = self.store.part_paths(table), f"{table}/part="
+        for name, rows in self.rows.items():
+            if name.startswith(own):
+                part = int(name[len(own):])
+                paths.pop(part, None)
+                if rows:
+                    paths[part] = f"{self.store.version_path(table, self.version)}/part={part}"
+        return _read_folders(self.store.spark, paths, schema)
+
     def publish(self, tag: str | None = None) -> dict[str, int]:
         """Show all tables written. Returns their numbers of rows."""
         self.store.publish_all(self.version, self.rows, tag)
         return self.rows
 
 
+def _read_folders(spark: SparkSession, paths: dict[int, str], schema: str, parts: list[int] | None = None) -> DataFrame:
+    chosen = [path for part, path in paths.items() if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
+
+
 def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"

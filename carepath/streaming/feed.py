@@ -1,14 +1,12 @@
 """Streaming loads over the encounter feed.
 
 The feed is read with Structured Streaming under its declared schema. Each
-micro-batch is folded into a held state with ``merge_versions`` inside
-``foreachBatch``: for every encounter the newest version read so far, its
-fact row when it stages, and, when asked for, the monthly specialty counts
-and the readmission pairs, maintained from deltas of the encounters the
-batch changed. A batch writes a new state version and publishes it with its
-batch id in one manifest row; a replayed batch id (after a crash between
-the publish and Spark's commit) is skipped, and Spark's checkpoint replays
-an unfinished batch, so a restart neither loses nor repeats a batch.
+micro-batch is folded into the held encounter state inside ``foreachBatch``, which
+keeps the fact table and, when asked for, the monthly specialty counts and the
+readmission pairs. A batch publishes its changes with its batch id in one manifest
+file; a replayed batch id (after a crash between the publish and Spark's commit) is
+skipped, and Spark's checkpoint replays an unfinished batch, so a restart neither
+loses nor repeats a batch.
 """
 
 from __future__ import annotations
@@ -18,20 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions import month_start
-from carepath.plans.incremental import VERSION_COLUMNS, merge_versions
-from carepath.plans.marts import readmission_pairs
-from carepath.schemas import MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, REPORTED_SPECIALTIES
+from carepath.plans.upkeep import EncounterState
+from carepath.schemas import MEDICAL_EVENTS
 from carepath.sources.store import TableStore, new_version
 
-FACT_STATE_COLUMNS = [*MEDICAL_ENCOUNTERS.columns, "diagnosis_code"]
-COUNT_COLUMNS = [c for c, _ in REPORTED_SPECIALTIES] + ["other", "total_encounters"]
-PAIR_COLUMNS = ["patient_id", "initial_event_id", "initial_admit_date", "initial_discharge",
-                "initial_diagnosis", "readmit_event_id", "readmit_date", "readmit_diagnosis",
-                "days_to_readmit", "is_30_day_readmit", "is_7_day_readmit"]
-
-STATE = "stream_state"
-
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream of files. A folder is watched as it is; a single
@@ -48,87 +36,16 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def specialty_deltas(rows: DataFrame, sign: int) -> DataFrame:
-    names = [v for _, v in REPORTED_SPECIALTIES]
-    spec = F.col("specialty")
-    return rows.groupBy(month_start("admit_date").alias("report_period")).agg(
-        *[(F.count_if(spec == v) * sign).alias(c) for c, v in REPORTED_SPECIALTIES],
-        (F.count_if(~F.coalesce(spec.isin(names), F.lit(False))) * sign).alias("other"),
-        (F.count(F.lit(1)) * sign).alias("total_encounters"))
-
-
-class EncounterStreamState:
-    """``foreachBatch`` handler holding the streamed encounter state."""
-
-    def __init__(self, spark: SparkSession, store: TableStore, lookups: dict[str, DataFrame],
-                 counts: bool = False, pairs: bool = False):
-        self.spark, self.store, self.lookups = spark, store, lookups
-        self.counts, self.pairs = counts, pairs
-
-    # state -------------------------------------------------------------
-    def _empty(self, cols_schema) -> DataFrame:
-        return self.spark.createDataFrame([], cols_schema)
-
-    def read(self) -> dict[str, DataFrame] | None:
-        top = self.store.latest(STATE)
-        if top is None:
-            return None
-        base = self.store.version_path(STATE, top["version"])
-        out = {"fact": self.spark.read.parquet(f"{base}/fact"),
-               "versions": self.spark.read.parquet(f"{base}/versions")}
-        if self.counts:
-            out["counts"] = self.spark.read.parquet(f"{base}/counts")
-        if self.pairs:
-            out["pairs"] = self.spark.read.parquet(f"{base}/pairs")
-        return out
+class EncounterStreamState(EncounterState):
+    """``foreachBatch`` handler: an encounter state tagged with the last batch id."""
 
     def last_batch(self) -> int:
-        top = self.store.latest(STATE)
-        return -1 if top is None or top["tag"] is None else int(top["tag"])
+        tag = self.tag()
+        return -1 if tag is None else int(tag)
 
-    def _initial(self, batch: DataFrame) -> dict[str, DataFrame]:
-        from carepath.plans.encounters import medical_encounters
-        from carepath.operators import staging
-        empty_raw = batch.where(F.lit(False))
-        fact = medical_encounters(staging.stage_events(empty_raw), self.lookups["physicians"],
-                                  self.lookups["patients"], self.lookups["admission_types"],
-                                  self.lookups["discharge_types"], keep=("diagnosis_code",))
-        state = {"fact": fact.select(*FACT_STATE_COLUMNS),
-                 "versions": empty_raw.select(*VERSION_COLUMNS)}
-        if self.counts:
-            state["counts"] = specialty_deltas(state["fact"], 1).where(F.lit(False))
-        if self.pairs:
-            state["pairs"] = readmission_pairs(state["fact"]).select(*PAIR_COLUMNS)
-        return state
-
-    # one micro-batch ---------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
-            return
-        state = self.read() or self._initial(batch)
-        res = merge_versions(state["fact"], state["versions"], batch, self.lookups,
-                             keep=("diagnosis_code",))
-        version = f"{batch_id:010d}-{new_version()}"
-        base = self.store.version_path(STATE, version)
-        res.fact.select(*FACT_STATE_COLUMNS).write.mode("overwrite").parquet(f"{base}/fact")
-        res.versions.write.mode("overwrite").parquet(f"{base}/versions")
-        old_rows = state["fact"].join(res.changed, "event_id", "left_semi")
-        if self.counts:
-            delta = specialty_deltas(res.new_rows, 1).unionByName(specialty_deltas(old_rows, -1))
-            counts = (state["counts"].unionByName(delta).groupBy("report_period")
-                      .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-                      .where(F.col("total_encounters") > 0))
-            counts.write.mode("overwrite").parquet(f"{base}/counts")
-        if self.pairs:
-            fact_now = self.spark.read.parquet(f"{base}/fact")
-            touched = (old_rows.select("patient_id")
-                       .unionByName(res.new_rows.select("patient_id")).distinct())
-            kept = state["pairs"].join(touched, "patient_id", "left_anti")
-            fresh = readmission_pairs(fact_now.join(touched, "patient_id", "left_semi"))
-            kept.unionByName(fresh.select(*PAIR_COLUMNS)).write.mode("overwrite").parquet(
-                f"{base}/pairs")
-        rows = self.spark.read.parquet(f"{base}/fact").count()
-        self.store.publish(STATE, version, rows, tag=str(batch_id))
+        if batch_id > self.last_batch():
+            self.apply(batch, str(batch_id))
 
 
 def run_stream(spark: SparkSession, feed_path: str, handler, checkpoint: str,

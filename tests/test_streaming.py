@@ -9,13 +9,11 @@ from carepath.operators.staging import stage_events
 from carepath.plans import marts
 from carepath.plans.encounters import medical_encounters
 from carepath.sources.store import TableStore
-from carepath.streaming.feed import (
-    COUNT_COLUMNS,
-    PAIR_COLUMNS,
-    EncounterStreamState,
-    QualityMonitorState,
-    run_stream,
-)
+from carepath.plans.upkeep import COUNTS
+from carepath.schemas import READMISSIONS
+from carepath.streaming.feed import EncounterStreamState, QualityMonitorState, run_stream
+
+PAIR_COLUMNS = READMISSIONS.columns[1:-1]
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -56,43 +54,42 @@ def batch_fact(spark, rows):
                               t["admission_types"], t["discharge_types"], keep=("diagnosis_code",))
 
 
-def stream_all(spark, root, files, counts=False, pairs=False):
+def stream_all(spark, root, files, *kept):
     write_feed(spark, root, files)
     store = TableStore(spark, f"{root}/store")
-    h = EncounterStreamState(spark, store, lookups(spark), counts=counts, pairs=pairs)
+    h = EncounterStreamState(store, lookups(spark), kept, span=2)
     run_stream(spark, f"{root}/feed/*", h, f"{root}/ckpt", files_per_batch=1)
     return h
 
 
 def test_stream_equals_batch(spark, scratch):
-    h = stream_all(spark, scratch, FILES, counts=True, pairs=True)
-    state = h.read()
+    h = stream_all(spark, scratch, FILES, "specialty_counts", "readmission_analysis")
     every = [r for f in FILES for r in f]
     fact = batch_fact(spark, every)
     cols = [c for c in fact.columns if c != "load_timestamp"]
-    assert sorted(state["fact"].select(*cols).collect()) == sorted(fact.select(*cols).collect())
+    assert sorted(h.fact().select(*cols).collect()) == sorted(fact.select(*cols).collect())
     assert h.last_batch() == len(FILES) - 1
-    counts = marts.specialty_counts(fact).select("report_period", *COUNT_COLUMNS)
-    assert sorted(state["counts"].collect()) == sorted(counts.collect())
+    counts = marts.specialty_counts(fact).select("report_period", *COUNTS)
+    assert sorted(h.mart("specialty_counts").drop("load_timestamp").collect()) == sorted(counts.collect())
     pairs = marts.readmission_pairs(fact).select(*PAIR_COLUMNS)
-    assert sorted(state["pairs"].collect()) == sorted(pairs.collect())
-    assert 4 not in {r.event_id for r in state["fact"].collect()}
+    assert sorted(h.mart("readmission_analysis").select(*PAIR_COLUMNS).collect()) == sorted(pairs.collect())
+    assert 4 not in {r.event_id for r in h.fact().collect()}
 
 
 def test_restart_neither_loses_nor_repeats(spark, scratch):
     write_feed(spark, scratch, FILES[:2])
     store = TableStore(spark, f"{scratch}/store")
-    run_stream(spark, f"{scratch}/feed/*", EncounterStreamState(spark, store, lookups(spark), counts=True),
+    run_stream(spark, f"{scratch}/feed/*", EncounterStreamState(store, lookups(spark), ("specialty_counts",)),
                f"{scratch}/ckpt", files_per_batch=1)
     write_feed(spark, scratch, FILES)
     fresh = TableStore(spark, f"{scratch}/store")
-    h = EncounterStreamState(spark, fresh, lookups(spark), counts=True)
+    h = EncounterStreamState(fresh, lookups(spark), ("specialty_counts",))
     run_stream(spark, f"{scratch}/feed/*", h, f"{scratch}/ckpt", files_per_batch=1)
     h(frame(spark, "medical_events", FILES[0]), 0)
     fact = batch_fact(spark, [r for f in FILES for r in f])
-    counts = marts.specialty_counts(fact).select("report_period", *COUNT_COLUMNS)
-    assert sorted(h.read()["counts"].collect()) == sorted(counts.collect())
-    assert h.read()["fact"].count() == fact.count()
+    counts = marts.specialty_counts(fact).select("report_period", *COUNTS)
+    assert sorted(h.mart("specialty_counts").drop("load_timestamp").collect()) == sorted(counts.collect())
+    assert h.fact().count() == fact.count()
 
 
 def test_quality_monitor_counts_repeats_across_batches(spark, scratch):
