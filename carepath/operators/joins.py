@@ -11,6 +11,8 @@ rows / ``hot_key_rows``, which proves the size of what is broadcast.
 ``band_pairs`` finds ordered pairs of one patient's stays whose second
 admission falls 1..window days after the first discharge, as an equi-join
 on (patient, day bucket) instead of comparing every pair of a patient.
+``overlap_pairs`` does the same for stays that overlap. Both divide the work by
+the pairs that a bucket can yield, counted beforehand.
 """
 
 from __future__ import annotations
@@ -18,9 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepath.sources.workspace import materialize
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 DEFAULT_SALT_BUCKETS = 64
+#: Pairs of rows that one join task may have to compare for a single key.
+DEFAULT_MOST_PAIRS = 50_000_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -55,46 +61,48 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, *,
     return f.join(d, [key, "_salt"], "left").drop("_salt")
 
 
+def split_by_pairs(left: DataFrame, right: DataFrame, keys: list[str], right_id: str,
+                   most_pairs: int = DEFAULT_MOST_PAIRS) -> tuple[DataFrame, DataFrame]:
+    """Both sides of an equi-join on ``keys`` with a column ``_split`` to join on as
+    well. A key whose rows make more than ``most_pairs`` pairs is divided: its right
+    rows are dealt out and its left rows copied to every division."""
+    sizes = left.groupBy(*keys).count().join(
+        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_right")), keys)
+    pairs = F.col("count").cast("double") * F.col("_right")
+    large = materialize(sizes.where(pairs > most_pairs).select(
+        *keys, F.least(F.ceil(pairs / most_pairs), F.col("_right")).cast("int").alias("_splits")), "large-keys")
+    splits = F.coalesce("_splits", F.lit(1))
+    copied = left.join(large, keys, "left").withColumn("_split", F.explode(F.sequence(F.lit(0), splits - 1)))
+    dealt = right.join(large, keys, "left").withColumn("_split", F.pmod(F.xxhash64(right_id), splits).cast("int"))
+    return copied.drop("_splits"), dealt.drop("_splits")
+
+
 def band_pairs(initial: DataFrame, readmit: DataFrame, *, window_days: int,
                end_col: str = "initial_discharge", start_col: str = "readmit_date",
                key: str = "patient_id", id_col: str = "readmit_event_id",
-               hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-               salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+               most_pairs: int = DEFAULT_MOST_PAIRS) -> DataFrame:
     """Pairs (I, R) with the same key and 1 <= R.start - I.end <= window_days.
 
     Start dates are bucketed into ``window_days``-day buckets; each end date
     looks only at the (at most two) buckets that can hold a match, so the
     join compares stays that are close in time, not all stays of a patient.
-    A (key, bucket) holding at least ``hot_key_rows`` admissions is split:
-    its R rows are spread over ``salt_buckets`` salts by event id and its I
-    rows copied to every salt, so no task compares a hot bucket alone. The
-    hot list is bounded by rows / ``hot_key_rows``.
     """
     w = int(window_days)
     lo = F.floor((F.unix_date(F.col(end_col)) + 1) / w)
     hi = F.floor((F.unix_date(F.col(end_col)) + w) / w)
     i = initial.where(F.col(end_col).isNotNull()).withColumn("_b", F.explode(F.sequence(lo, hi)))
     r = readmit.withColumn("_b", F.floor(F.unix_date(F.col(start_col)) / w))
-    hot = (r.groupBy(key, "_b").count().where(F.col("count") >= hot_key_rows)
-           .select(key, "_b", F.lit(True).alias("_hot")))
-    r = (r.join(F.broadcast(hot), [key, "_b"], "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(id_col), F.lit(salt_buckets)))
-                     .otherwise(F.lit(0)).cast("int")).drop("_hot"))
-    i = (i.join(F.broadcast(hot), [key, "_b"], "left")
-         .withColumn("_salt", F.explode(
-             F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-             .otherwise(F.array(F.lit(0)))))
-         .drop("_hot"))
+    i, r = split_by_pairs(i, r, [key, "_b"], id_col, most_pairs)
     gap = F.datediff(F.col(start_col), F.col(end_col))
-    return (i.join(r, [key, "_b", "_salt"], "inner")
+    return (i.join(r, [key, "_b", "_split"], "inner")
             .where((gap >= 1) & (gap <= w))
-            .drop("_b", "_salt")
+            .drop("_b", "_split")
             .withColumn("days_to_readmit", gap))
 
 
 def overlap_pairs(stays: DataFrame, *, bucket_days: int = 30, key: str = "patient_id",
                   id_col: str = "event_id", start: str = "admit_date",
-                  end: str = "discharge_date") -> DataFrame:
+                  end: str = "discharge_date", most_pairs: int = DEFAULT_MOST_PAIRS) -> DataFrame:
     """Pairs of one key's stays whose half-open day ranges [start, end)
     overlap, each pair once with the lower id first.
 
@@ -112,7 +120,8 @@ def overlap_pairs(stays: DataFrame, *, bucket_days: int = 30, key: str = "patien
     b = s.select(key, "_b", F.col(id_col).alias("_b_id"), F.col(start).alias("_b_s"),
                  F.col(end).alias("_b_e"))
     later_start = F.greatest("_a_s", "_b_s")
-    return (a.join(b, [key, "_b"], "inner")
+    a, b = split_by_pairs(a, b, [key, "_b"], "_b_id", most_pairs)
+    return (a.join(b, [key, "_b", "_split"], "inner")
             .where((F.col("_a_id") < F.col("_b_id"))
                    & (F.col("_a_s") < F.col("_b_e")) & (F.col("_b_s") < F.col("_a_e"))
                    & (F.floor(F.unix_date(later_start) / w) == F.col("_b")))

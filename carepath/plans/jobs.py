@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions import timestamp_literal
-from carepath.operators import checks, staging
+from carepath.operators import checks, staging, suggest
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
@@ -78,6 +78,13 @@ def normalize_codes(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "diagnosis_code", "department")
 
 
+def unmapped_code_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest standard values for codes that the code map does not know."""
+    codes, spellings = suggest.unmapped_codes(staging.dedup_events(raw_feed(spark, root)), read_source(
+        spark, root, "code_map"), {"diagnosis_code": "diagnosis", "department": "department"})
+    return suggest.nearest_spellings(codes, spellings)
+
+
 def source_load_verification(spark: SparkSession, root: str) -> DataFrame:
     return checks.row_counts(read_sources(spark, root))
 

@@ -224,5 +224,18 @@ def test_salted_band_join_matches_plain(spark):
     rea = fact.select("patient_id", F.col("event_id").alias("readmit_event_id"),
                       F.col("admit_date").alias("readmit_date"))
     plain = sorted(band_pairs(ini, rea, window_days=30).collect())
-    salted = sorted(band_pairs(ini, rea, window_days=30, hot_key_rows=5, salt_buckets=3).collect())
+    salted = sorted(band_pairs(ini, rea, window_days=30, most_pairs=20).collect())
     assert plain == salted and len(plain) > 100
+    from carepath.operators.joins import overlap_pairs
+    whole, split = (sorted(overlap_pairs(fact, **most).collect()) for most in ({}, {"most_pairs": 20}))
+    assert whole == split and len(whole) > 20
+
+
+def test_large_keys_are_divided_by_their_pairs(spark):
+    from carepath.operators.joins import split_by_pairs
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id")).alias("k"), "id")
+    left, right = split_by_pairs(rows, rows, ["k"], "id", most_pairs=90_000)
+    tasks = left.groupBy("k", "_split").count().join(
+        right.groupBy("k", "_split").agg(F.count("*").alias("n")), ["k", "_split"]).where("k = 1").collect()
+    assert len(tasks) == 9 and max(t["count"] * t["n"] for t in tasks) < 130_000
+    assert sum(t["count"] * t["n"] for t in tasks) == 900 * 900
