@@ -1,36 +1,49 @@
 """Removing lines that a corpus repeats, word for word or nearly so.
 
-Equal lines are one line with several places. Of every distinct line, MinHash
-values over its five-character shingles are grouped into bands, and lines that agree
-on a band are compared: exactly, by the Jaccard similarity of all their shingles. Lines connected by such pairs form a group, of
-which the first place, by document id and line number, stays.
+Equal lines are one line with several places. Of every distinct line, MinHash values
+over all its five-character shingles are grouped into bands, and lines that agree on a
+band are compared: exactly, by the Jaccard similarity of their shingles. Lines
+connected by such pairs form a group, of which the first place, by document id and
+line number, stays.
 
 Lines shorter than ``shortest`` characters are left alone: headings, list marks
 and the like repeat without being copies. NULL texts stay NULL. A document given
 twice with one id and text counts once and keeps or loses its lines in both rows.
+
+Shingles are hashed and compared in Arrow batches with numpy, which takes a fraction
+of the time of Spark's array functions; everything else is DataFrame code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.text import let
+from carepath.llm.shingles import mix
+from carepath.llm.tokens import in_chunks
 from carepath.operators.components import connected_components
 from carepath.operators.membership import likely_members
 from carepath.sources.workspace import materialize
 
-BANDS = 8
-SMALL_BAND = 16
-#: Lines of a larger band that one task compares with the whole band, on average.
+#: Lines that are 75% alike agree on a band in 99.5% of cases, 40% alike in 30%.
+BANDS, ROWS = 14, 4
+WIDTH = 5
+#: Characters hashed at a time, so that the work stays in the processor's cache.
+CHUNK_CHARS = 200_000
+#: Lines of a band that one task compares with the whole band, on average.
 PART = 256
-#: Smallest hashes of a line from which its MinHash values are taken.
+#: MinHash values kept to tell unlike lines apart before their texts are compared.
 SKETCH = 16
 #: Share of two sketches that must agree before the lines themselves are compared.
 LEAST_COMMON = 0.3
 
+_seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
+
 
 def _places(documents: DataFrame, text: str, doc_id: str, shortest: int) -> DataFrame:
     """Every line long enough, with its hash ``line_id`` and its place."""
@@ -40,25 +53,54 @@ def _places(documents: DataFrame, text: str, doc_id: str, shortest: int) -> Data
             .where(F.length("line") >= shortest).withColumn("line_id", F.xxhash64("line")))
 
 
-def sketch(line: Column) -> Column:
-    """The smallest distinct hashes of a line's shingles."""
-    return F.slice(F.sort_array(F.array_distinct(shingles(line, F.hash))), 1, SKETCH)
-
-
-def band_keys(hashes: Column) -> Column:
-    """One key per band. XOR with a random constant reorders random hashes, so
-    the smallest one after it is a MinHash value."""
-    least = lambda i: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(
-        ((i + 1) * 0x9E3779B97F4A7C15 % 2 ** 64 >> 32) - 2 ** 31))))
-    return F.array(*[F.xxhash64(F.lit(b), least(2 * b), least(2 * b + 1)) for b in range(BANDS)])
-
-
-def shingles(line: Column, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
-    """Hashes of all five-character shingles of a line, in order. In UTF-32 every
-    character takes four bytes, so each is cut out without counting from the start."""
-    return let(F.encode(line, "UTF-32"), lambda chars: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(chars) - 19, F.lit(1)), F.lit(4)),
-        lambda i: hashed(F.substring(chars, i, F.lit(20)))))
+def min_hashes(lines: list[str]) -> np.ndarray:
+    """For every line, the smallest value of its shingles under each of ``BANDS *
+    ROWS`` hash functions. A line shorter than a shingle is padded."""
+    lines = [line.ljust(WIDTH, "\0") for line in lines]
+    chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
+    lengths = np.array([len(line) for line in lines])
+    ends = np.cumsum(lengths)
+    value = np.zeros(len(chars) - WIDTH + 1, np.uint64)
+    for i in range(WIDTH):
+        value = value * np.uint64(0x100000001B3) + chars[i:len(value) + i]
+    inside = np.ones(len(chars), bool)
+    for i in range(1, WIDTH):
+        inside[ends - i] = False
+    value = mix(value[inside[:len(value)]]).astype(np.uint32)
+    starts = np.concatenate([[0], np.cumsum(lengths - WIDTH + 1)[:-1]])
+    found = np.empty((len(lines), len(_seeds)), np.uint32)
+    for i, seed in enumerate(_seeds):
+        found[:, i] = np.minimum.reduceat((value ^ seed) * (seed | np.uint32(1)), starts)
+    return found
+
+
+def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces ``line`` by its ``sketch`` and one key for each band."""
+    as_lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+    for batch in batches:
+        for start, lines in in_chunks(batch["line"].to_pylist(), CHUNK_CHARS):
+            found = min_hashes(lines)
+            keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(lines), 1), np.uint64)
+            for i in range(ROWS):
+                keys = mix(keys + found[:, i::ROWS][:, :BANDS] + np.uint64(1))
+            part = batch.slice(start, len(lines)).drop_columns(["line"])
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, as_lists(found[:, :SKETCH].view(np.int32).copy()), as_lists(keys.view(np.int64))],
+                [*part.schema.names, "sketch", "bands"])
+
+
+@lru_cache(maxsize=256)
+def _shingles(line: str) -> frozenset[str]:
+    return frozenset(line[i:i + WIDTH] for i in range(max(len(line) - WIDTH + 1, 1)))
+
+
+def _keep_alike(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        alike = []
+        for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
+            x, y = _shingles(x), _shingles(y)
+            alike.append((1 + threshold) * len(x & y) >= threshold * (len(x) + len(y)))
+        yield batch.select(["line_id", "other"]).filter(pa.array(alike, pa.bool_()))
 
 
 def _alike(lines: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -66,13 +108,11 @@ def _alike(lines: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     involved = pairs.select(F.explode(F.array("line_id", "other")).alias("id")).distinct()
     texts = materialize(
         likely_members(lines.select("line_id", "line"), "line_id", involved)
-        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"])
-        .withColumn("size", F.size(F.array_distinct(shingles(F.col("line"))))), "line-texts")
-    both = F.size(F.array_intersect(shingles(F.col("x.line")), shingles(F.col("y.line"))))
-    return (pairs.join(texts.alias("x"), F.col("line_id") == F.col("x.id"))
-            .join(texts.alias("y"), F.col("other") == F.col("y.id"))
-            .where((1 + threshold) * both >= threshold * (F.col("x.size") + F.col("y.size")))
-            .select("line_id", "other"))
+        .join(involved, F.col("line_id") == F.col("id")).select("id", "line").dropDuplicates(["id"]), "line-texts")
+    both = (pairs.join(texts.select(F.col("id").alias("line_id"), F.col("line").alias("x")), "line_id")
+            .join(texts.select(F.col("id").alias("other"), F.col("line").alias("y")), "other"))
+    return both.select("line_id", "other", "x", "y").mapInArrow(
+        lambda batches: _keep_alike(batches, threshold), "line_id long, other long")
 
 
 def _common(x: str, y: str) -> Column:
@@ -80,11 +120,11 @@ def _common(x: str, y: str) -> Column:
     return F.size(F.array_intersect(x, y)) >= LEAST_COMMON * F.greatest(F.size(x), F.size(y))
 
 
-def _left_over(large: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of lines that share a large band but are not connected by ``groups``.
-    Each band is dealt out in parts, and every part meets the whole band."""
+def _left_over(met: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of lines that share a band but are not connected by ``groups``. Each
+    band is dealt out in parts, and every part meets the whole band."""
     band = Window.partitionBy("band")
-    grouped = large.join(groups.withColumnRenamed("id", "line_id"), "line_id", "left").withColumn(
+    grouped = met.join(groups.withColumnRenamed("id", "line_id"), "line_id", "left").withColumn(
         "component", F.coalesce("component", "line_id"))
     open_bands = (grouped.withColumns({"least": F.min("component").over(band), "greatest": F.max("component").over(band)})
                   .where("least != greatest").withColumn("parts", F.ceil(F.col("size") / PART))
@@ -101,26 +141,24 @@ def _left_over(large: DataFrame, distinct: DataFrame, groups: DataFrame) -> Data
 
 def _groups(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """(id, component) of the lines that are connected by similar lines sharing a
-    band. In a band of up to ``SMALL_BAND`` lines all are compared. In a larger
-    one, each is compared first with the line that has most copies and with the
-    one before it, then with all that it is not connected to yet."""
-    band = Window.partitionBy("band")
-    met = materialize(distinct.select("line_id", "n", F.explode(band_keys(F.col("sketch"))).alias("band")).withColumns({
-        "size": F.count(F.lit(1)).over(band), "most": F.max(F.struct("n", "line_id")).over(band)["line_id"]})
-        .where("size > 1").drop("n"), "line-bands")
-    small = met.where(F.col("size") <= SMALL_BAND).select("band", "line_id")
-    in_small = small.join(small.withColumnRenamed("line_id", "other"), "band").where("line_id < other")
-    large = met.where(F.col("size") > SMALL_BAND)
-    in_large = (large.withColumn("before", F.lag("line_id").over(band.orderBy("line_id")))
-                .select("line_id", F.explode(F.array("most", "before")).alias("other")).where("line_id != other"))
-    met_pairs = in_small.select("line_id", "other").union(in_large.select(
-        F.least("line_id", "other"), F.greatest("line_id", "other"))).distinct()
+    band. Each line is compared first with the line of its band that has most
+    copies and with the one before it, then with all that it is not connected to."""
+    keys = distinct.select("line_id", "n", F.explode("bands").alias("band"))
+    shared = materialize(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "line-bands")
+    band = Window.partitionBy("band").orderBy("n", "line_id")
+    met = materialize(likely_members(keys, "band", shared).join(shared, "band").select(
+        "band", "line_id", "size", F.lag("line_id").over(band).alias("before"),
+        F.last("line_id").over(band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("most")),
+        "line-bands")
+    neighbours = met.select("line_id", F.explode(F.array("most", "before")).alias("other")).where("line_id != other")
+    sketches = distinct.select("line_id", "sketch")
     pairs = materialize(
-        met_pairs.join(distinct.select(F.col("line_id"), F.col("sketch").alias("x")), "line_id")
-        .join(distinct.select(F.col("line_id").alias("other"), F.col("sketch").alias("y")), "other")
+        neighbours.select(F.least("line_id", "other").alias("line_id"), F.greatest("line_id", "other").alias("other"))
+        .distinct().join(sketches.withColumnRenamed("sketch", "x"), "line_id")
+        .join(sketches.select(F.col("line_id").alias("other"), F.col("sketch").alias("y")), "other")
         .where(_common("x", "y")).select("line_id", "other"), "line-pairs")
     groups = connected_components(_alike(lines, pairs, threshold))
-    left_over = materialize(_left_over(large, distinct, groups), "line-pairs")
+    left_over = materialize(_left_over(met, distinct, groups).join(pairs, ["line_id", "other"], "left_anti"), "line-pairs")
     if left_over.isEmpty():
         return groups
     return connected_components(groups.union(_alike(lines, left_over, threshold)))
@@ -131,9 +169,12 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     """``documents`` with repeated lines taken out of ``text``, and the number of
     lines removed as ``lines_removed``."""
     lines = _places(documents, text, doc_id, shortest)
-    distinct = materialize(lines.withColumn("sketch", sketch(F.col("line"))).groupBy("line_id").agg(
+    places = lines.select("doc_id", "doc", "line_no", "line_id", "line")
+    signed = places.mapInArrow(_sign, f"doc_id {places.schema['doc_id'].dataType.simpleString()}, doc long, line_no int, "
+                                      "line_id long, sketch array<int>, bands array<long>")
+    distinct = materialize(signed.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.count(F.lit(1)).alias("n"),
-        F.first("sketch").alias("sketch")), "lines")
+        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "lines")
     groups = _groups(lines, distinct, threshold)
     grouped = distinct.select("line_id", "place", "n").join(
         groups.withColumnRenamed("id", "line_id"), "line_id", "left").where("n > 1 or component is not null")
