@@ -30,18 +30,18 @@ from carepath.operators.components import connected_components
 from carepath.operators.membership import likely_members
 from carepath.sources.workspace import materialize
 
-#: Lines that are 75% alike agree on a band in 99.5% of cases, 40% alike in 30%.
-BANDS, ROWS = 14, 4
+#: Lines that are 75% alike agree on a band in 99% of cases, 40% alike in 27%.
+BANDS, ROWS = 12, 4
 WIDTH = 5
 #: Characters hashed at a time, so that the work stays in the processor's cache.
 CHUNK_CHARS = 200_000
 #: Lines of a band that one task compares with the whole band, on average.
 PART = 256
-#: MinHash values kept to tell unlike lines apart before their texts are compared.
-SKETCH = 16
-#: Share of two sketches that must agree before the lines themselves are compared.
-LEAST_COMMON = 0.3
+#: Bits of two sketches that may differ. Of 2 bits for each MinHash value, 12 differ on
+#: average if lines are 75% alike, and more than 25 in one case of a thousand.
+MOST_DIFFERENT = 25
 
+BITS = ("bits", "more_bits")
 _seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -75,18 +75,21 @@ def min_hashes(lines: list[str]) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces ``line`` by its ``sketch`` and one key for each band."""
-    as_lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+    """Replaces ``line`` by one key for each band, and by two words that hold one bit
+    of every MinHash value each."""
+    place = np.uint64(1) << np.arange(BANDS * ROWS, dtype=np.uint64)
     for batch in batches:
         for start, lines in in_chunks(batch["line"].to_pylist(), CHUNK_CHARS):
-            found = min_hashes(lines)
+            found = min_hashes(lines).astype(np.uint64)
             keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(lines), 1), np.uint64)
             for i in range(ROWS):
-                keys = mix(keys + found[:, i::ROWS][:, :BANDS] + np.uint64(1))
+                keys = mix(keys + found[:, i::ROWS] + np.uint64(1))
+            words = [(found >> np.uint64(bit) & np.uint64(1)) @ place for bit in (3, 7)]
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)),
+                                             pa.array(keys.ravel().view(np.int64)))
             part = batch.slice(start, len(lines)).drop_columns(["line"])
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, as_lists(found[:, :SKETCH].view(np.int32).copy()), as_lists(keys.view(np.int64))],
-                [*part.schema.names, "sketch", "bands"])
+            yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(w.view(np.int64)) for w in words], bands],
+                                             [*part.schema.names, "bits", "more_bits", "bands"])
 
 
 @lru_cache(maxsize=256)
@@ -115,9 +118,10 @@ def _alike(lines: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
         lambda batches: _keep_alike(batches, threshold), "line_id long, other long")
 
 
-def _common(x: str, y: str) -> Column:
-    """Whether two sketches agree enough; those of similar lines share far more."""
-    return F.size(F.array_intersect(x, y)) >= LEAST_COMMON * F.greatest(F.size(x), F.size(y))
+def _common() -> Column:
+    """Whether the sketches of the sides x and y agree enough to compare the lines."""
+    differing = lambda c: F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")))
+    return differing("bits") + differing("more_bits") <= MOST_DIFFERENT
 
 
 def _left_over(met: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -128,14 +132,14 @@ def _left_over(met: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFr
         "component", F.coalesce("component", "line_id"))
     open_bands = (grouped.withColumns({"least": F.min("component").over(band), "greatest": F.max("component").over(band)})
                   .where("least != greatest").withColumn("parts", F.ceil(F.col("size") / PART))
-                  .join(distinct.select("line_id", "sketch"), "line_id")
-                  .select("band", "line_id", "component", "sketch", "parts"))
+                  .join(distinct.select("line_id", *BITS), "line_id")
+                  .select("band", "line_id", "component", *BITS, "parts"))
     members = materialize(open_bands, "line-bands")
     x = members.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts")).alias("x")
     y = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
     return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") == F.col("y.part"))
                   & (F.col("x.line_id") < F.col("y.line_id")) & (F.col("x.component") != F.col("y.component"))
-                  & _common("x.sketch", "y.sketch")).select(
+                  & _common()).select(
         F.col("x.line_id").alias("line_id"), F.col("y.line_id").alias("other")).distinct()
 
 
@@ -144,19 +148,22 @@ def _groups(lines: DataFrame, distinct: DataFrame, threshold: float) -> DataFram
     band. Each line is compared first with the line of its band that has most
     copies and with the one before it, then with all that it is not connected to."""
     keys = distinct.select("line_id", "n", F.explode("bands").alias("band"))
-    shared = materialize(keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "line-bands")
+    # Similar lines mostly share several bands with the same members; one of them is enough.
+    sizes = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("line_id")).alias("members"))
+    shared = materialize(sizes.where("size > 1").groupBy("size", "members").agg(F.min("band").alias("band")).select(
+        "band", "size"), "line-bands")
     band = Window.partitionBy("band").orderBy("n", "line_id")
     met = materialize(likely_members(keys, "band", shared).join(shared, "band").select(
         "band", "line_id", "size", F.lag("line_id").over(band).alias("before"),
         F.last("line_id").over(band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("most")),
         "line-bands")
     neighbours = met.select("line_id", F.explode(F.array("most", "before")).alias("other")).where("line_id != other")
-    sketches = distinct.select("line_id", "sketch")
+    sketches = distinct.select("line_id", *BITS)
+    candidates = neighbours.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
     pairs = materialize(
-        neighbours.select(F.least("line_id", "other").alias("line_id"), F.greatest("line_id", "other").alias("other"))
-        .distinct().join(sketches.withColumnRenamed("sketch", "x"), "line_id")
-        .join(sketches.select(F.col("line_id").alias("other"), F.col("sketch").alias("y")), "other")
-        .where(_common("x", "y")).select("line_id", "other"), "line-pairs")
+        candidates.join(sketches.alias("x"), F.col("a") == F.col("x.line_id"))
+        .join(sketches.alias("y"), F.col("b") == F.col("y.line_id")).where(_common())
+        .select(F.col("a").alias("line_id"), F.col("b").alias("other")), "line-pairs")
     groups = connected_components(_alike(lines, pairs, threshold))
     left_over = materialize(_left_over(met, distinct, groups).join(pairs, ["line_id", "other"], "left_anti"), "line-pairs")
     if left_over.isEmpty():
@@ -171,10 +178,10 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     lines = _places(documents, text, doc_id, shortest)
     places = lines.select("doc_id", "doc", "line_no", "line_id", "line")
     signed = places.mapInArrow(_sign, f"doc_id {places.schema['doc_id'].dataType.simpleString()}, doc long, line_no int, "
-                                      "line_id long, sketch array<int>, bands array<long>")
+                                      "line_id long, bits long, more_bits long, bands array<long>")
     distinct = materialize(signed.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.count(F.lit(1)).alias("n"),
-        F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "lines")
+        *[F.first(c).alias(c) for c in (*BITS, "bands")]), "lines")
     groups = _groups(lines, distinct, threshold)
     grouped = distinct.select("line_id", "place", "n").join(
         groups.withColumnRenamed("id", "line_id"), "line_id", "left").where("n > 1 or component is not null")
