@@ -18,7 +18,7 @@ from carepath.operators import checks, staging, suggest
 from carepath.operators.codes import normalize_columns
 from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sketches import heavy_hitters
-from carepath.plans import catalog, deliveries, export, loads, marts, registers, reports, upkeep
+from carepath.plans import analysis, catalog, deliveries, export, loads, marts, registers, reports, upkeep
 from carepath.plans.encounters import FACT_COLUMNS, medical_encounters
 from carepath.plans.upkeep import EncounterState
 from carepath.sources import read_source, read_sources, run_dir
@@ -579,6 +579,35 @@ def readmission_excess_by_physician(spark: SparkSession, root: str) -> DataFrame
         reports.readmission_flags(fact.where("discharge_date is not null"), staged))
 
 
+def encounter_attribution_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the specialty and department of every encounter on its admission day."""
+    store = _store(spark, "attribution", target)
+    registers.publish_all(store, {"encounter_attribution": analysis.attribute_to_posts(
+        staged_events(spark, root), read_source(spark, root, "physician_history"))})
+    return store.read("encounter_attribution")
+
+
+def cost_accrual_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.cost_accrual_monthly(fact_table(
+        spark, root, "specialty", "admit_date", "discharge_date", "total_cost"))
+
+
+def readmissions_across_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.readmissions_across_registrations(
+        fact_table(spark, root, "event_id", "patient_id", "admit_date", "discharge_date"), patient_linkage(spark, root))
+
+
+def time_to_readmission_curve(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.time_to_readmission_curve(fact_table(
+        spark, root, "patient_id", "admission_type", "admit_date", "discharge_date"))
+
+
+def diagnosis_chapter_rollup(spark: SparkSession, root: str) -> DataFrame:
+    fact = fact_table(spark, root, "patient_id", "total_cost", "length_of_stay", keep=("diagnosis_code",),
+                      staged=staged_with_standard_diagnosis(spark, root))
+    return analysis.diagnosis_chapter_rollup(fact, read_source(spark, root, "diagnosis_titles"))
+
+
 def encounter_history_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish every version of every encounter under ``target`` (default: a new
     folder under the checkpoint folder)."""

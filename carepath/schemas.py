@@ -107,12 +107,27 @@ CODE_MAP = TableSpec(
     required=("code_kind", "raw_value", "standard_value"),
 )
 
+PHYSICIAN_HISTORY = TableSpec(
+    "physician_history",
+    _struct(("physician_id", L), ("valid_from", D), ("valid_to", D), ("specialty", S), ("department", S)),
+    key=("physician_id", "valid_from"),
+    required=("physician_id", "valid_from"),
+)
+
+DIAGNOSIS_TITLES = TableSpec(
+    "diagnosis_titles",
+    _struct(("diagnosis_code", S), ("description", S), ("chapter", S)),
+    key=("diagnosis_code",),
+    required=("diagnosis_code", "description", "chapter"),
+)
+
 # The five tables the daily load reads, in the order reports list them.
 SOURCE_TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (ADMISSION_TYPES, DISCHARGE_TYPES, PHYSICIANS, PATIENTS, MEDICAL_EVENTS)
 }
-ALL_SOURCES: dict[str, TableSpec] = {**SOURCE_TABLES, CODE_MAP.name: CODE_MAP}
+ALL_SOURCES: dict[str, TableSpec] = {
+    **SOURCE_TABLES, **{t.name: t for t in (CODE_MAP, PHYSICIAN_HISTORY, DIAGNOSIS_TITLES)}}
 
 # Staged events: newest version of each encounter with typed dates.
 STAGED_EVENTS = _struct(

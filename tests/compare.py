@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["medical_events", "patients", "physicians", "admission_types", "discharge_types",
-          "code_map"]
+          "code_map", "physician_history", "diagnosis_titles"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
