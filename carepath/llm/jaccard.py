@@ -24,7 +24,9 @@ Equal sets are one set. Candidates are thinned by size and by a coarse profile o
 where in the domain their features lie, which can only rule out pairs below the
 threshold, and the rest is verified on the full sets.
 
-A NULL text or one without words has an empty set and links with nothing.
+A NULL text or one without words has an empty set and links with nothing. Rows are
+told apart by a hash of id and text, so rows without an id, and different texts under
+one id, are documents of their own; rows that repeat both are one.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.blocks import links_between_components
@@ -69,8 +71,9 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(chunk)), pa.array(sizes.astype(np.int64)),
                  pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)),
-                 pa.ListArray.from_arrays(np.arange(len(chunk) + 1, dtype=np.int32) * PROFILE, pa.array(profile))],
-                names=["doc_id", "size", "fingerprint", "profile"])
+                 pa.ListArray.from_arrays(np.arange(len(chunk) + 1, dtype=np.int32) * PROFILE, pa.array(profile)),
+                 batch.column(2).slice(first, len(chunk))],
+                names=["row_key", "size", "fingerprint", "profile", "doc_id"])
 
 
 def signatures(values: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,7 +113,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     cut = slice(i, i + 200_000)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(content[cut].view(np.int64)), pa.array(names[first + of[cut]], batch.schema[0].type),
-                         pa.array(spare[cut].astype(np.int16))], names=["signature", "doc_id", "spare"])
+                         pa.array(spare[cut].astype(np.int16))], names=["signature", "row_key", "spare"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,7 @@ def _candidates(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _features(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The sets of the documents in ``ids``, with its other columns."""
-    return (likely_members(rows, "doc_id", ids.select("id")).mapInArrow(_sets, "id long, features array<long>")
+    return (likely_members(rows, "row_key", ids.select("id")).mapInArrow(_sets, "id long, features array<long>")
             .join(ids, "id").dropDuplicates(["id"]))
 
 
@@ -163,22 +166,32 @@ def _left_over(rows: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFr
     return links_between_components(materialize(_features(rows, members), "features"))
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What tells the rows of a table of documents apart."""
+    return F.xxhash64(doc_id, text)
+
+
 def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``n_shingles``, the size of its set, and
-    ``component_id``, the smallest document id reachable over pairs with a
-    Jaccard similarity of at least 0.75, itself included."""
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    ``component_id``, the smallest document id reachable over pairs with a Jaccard
+    similarity of at least 0.75, itself included; NULL if none of them has an id.
+    ``row_key`` and ``first_key`` are the keys of this row and of the first one of
+    its group, which ``row_key()`` gives for the rows of ``documents``."""
+    rows = documents.select(row_key(doc_id, text).alias("row_key"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     marks = materialize(rows.mapInArrow(
-        _marks, "doc_id long, size long, fingerprint long, profile array<short>"), "marks")
+        _marks, f"row_key long, size long, fingerprint long, profile array<short>, doc_id {id_type}"), "marks")
     equal = ["size", "fingerprint"]
     classes = materialize(marks.where("size > 0").groupBy(*equal).agg(
-        F.min("doc_id").alias("id"), F.first("profile").alias("profile")), "classes")
-    member = materialize(marks.select("doc_id", *equal).join(classes.select("id", *equal), equal, "left"), "members")
+        F.min("row_key").alias("id"), F.first("profile").alias("profile")), "classes")
+    member = materialize(marks.select("row_key", "doc_id", *equal).join(classes.select("id", *equal), equal, "left"), "members")
 
-    signed = rows.mapInArrow(_signed, "signature long, doc_id long, spare short")
+    rows = rows.select("row_key", "text")
+    # Of equal sets one is enough; the join below drops the few others that pass by chance.
+    signed = likely_members(rows, "row_key", classes.select("id")).mapInArrow(_signed, "signature long, row_key long, spare short")
     met = materialize(signed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature")))
                       .where("n > 1").drop("n"), "signatures")
-    shared = met.join(member.select("doc_id", "id").distinct(), "doc_id").groupBy("signature", "id").agg(
+    shared = met.join(classes.select("id"), F.col("row_key") == F.col("id")).groupBy("signature", "id").agg(
         F.min("spare").alias("spare"))
 
     side = lambda name: classes.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"),
@@ -201,6 +214,9 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     left_over = _left_over(rows, crowded, groups)
     if left_over is not None:
         groups = connected_components(groups.union(left_over))
-    return (member.join(groups, "id", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "id", "doc_id").alias("component_id")))
+    grouped = materialize(member.join(groups, "id", "left").select(
+        "row_key", "doc_id", "size", F.coalesce("component", "id", "row_key").alias("component")), "grouped")
+    first = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return grouped.join(first, "component").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "row_key",
+        F.col("first.row_key").alias("first_key"))

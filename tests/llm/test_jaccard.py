@@ -127,3 +127,14 @@ def test_given_tables(spark, data_dir):
 
 def test_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    other = " ".join(f"other{i}" for i in range(40))
+    rows = [(None, text), (None, other), (2**60, text), (2**60 + 1, text + " more"), (5, other + " end"), (5, "quite another text"), (None, None)]
+    got = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == sorted([
+        ("None", 36, str(2**60)), ("None", 36, "5"), (str(2**60), 36, str(2**60)), (str(2**60 + 1), 37, str(2**60)),
+        ("5", 37, "5"), ("5", 1, "5"), ("None", 0, "None")])
+    assert len({r.first_key for r in got}) == 4
