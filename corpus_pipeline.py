@@ -32,9 +32,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    first = jaccard.link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of every group of near copies. Documents
+    without an id, and different texts under one id, count as documents of their own."""
+    first = jaccard.link_documents(docs).where("row_key = first_key").select(F.col("row_key").alias("_key")).distinct()
+    return docs.withColumn("_key", jaccard.row_key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
