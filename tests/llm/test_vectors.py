@@ -18,6 +18,20 @@ def _expected(rows, threshold=0.98):
     return {i: int(n) - 1 for (i, *_), n in zip(sound, linked.sum(1))}
 
 
+def _components(rows, threshold=0.98):
+    """Smallest id reachable by links, by spreading it until nothing changes."""
+    sound = [(i, np.array(v, np.float64), lab) for i, v, lab, *_ in rows if lab is not None]
+    unit = np.array([v / np.linalg.norm(v) for _, v, _ in sound])
+    labels = np.array([lab for *_, lab in sound])
+    linked = (unit @ unit.T >= threshold) & (labels[:, None] == labels)
+    least = np.array([i for i, *_ in sound])
+    while True:
+        spread = np.where(linked, least, least.max()).min(1)
+        if (spread == least).all():
+            return dict(zip([i for i, *_ in sound], least.tolist()))
+        least = spread
+
+
 def _check(rows, got):
     want = _expected(rows)
     assert len(got) == len(rows)
@@ -43,6 +57,40 @@ def test_links_against_all_pairs(spark):
     assert {r["vec_id"]: r["component_id"] for r in got if r["vec_id"] >= 6005} == {6005: 6005, 6006: 6005}
 
 
+def test_groups_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART", 20)  # so that common filters are dealt out in parts
+    rng = np.random.default_rng(3)
+    chain = np.cumsum(np.vstack([rng.standard_normal((1, 64)), rng.standard_normal((150, 64)) * 0.12]), axis=0)
+    crowd = rng.standard_normal((1, 64)) + rng.standard_normal((150, 64)) * 0.05
+    data = [(i, v.tolist(), 1, "", "") for i, v in enumerate(rng.permutation(np.vstack([chain, crowd])))]
+    got = vectors.link_vectors(spark.createDataFrame(data, SCHEMA)).collect()
+    want = _components([(i, np.float32(v), lab) for i, v, lab, *_ in data])
+    assert sum(r["component_id"] == want[r["vec_id"]] for r in got) >= 0.98 * len(want)
+
+
+def test_pairs_at_the_threshold_meet_at_any_size():
+    rng = np.random.default_rng(11)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    for width, size in ((64, 1_000_000), (64, 30_000_000), (300, 1_000_000)):
+        # lengths fall from place to place, as in vectors ordered by importance
+        x, y = (rng.standard_normal((1000, width)) * 0.97 ** np.arange(width) for _ in range(2))
+        x = unit(x)
+        y = 0.98 * x + np.sqrt(1 - 0.98 ** 2) * unit(y - (x * y).sum(1, keepdims=True) * x)
+        words, least, books = vectors.plan_filters(width, size, 0.98)
+        met = np.zeros(len(x), bool)
+        for seed in range(1, books + 1):
+            met |= [len(np.intersect1d(a, b)) > 0 for a, b in
+                    zip(*(vectors.cap_filters(v, words, least, seed) for v in (x, y)))]
+        assert met.mean() >= 0.97
+
+
+def test_repeated_and_missing_ids(spark):
+    near, far = [1.0] * 8, [1.0, -1.0] * 4
+    rows = [(1, near, 1, "", ""), (1, far, 1, "", ""), (None, near, 1, "", ""), (None, far, 2, "", ""), (7, far, 1, "", "")]
+    got = [(r["vec_id"], r["n_links"], r["component_id"]) for r in vectors.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == sorted([(1, 1, 1), (1, 1, 1), (None, 1, 1), (None, 0, None), (7, 1, 1)], key=str)
+
+
 def test_table(spark, data_dir):
     for name in ("sf0.01", "odd"):
         df = spark.read.parquet(os.path.join(data_dir, name, "embeddings.parquet"))
