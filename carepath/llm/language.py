@@ -28,6 +28,11 @@ from carepath.llm.tokens import in_chunks
 
 DIMENSIONS = 512
 CHUNK_CHARS = 500_000
+#: Largest table of texts by distinct triples, and most distinct triples bound at once;
+#: beyond either, triples are bound in blocks.
+MOST_COUNTS = 16_000_000
+MOST_BOUND = 32_000
+BLOCK = 8192
 UNKNOWN = "und"
 _SCALE = 2 ** 20
 
@@ -42,6 +47,36 @@ def _letter(code: int) -> np.ndarray:
     return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
 
 
+def _add_triples(vectors: np.ndarray, chars: np.ndarray, owner: np.ndarray) -> None:
+    """Adds the bound vectors of all letter triples of a stretch to those of their texts.
+    Distinct triples are bound once if texts share them, in blocks of bounded size otherwise."""
+    place, letters = pd.factorize(chars)
+    place = place.astype(np.int64)
+    inside = (chars[1:-1] != 0) & (owner[2:] == owner[:-2])
+    if not inside.any():
+        return
+    triple, distinct = pd.factorize(((place[:-2] * len(letters) + place[1:-1]) * len(letters) + place[2:])[inside])
+    of = np.stack([_letter(int(c)) for c in letters])
+
+    def bound(codes: np.ndarray) -> np.ndarray:
+        a, b, c = codes // len(letters) ** 2, codes // len(letters) % len(letters), codes % len(letters)
+        return np.roll(of[a], 2, 1) * np.roll(of[b], 1, 1) * of[c]
+
+    first = owner[0]
+    own = owner[:-2][inside] - first
+    n_texts = int(own[-1]) + 1
+    if n_texts * len(distinct) <= MOST_COUNTS and len(distinct) <= MOST_BOUND:
+        counts = np.bincount(own * len(distinct) + triple, minlength=n_texts * len(distinct))
+        vectors[first:first + n_texts] += counts.reshape(n_texts, -1).astype(np.float32) @ bound(distinct)
+        return
+    pairs, counts = np.unique(own * len(distinct) + triple, return_counts=True)
+    for start in range(0, len(pairs), BLOCK):
+        text, code = np.divmod(pairs[start:start + BLOCK], len(distinct))
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        vectors[first + text[starts]] += np.add.reduceat(
+            bound(distinct[code]) * counts[start:start + BLOCK, None].astype(np.float32), starts)
+
+
 def text_vectors(texts: list[str]) -> np.ndarray:
     """Unit vectors of texts, one row each; zeros for texts without a letter."""
     coded = [np.frombuffer(t.lower().encode("utf-32-le", "replace"), "<u4") for t in texts]
@@ -49,20 +84,11 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     chars = np.concatenate([x for c in coded for x in (gap, c, gap)])
     owner = np.repeat(np.arange(len(texts)), [len(c) + 2 for c in coded])
     chars = np.where(_is_letter()[chars], chars, 0)
-    kept = np.concatenate([[True], (chars[1:] != 0) | (chars[:-1] != 0)])
+    kept = np.concatenate([[True], (chars[1:] != 0) | (chars[:-1] != 0) | (owner[1:] != owner[:-1])])
     chars, owner = chars[kept], owner[kept]
-    place, letters = pd.factorize(chars)
-    first, second, third = place[:-2].astype(np.int64), place[1:-1], place[2:]
-    inside = (chars[1:-1] != 0) & (owner[2:] == owner[:-2])
-    triple, distinct = pd.factorize(((first * len(letters) + second) * len(letters) + third)[inside])
     vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    if not len(distinct):
-        return vectors
-    of = np.stack([_letter(int(c)) for c in letters])
-    a, b, c = distinct // len(letters) ** 2, distinct // len(letters) % len(letters), distinct % len(letters)
-    bound = np.roll(of, 2, 1)[a] * np.roll(of, 1, 1)[b] * of[c]
-    counts = np.bincount(owner[:-2][inside] * len(distinct) + triple, minlength=len(texts) * len(distinct))
-    vectors = counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    for start in range(0, len(chars) - 2, CHUNK_CHARS):
+        _add_triples(vectors, chars[start:start + CHUNK_CHARS + 2], owner[start:start + CHUNK_CHARS + 2])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 

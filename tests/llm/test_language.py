@@ -1,7 +1,9 @@
 """Held-out accuracy on made-up languages, and texts without letters."""
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carepath.llm import language
@@ -45,3 +47,36 @@ def test_nothing_to_learn(spark):
     df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.predict_languages(df, language.learn_prototypes(df)).first()["lang_pred"] == "und"
     assert language.predict_languages(df.limit(0), {}).count() == 0
+
+
+def _plain_vector(text):
+    """Every triple bound on its own: letters shifted by their place and multiplied."""
+    letters = "".join(c if c.isalpha() else " " for c in text.lower())
+    spaced = " " + " ".join(letters.split()) + " "
+    code = lambda c: language._letter(0 if c == " " else ord(c))
+    total = sum(np.roll(code(a), 2) * np.roll(code(b), 1) * code(c) for a, b, c in zip(spaced, spaced[1:], spaced[2:]) if b != " ")
+    return total / np.linalg.norm(total)
+
+
+def test_vectors_equal_plain_binding(monkeypatch):
+    rng = random.Random(4)
+    wide = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    texts = ["Élan vital, 3 times", "a", wide(40), "ab  cd\n!ab", wide(3) + " mixed " + wide(30)] * 3
+    want = np.array([_plain_vector(t) for t in texts])
+    assert np.allclose(language.text_vectors(texts), want, atol=1e-5)
+    monkeypatch.setattr(language, "MOST_COUNTS", 10)
+    monkeypatch.setattr(language, "BLOCK", 7)
+    monkeypatch.setattr(language, "CHUNK_CHARS", 11)
+    assert np.allclose(language.text_vectors(texts), want, atol=1e-5)
+
+
+def test_memory_with_a_large_alphabet():
+    rng = np.random.default_rng(5)
+    wide = lambda n: rng.integers(0x4E00, 0x9000, n).astype("<u4").tobytes().decode("utf-32-le")
+    for texts in ([wide(50) for _ in range(10_000)], [wide(2_000_000)]):
+        tracemalloc.start()
+        vectors = language.text_vectors(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-4)
+        assert peak < 600e6
