@@ -57,7 +57,7 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri:
     when = F.lit(None) if captured_at is None else captured_at
     body = F.coalesce(F.col(payload).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(record_id).alias("record_id"), F.col(uri).alias("uri"), body.alias("payload"),
-                        F.date_format(F.coalesce(when, F.current_timestamp()),
+                        F.date_format(F.to_utc_timestamp(F.coalesce(when, F.current_timestamp()), F.current_timezone()),
                                       "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"))
     addressed = rows.withColumn("address", F.sha2("payload", 256))
     keys = materialize(addressed.select(

@@ -1,8 +1,11 @@
 """The archive against digests worked out in Python and a plain WARC reader."""
 
 import base64
+import datetime as dt
 import hashlib
 
+from pyspark.sql import functions as F
+
 from carepath.llm import warc
 
 PAGES = [(1, "http://a", "<p>é</p>", "x"), (2, "http://b", "<p>é</p>", "x"), (3, None, None, "x"), (4, "u\r\nX: y", "", "x"),
@@ -39,3 +42,18 @@ def test_records_come_back(spark, scratch):
 def test_empty_archive(spark, scratch):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archive(spark, warc.write_archive(df, f"{scratch}/archive")).count() == 0
+
+
+def test_dates_are_in_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(PAGES[:1], "page_id long, url string, html string, address string")
+        taken = F.to_timestamp(F.lit("2024-01-05 13:36:00"))
+        given = warc.read_archive(spark, warc.write_archive(df, f"{scratch}/given", captured_at=taken)).first()["header"]
+        now = warc.read_archive(spark, warc.write_archive(df, f"{scratch}/now")).first()["header"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert "WARC-Date: 2024-01-05T18:36:00Z" in given
+    date = dt.datetime.fromisoformat(now.split("WARC-Date: ")[1].split("\r\n")[0])
+    assert abs((dt.datetime.now(dt.timezone.utc) - date).total_seconds()) < 600
