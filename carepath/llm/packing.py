@@ -31,11 +31,15 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def document_pieces(documents: DataFrame, capacity: int = 2048, end_id: int = 0, doc_id: str = "doc_id",
-                    text: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """The pieces of every document: place and length in its ids, and their CRC."""
+                    text: str = "text", tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The pieces of every document: place and length in its ids, and their CRC; on
+    request also the ``ids`` themselves, as little-endian unsigned 32-bit numbers."""
     path = tokenizer or default_tokenizer()
     end = int(end_id).to_bytes(4, "little")
 
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                        ("ids_crc32", pa.int64()), *[("ids", pa.binary())] * with_ids])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -46,12 +50,13 @@ def document_pieces(documents: DataFrame, capacity: int = 2048, end_id: int = 0,
                     n = len(ids) // 4
                     starts = [0, *range(n % capacity or capacity, n, capacity)]
                     for k, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        rows.append((names[i], k, a, b - a, zlib.crc32(ids[4 * a:4 * b])))
+                        part = ids[4 * a:4 * b]
+                        rows.append((names[i], k, a, b - a, zlib.crc32(part), *[part] * with_ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(cut, PIECES)
+    return documents.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(
+        cut, PIECES + ", ids binary" if with_ids else PIECES)
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -128,3 +133,17 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, end_id: int = 0,
     for part in done:
         packed = packed.unionByName(part)
     return packed.drop("full", "gap")
+
+
+def token_sequences(documents: DataFrame, packed: DataFrame, capacity: int = 2048, end_id: int = 0,
+                    doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """The sequences that ``pack_documents`` has laid out for the same documents and
+    settings, one row each: ``n_tokens`` and ``ids``, little-endian unsigned 32-bit
+    numbers. Equal pieces of repeated documents are stored once and put in every place."""
+    key = F.xxhash64("doc_id", "piece", "start", "length", "ids_crc32")
+    pieces = document_pieces(documents, capacity, end_id, doc_id, text, tokenizer, with_ids=True)
+    contents = materialize(pieces.select(key.alias("key"), "ids").dropDuplicates(["key"]), "piece-ids")
+    placed = packed.select("sequence_id", "offset", "length", key.alias("key")).join(contents, "key")
+    return placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")).select(
+        "sequence_id", "n_tokens", F.aggregate("pieces", F.lit(b""), lambda all_ids, x: F.concat(all_ids, x["ids"])).alias("ids"))

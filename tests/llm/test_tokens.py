@@ -68,6 +68,28 @@ def test_packing(spark, plain, group_pieces):
     assert bound <= len(sequences) <= bound + max(1, len(rows) // group_pieces)
 
 
+def test_sequences_hold_the_texts(spark, plain):
+    docs = [(i, t, "x", "y") for i, t in enumerate(_texts()[:120])]
+    docs += docs[5:20] + [(None, "without an id", "", ""), (7, "another text of this id", "", "")]
+    df = spark.createDataFrame(docs, SCHEMA)
+    packed = packing.pack_documents(df, capacity=64).cache()
+    stored = {r["sequence_id"]: r for r in packing.token_sequences(df, packed, capacity=64).collect()}
+    ids = {i: np.frombuffer(r["ids"], "<u4").tolist() for i, r in stored.items()}
+    assert all(len(ids[i]) == r["n_tokens"] <= 64 for i, r in stored.items())
+    assert ids.keys() == {r["sequence_id"] for r in packed.collect()}
+    found = {}
+    for r in packed.collect():
+        part = ids[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]]
+        assert _crc(part) == r["ids_crc32"]
+        found.setdefault(r["doc_id"], {}).setdefault(r["start"], []).append(part)
+    for i, text, *_ in docs:
+        whole, at = plain(text) + [0], 0
+        while at < len(whole):
+            part = next(p for p in found[i][at] if p == whole[at:at + len(p)])
+            at += len(part)
+    assert sum(map(len, ids.values())) == sum(len(plain(t)) + 1 for _, t, *_ in docs)
+
+
 def test_bound_beats_the_sum_of_lengths():
     assert packing.fewest_bins(np.array([6, 6, 6]), 10) == 3
     assert packing.fewest_bins(np.array([], np.int64), 10) == 0
