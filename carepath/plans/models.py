@@ -63,8 +63,12 @@ def fit_cost_model(train: DataFrame, reg: float = 0.01):
 
 def cost_estimates(fact: DataFrame) -> DataFrame:
     """Fit on costed stays and estimate every encounter's cost; the open
-    stays are the ones the estimate is for."""
+    stays are the ones the estimate is for. Without any costed stay there is
+    nothing to learn from, and all estimates are NULL."""
     feats = cost_features(fact)
+    if feats.where(F.col("total_cost").isNotNull()).isEmpty():
+        return feats.select("event_id", F.col("is_open").cast("boolean").alias("is_open_stay"), "total_cost",
+                            F.lit(None).cast("decimal(12,2)").alias("estimated_cost"))
     model = fit_cost_model(feats)
     return model.transform(feats).select(
         "event_id", F.col("is_open").cast("boolean").alias("is_open_stay"), "total_cost",

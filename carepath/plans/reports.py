@@ -9,6 +9,7 @@ execution broadcasts once it has measured them.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -296,11 +297,13 @@ def zip_utilization(fact_pat: DataFrame) -> DataFrame:
                  F.sum("total_cost").cast("decimal(22,2)").alias("total_cost")))
 
 
-def audit_sample_by_specialty(fact: DataFrame, per_group: int = 25, seed: int = 17) -> DataFrame:
+def audit_sample_by_specialty(fact: DataFrame, per_group: int = 25, seed: int | None = None) -> DataFrame:
     """min(per_group, n) rows per specialty, chosen by a seeded hash of the
-    event id, which gives every row of a group the same chance. The rank
+    event id, which gives every row of a group the same chance. Every call draws
+    a seed of its own; pass one to draw the same sample again. The rank
     filter is planned as a group limit that also runs before the shuffle, so
     a large specialty sends at most ``per_group`` rows per map task."""
+    seed = secrets.randbits(62) if seed is None else seed
     w = Window.partitionBy("specialty").orderBy(F.xxhash64("event_id", F.lit(seed)), "event_id")
     return (fact.select("event_id", "specialty", "patient_id", "admit_date", "total_cost")
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_group).drop("_r"))

@@ -59,9 +59,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table. With a ``target`` folder, the packed
+    texts are published there as ``documents`` and their ids as ``sequences``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "corpus")
+        before, docs = docs, materialize(stage(spark, docs, sf_dir), "corpus")
+    if target:
+        before.write.parquet(f"{target}/documents")
+        packing.token_sequences(before, docs).write.parquet(f"{target}/sequences")
     return docs

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from carepath.plans import jobs
+from carepath.plans import jobs, reports
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,14 @@ def test_audit_sample(spark, root, fact_rows):
             r.specialty, r.patient_id, r.admit_date, r.total_cost)
 
 
+def test_audit_samples_differ_unless_a_seed_is_given(spark):
+    fact = spark.range(5000).selectExpr("id AS event_id", "'Surgery' AS specialty", "id AS patient_id",
+                                        "DATE'2024-01-01' AS admit_date", "1.0 AS total_cost")
+    drawn = lambda **seed: {r.event_id for r in reports.audit_sample_by_specialty(fact, **seed).collect()}
+    assert drawn() != drawn()
+    assert drawn(seed=3) == drawn(seed=3)
+
+
 def test_dynamic_pivot(spark, root, fact_rows):
     p = jobs.pivot_specialty_dynamic(spark, root)
     specs = sorted({r.specialty for r in fact_rows})

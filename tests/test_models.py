@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from carepath.plans.models import (
+    cost_estimates,
     cost_features,
     fit_cost_model,
     fit_risk_model,
@@ -77,3 +78,9 @@ def test_forecast_matches_least_squares(spark):
         for h in (1, 2, 3):
             want = max(0.0, intercept + slope * (11 + h))
             assert abs(got[(spec, dt.date(2024, h, 1))] - want) < 1e-6
+
+
+def test_without_costed_stays_there_is_no_estimate(spark):
+    fact = synthetic_fact(spark, n=20).withColumn("total_cost", F.lit(None).cast("decimal(12,2)"))
+    rows = cost_estimates(fact).collect()
+    assert len(rows) == 20 and all(r.estimated_cost is None for r in rows)
