@@ -8,7 +8,7 @@ reader jump, so single tokens, counts of an id and the places where it occurs
 come from the compressed planes without decoding the shard.
 
 A shard is one row of a Parquet dataset: its place, its documents and their
-lengths, and the planes. A NULL text has only its end token. Documents with
+lengths, the planes and their counts of ones. A NULL text has only its end token. Documents with
 equal ids are ordered by text.
 """
 
@@ -29,17 +29,18 @@ SHARD_TOKENS = 1_000_000
 RANK_STEP = 512
 SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                   ("planes", pa.list_(pa.binary()))])
-SHARD_DDL = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
+                   ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
+SHARD_DDL = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
 
 
 class WaveletMatrix:
-    """Ids of one shard. ``planes`` are packed bits, most significant first."""
+    """Ids of one shard. ``planes`` are packed bits, most significant first, and
+    ``ranks`` the stored counts of ones, which only lookups need."""
 
-    def __init__(self, planes: list[bytes], size: int):
+    def __init__(self, planes: list[bytes], size: int, ranks: list[bytes] | None = None):
         self.size = size
         self._bytes = [np.frombuffer(p, np.uint8) for p in planes]
-        self._ones: list[np.ndarray] = []
+        self._ones = [np.frombuffer(r, "<u4") for r in ranks or []]
 
     @staticmethod
     def planes_of(ids: np.ndarray, digits: int) -> list[bytes]:
@@ -50,6 +51,16 @@ class WaveletMatrix:
             ids = np.concatenate([ids[~ones], ids[ones]])
         return planes
 
+    @staticmethod
+    def ranks_of(planes: list[bytes]) -> list[bytes]:
+        """For every plane, the ones before each ``RANK_STEP``-th place and in all."""
+        ranks = []
+        for plane in planes:
+            ones = np.bitwise_count(np.frombuffer(plane, np.uint8))
+            sums = np.add.reduceat(ones, np.arange(0, len(ones), RANK_STEP // 8), dtype=np.int64) if len(ones) else []
+            ranks.append(np.concatenate([[0], np.cumsum(sums)]).astype("<u4").tobytes())
+        return ranks
+
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the sort of one plane after another."""
         ids = np.zeros(self.size, np.uint32)
@@ -65,11 +76,7 @@ class WaveletMatrix:
     def _rank(self, plane: int, place: int) -> int:
         """Ones before ``place``."""
         if not self._ones:
-            step = RANK_STEP // 8
-            for packed in self._bytes:
-                sums = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), step), dtype=np.int64) \
-                    if len(packed) else np.zeros(0, np.int64)
-                self._ones.append(np.concatenate([[0], np.cumsum(sums)]))
+            self._ones = [np.frombuffer(r, "<u4") for r in self.ranks_of([p.tobytes() for p in self._bytes])]
         block = place // RANK_STEP
         rest = self._bytes[plane][block * RANK_STEP // 8:-(-place // 8)]
         return int(self._ones[plane][block]) + int(np.count_nonzero(np.unpackbits(rest, count=place % RANK_STEP)))
@@ -88,6 +95,8 @@ class WaveletMatrix:
         return found
 
     def _range(self, token: int, stop: int) -> tuple[int, int]:
+        if token >> len(self._bytes):  # larger than any stored id
+            return 0, 0
         start = 0
         for plane in range(len(self._bytes)):
             a, b = self._rank(plane, start), self._rank(plane, stop)
@@ -112,6 +121,17 @@ class WaveletMatrix:
             low, high = (low, middle) if self.count(token, middle) > k else (middle, high)
         return low
 
+    def places(self, token: int) -> np.ndarray:
+        """All places of ``token``, ascending: its run behind the last plane, followed
+        back through one plane after another."""
+        start, stop = self._range(token, self.size)
+        found = np.arange(start, stop)
+        for plane in reversed(range(len(self._bytes) if len(found) else 0)):
+            ones = np.unpackbits(self._bytes[plane], count=self.size).astype(bool)
+            found = np.flatnonzero(ones)[found - self._zeros(plane)] if token >> (len(self._bytes) - 1 - plane) & 1 \
+                else np.flatnonzero(~ones)[found]
+        return found
+
 
 def write_token_file(documents: DataFrame, path: str, end_id: int = 2, doc_id: str = "doc_id", text: str = "text",
                      tokenizer: str | None = None, shard_tokens: int = SHARD_TOKENS) -> str:
@@ -127,9 +147,11 @@ def write_token_file(documents: DataFrame, path: str, end_id: int = 2, doc_id: s
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
             digits = max(encoder(name).largest_id, end_id).bit_length()
+            planes = WaveletMatrix.planes_of(ids, digits)
             return pa.RecordBatch.from_pylist([{
                 "part": part, "shard": shard, "n_tokens": len(ids), "doc_ids": docs,
-                "lengths": [len(x) // 4 for x in held], "planes": WaveletMatrix.planes_of(ids, digits)}], SHARD)
+                "lengths": [len(x) // 4 for x in held], "planes": planes,
+                "ranks": WaveletMatrix.ranks_of(planes)}], SHARD)
 
         for batch in batches:
             names = batch.column(0).to_pylist()
@@ -154,7 +176,7 @@ def write_token_file(documents: DataFrame, path: str, end_id: int = 2, doc_id: s
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token file: ``start`` (ids of all documents before),
     ``n_tokens`` and ``ids_crc32``, the CRC of the decoded ids."""
-    stored = spark.read.schema(SHARD_DDL).parquet(path)
+    stored = spark.read.schema(SHARD_DDL).parquet(path).drop("ranks")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,3 +199,21 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("part").orderBy("shard")) - F.col("n_tokens")).join(parts, "part")
     return documents.join(shards.drop("n_tokens"), ["part", "shard"]).select(
         "doc_id", (F.col("part_start") + F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of an id in a token file: its document and ``place`` among the
+    document's ids. The stored counts rule out shards without it."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                places = WaveletMatrix(row["planes"], row["n_tokens"], row["ranks"]).places(token)
+                ends = np.cumsum(row["lengths"])
+                document = np.searchsorted(ends, places, "right")
+                starts = ends - row["lengths"]
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()).take(pa.array(document)),
+                                                  pa.array(places - starts[document])], names=["doc_id", "place"])
+
+    if not 0 <= token < 2 ** 32:
+        raise ValueError(f"{token} is not an unsigned 32-bit id")
+    return spark.read.schema(SHARD_DDL).parquet(path).mapInArrow(find, "doc_id long, place long")

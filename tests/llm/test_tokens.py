@@ -106,6 +106,9 @@ def test_token_file(spark, plain, scratch):
         assert (got[i]["start"], got[i]["n_tokens"], got[i]["ids_crc32"]) == (start, len(ids), _crc(ids))
         start += len(ids)
     assert len(got) == len(docs)
+    for token in (2, plain(" word")[0], plain("é")[-1], 49_999, 70_000):
+        want = sorted((i, k) for i, text, *_ in docs for k, x in enumerate(plain(text) + [2]) if x == token)
+        assert sorted((r["doc_id"], r["place"]) for r in tokenfile.find_token(spark, path, token).collect()) == want
 
 
 def test_wavelet_matrix():
@@ -113,8 +116,9 @@ def test_wavelet_matrix():
     matrix = tokenfile.WaveletMatrix(tokenfile.WaveletMatrix.planes_of(ids, 6), len(ids))
     assert (matrix.decode() == ids).all()
     assert [matrix.access(i) for i in range(0, 3000, 97)] == ids[::97].tolist()
-    for token in (0, 7, 39, 41):
+    for token in (0, 7, 39, 41, 71):
         places = np.flatnonzero(ids == token)
+        assert (matrix.places(token) == places).all()
         assert matrix.count(token) == len(places) and matrix.count(token, 1000) == (places < 1000).sum()
         if len(places):
             assert [matrix.select(token, k) for k in (0, len(places) - 1)] == [places[0], places[-1]]
