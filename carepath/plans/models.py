@@ -2,7 +2,8 @@
 
 Both models encode the categorical fact columns with one-hot vectors and fit
 a generalised linear model; fitting and scoring are distributed (the
-optimiser aggregates gradients across partitions). The volume forecast is a
+optimiser aggregates gradients across partitions). Features are written once,
+since encoding, fitting and scoring each read them. The volume forecast is a
 per-specialty least-squares trend computed with SQL regression aggregates
 over the monthly counts.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions import month_start
+from carepath.sources import materialize
 
 
 def saved(model: PipelineModel, spark, label: str) -> PipelineModel:
@@ -32,7 +34,7 @@ def saved(model: PipelineModel, spark, label: str) -> PipelineModel:
 
 
 def _encoders(cats: list[str], nums: list[str]) -> list:
-    stages = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"_{c}_i" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"_{c}_i" for c in cats],
                                 outputCols=[f"_{c}_v" for c in cats], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"_{c}_v" for c in cats] + nums,
@@ -65,7 +67,7 @@ def cost_estimates(fact: DataFrame) -> DataFrame:
     """Fit on costed stays and estimate every encounter's cost; the open
     stays are the ones the estimate is for. Without any costed stay there is
     nothing to learn from, and all estimates are NULL."""
-    feats = cost_features(fact)
+    feats = materialize(cost_features(fact), "cost-features")
     if feats.where(F.col("total_cost").isNotNull()).isEmpty():
         return feats.select("event_id", F.col("is_open").cast("boolean").alias("is_open_stay"), "total_cost",
                             F.lit(None).cast("decimal(12,2)").alias("estimated_cost"))
@@ -103,7 +105,7 @@ def fit_risk_model(train: DataFrame, reg: float = 0.01):
 
 def readmission_risk(flags: DataFrame) -> DataFrame:
     """Probability of a 30-day readmission for every discharged stay."""
-    feats = risk_features(flags)
+    feats = materialize(risk_features(flags), "risk-features")
     model = fit_risk_model(feats)
     return model.transform(feats).select(
         "event_id", "patient_id", F.col("label").cast("boolean").alias("readmitted_30"),

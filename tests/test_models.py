@@ -84,3 +84,16 @@ def test_without_costed_stays_there_is_no_estimate(spark):
     fact = synthetic_fact(spark, n=20).withColumn("total_cost", F.lit(None).cast("decimal(12,2)"))
     rows = cost_estimates(fact).collect()
     assert len(rows) == 20 and all(r.estimated_cost is None for r in rows)
+
+
+def test_estimates_compute_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    fact = synthetic_fact(spark, n=300)
+    cost_estimates(fact.mapInArrow(counted, fact.schema)).collect()
+    assert seen.value == 300
