@@ -30,11 +30,12 @@ def differences(before: DataFrame, after: DataFrame, key: tuple[str, ...], ignor
     """One row per key that differs: the key, ``change`` (added, removed or
     changed), ``changed_columns`` in the order of ``after`` (NULL unless changed),
     and both rows as ``before`` and ``after``. NULL equals NULL. ``key`` is unique
-    in both versions; ``part`` is computed from it."""
+    in both versions; ``part`` is computed from it and has a bounded number of values,
+    since those that differ are broadcast."""
     columns = [c for c in after.columns if c not in ignore]
     if part is not None:
         parts = _differing_parts(before, after, columns, part)
-        before, after = (df.join(parts, part.eqNullSafe(F.col("_part")), "left_semi") for df in (before, after))
+        before, after = (df.join(F.broadcast(parts), part.eqNullSafe(F.col("_part")), "left_semi") for df in (before, after))
     old = before.select(F.struct(*columns).alias("before"))
     new = after.select(F.struct(*columns).alias("after"))
     same_key = [F.col(f"before.{k}").eqNullSafe(F.col(f"after.{k}")) for k in key]
