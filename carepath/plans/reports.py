@@ -21,6 +21,7 @@ from carepath.operators.joins import band_pairs, overlap_pairs
 from carepath.operators.staging import acceptable
 from carepath.plans.marts import specialty_counts
 from carepath.schemas import REPORTED_SPECIALTIES
+from carepath.sources import materialize
 
 def rows() -> F.Column:
     """Row count of a group."""
@@ -583,9 +584,9 @@ def readmission_excess_by_physician(flagged: DataFrame) -> DataFrame:
     first character of the diagnosis."""
     risk = ["age_group", "admission_type", "_chapter"]
     counts = [F.sum("index_stays").alias("index_stays"), F.sum("readmitted_30").alias("readmitted_30")]
-    mix = (flagged.withColumn("_chapter", F.coalesce(F.substring("diagnosis_code", 1, 1), F.lit("")))
-           .groupBy("physician_id", "physician_name", *risk)
-           .agg(rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")))
+    mix = materialize(flagged.withColumn("_chapter", F.coalesce(F.substring("diagnosis_code", 1, 1), F.lit("")))
+                      .groupBy("physician_id", "physician_name", *risk)
+                      .agg(rows().alias("index_stays"), F.count_if("readmitted_30").alias("readmitted_30")), "case-mix")
     rates = mix.groupBy(*risk).agg(*counts).select(*risk, (F.col("readmitted_30") / F.col("index_stays")).alias("_rate"))
     g = mix.join(rates, risk).groupBy("physician_id", "physician_name").agg(
         *counts, F.sum(F.col("_rate") * F.col("index_stays")).alias("expected_30"))
@@ -595,6 +596,7 @@ def readmission_excess_by_physician(flagged: DataFrame) -> DataFrame:
 def changed_encounters(before: DataFrame, after: DataFrame) -> DataFrame:
     """Encounters that two versions of the fact table hold differently, with their
     costs. Only id ranges whose checksums differ are compared row by row."""
-    found = differences(before, after, ("event_id",), ("load_timestamp",), F.floor(F.col("event_id") / 10_000))
+    found = differences(before, after, ("event_id",), ("load_timestamp",),
+                        F.floor(F.col("event_id") / 10_000) % 1_000_000)
     return found.select("event_id", "change", "changed_columns", F.col("before.total_cost").alias("cost_before"),
                         F.col("after.total_cost").alias("cost_after"))
