@@ -27,11 +27,9 @@ def export_by_month(fact: DataFrame, path: str, months: list[dt.date] | None = N
     out = fact.withColumn("admit_month", month_start("admit_date"))
     if months is not None:
         out = out.where(F.col("admit_month").isin(months))
-    if out.isEmpty():  # nothing would be observed
-        return out.groupBy("admit_month").agg(F.count(F.lit(1)).alias("rows_written"))
     obs = Observation(f"export_{new_version().replace('-', '_')}")
-    (out.observe(obs, F.collect_set("admit_month").alias("months"))
-     .repartitionByRange(n, "admit_month", "event_id").write.mode("overwrite")
+    (out.repartitionByRange(n, "admit_month", "event_id")
+     .observe(obs, F.collect_set("admit_month").alias("months")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("admit_month").parquet(path))
     written = obs.get["months"] or []
     back = spark.read.schema(out.schema).parquet(path).where(F.col("admit_month").isin(written))
