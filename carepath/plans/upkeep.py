@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators import staging
 from carepath.operators.compare import differences
+from carepath.operators.membership import with_likely_member
 from carepath.plans import marts
 from carepath.plans.encounters import medical_encounters, run_timestamp
 from carepath.schemas import COST_SUMMARY, FIRST_VISITS, MEDICAL_ENCOUNTERS, READMISSIONS, SPECIALTY_COUNTS
@@ -69,39 +70,57 @@ class EncounterState:
     # one update ----------------------------------------------------------
     def _newer(self, feed: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
         """State rows of the encounters that ``feed`` has newer versions of."""
-        newest = materialize(staging.classify_newest(feed), "newest")
-        parts = [r[0] for r in newest.select(self._part()).distinct().collect()]
-        held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, parts).select("event_id", F.col("updated_at").alias("_held"))
+        newest = staging.newest_typed(feed)
+        held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, self._parts(feed)).select("event_id", F.col("updated_at").alias("_held"))
         newer = newest.join(held, "event_id", "left").where("_held is null or updated_at > _held").drop("_held")
-        fact = medical_encounters(staging.staged_from_classified(newer), self.lookups["physicians"],
+        fact = medical_encounters(newer.where("accepted"), self.lookups["physicians"],
                                   self.lookups["patients"], self.lookups["admission_types"],
                                   self.lookups["discharge_types"], run_ts=run_ts, keep=("diagnosis_code", "updated_at"))
-        kept_out = newer.where("size(reasons) > 0").select("event_id", "updated_at", F.lit(False).alias("staged"))
-        return materialize(fact.withColumn("staged", F.lit(True)).unionByName(kept_out, allowMissingColumns=True), "newer")
+        kept_out = newer.where("not accepted").select("event_id", "updated_at", F.lit(False).alias("staged"))
+        return fact.withColumn("staged", F.lit(True)).unionByName(kept_out, allowMissingColumns=True)
 
     def _part(self):
         return F.floor(F.col("event_id") / self.span).alias("part")
 
+    def _parts(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._part()).distinct().collect()]
+
     def apply(self, feed: DataFrame, tag: str | None = None, run_ts: dt.datetime | None = None) -> int:
         """Take in the rows of ``feed`` and publish the new state under ``tag``.
         Returns the number of encounters that changed."""
-        newer = self._newer(feed, run_ts)
-        parts = [r[0] for r in newer.select(self._part()).distinct().collect()]
-        release = Release(self.store)
-        if parts:
-            held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, parts)
-            ids = newer.select("event_id")
-            merged = held.join(ids, "event_id", "left_anti").unionByName(newer)
-            release.write_parts(ENCOUNTERS, merged.select("*", self._part()), parts)
-            if self.kept:
-                went = materialize(held.where("staged").join(ids, "event_id", "left_semi"), "went")
-                self._update_marts(release, went, newer.where("staged"), run_ts)
+        release, newer = Release(self.store), self._newer(feed, run_ts)
+        if self.store.exists(ENCOUNTERS):
+            newer = materialize(newer, "newer")
+            parts = self._parts(newer)
+            if parts:
+                held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, parts)
+                release.write_parts(ENCOUNTERS, self._merged(held, newer), parts)
+                if self.kept:
+                    went = materialize(held.where("staged").join(newer.select("event_id"), "event_id", "left_semi"), "went")
+                    self._update_marts(release, went, newer.where("staged"), run_ts)
+        else:  # nothing to merge with, so the new rows are written once, as parts
+            parts = self._parts(feed)
+            if parts:
+                release.write_parts(ENCOUNTERS, newer.select("*", self._part()).repartition("part"), parts)
+            newer = release.read_parts(ENCOUNTERS, STATE_SCHEMA)
+            if parts and self.kept:
+                self._update_marts(release, None, newer.where("staged"), run_ts)
         changed = newer.count()
         release.rows[ENCOUNTERS] = changed
         release.publish(tag)
         return changed
 
-    def _update_marts(self, release: Release, went: DataFrame, came: DataFrame, run_ts: dt.datetime | None) -> None:
+    def _merged(self, held: DataFrame, newer: DataFrame) -> DataFrame:
+        """``held`` with the ``newer`` rows in place of their older versions. Most held
+        rows have no newer version and go from their part to the new one unshuffled."""
+        marked = with_likely_member(held.select("*", self._part()), "event_id", newer.select("event_id"))
+        stay = marked.where("not likely_member").drop("likely_member")
+        rest = marked.where("likely_member").drop("likely_member").join(newer.select("event_id"), "event_id", "left_anti")
+        return stay.unionByName(rest.unionByName(newer.select("*", self._part())).repartition("part"))
+
+    def _update_marts(self, release: Release, went: DataFrame | None, came: DataFrame, run_ts: dt.datetime | None) -> None:
+        """``went`` is None for the first state: then every patient is new."""
+        first, went = went is None, came.where("false") if went is None else went
         now = release.read_parts(ENCOUNTERS, STATE_SCHEMA).where("staged")
         if "specialty_counts" in self.kept:
             changes = _signed(marts.specialty_counts(came), marts.specialty_counts(went), ["report_period"], COUNTS)
@@ -109,9 +128,12 @@ class EncounterState:
         if "cost_summary" in self.kept:
             release.write(COST_GROUPS, self._cost_groups(now, went, came))
             release.write("cost_summary", marts.summarize_groups(release.read(COST_GROUPS), run_ts))
-        patients = materialize(went.select("patient_id").union(came.select("patient_id")).distinct(), "patients")
-        theirs = now.join(patients, "patient_id", "left_semi")
-        others = lambda name: self.mart(name).join(patients, "patient_id", "left_anti")
+        if first:
+            theirs, others = now, self.mart
+        elif {"first_visits", "readmission_analysis"} & set(self.kept):
+            patients = materialize(went.select("patient_id").union(came.select("patient_id")).distinct(), "patients")
+            theirs = now.join(patients, "patient_id", "left_semi")
+            others = lambda name: self.mart(name).join(patients, "patient_id", "left_anti")
         if "first_visits" in self.kept:
             release.write("first_visits", others("first_visits").unionByName(marts.first_visits(theirs, run_ts)))
         if "readmission_analysis" in self.kept:

@@ -74,3 +74,12 @@ def test_differences_of_tables(spark):
     for part in (None, F.col("k") % 2):
         got = sorted((str(r.k), r.change, r.changed_columns) for r in differences(old, new, ("k",), part=part).collect())
         assert got == [("2", "changed", ["a", "b"]), ("4", "removed", None), ("5", "added", None), ("None", "changed", ["b"])]
+
+
+def test_the_first_state_is_written_once(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(upkeep, "materialize", lambda df, label: written.append(label) or df)
+    rows = {n: frame(spark, n, []) for n in ("physicians", "patients", "admission_types", "discharge_types")}
+    state = upkeep.EncounterState(TableStore(spark, scratch), rows, ())
+    assert state.apply(frame(spark, "medical_events", [event(1, 1001, 101, "2024-01-01", None)])) == 1
+    assert written == [] and state.fact().count() == 1
