@@ -7,9 +7,10 @@ import pytest
 from builders import event, frame
 from pyspark.sql import functions as F
 
+from carepath.operators import joins
 from carepath.operators.compare import differences
 from carepath.operators.joins import frequent_keys, overlap_pairs
-from carepath.operators.staging import stage_events
+from carepath.operators.staging import by_deliveries, stage_events
 from carepath.plans import reports
 from carepath.plans.export import export_by_month
 from carepath.sources import scratch_root
@@ -90,3 +91,24 @@ def test_case_mix_is_counted_once(spark, counted):
         "'I10' as diagnosis_code", "id < 5 as readmitted_30")
     assert len(reports.readmission_excess_by_physician(rows(flagged)).collect()) == 2
     assert seen.value == 20
+
+
+def test_encounters_delivered_once_are_not_shuffled_whole(spark):
+    """Made-up feed: three of 300 encounters have a second version."""
+    rows = [event(i, 1001, 101, "2024-01-01", None, updated=dt.datetime(2024, 1, 1)) for i in range(300)]
+    rows += [event(i, 1002, 101, "2024-01-02", None, updated=dt.datetime(2024, 1, 2)) for i in range(3)]
+    once, rest = by_deliveries(frame(spark, "medical_events", rows))
+    assert {r.event_id for r in rest.collect()} >= {0, 1, 2} and rest.count() < 20
+    assert once.count() + rest.count() == 303
+    staged = {r.event_id: (r.patient_id, r.version_count) for r in stage_events(frame(spark, "medical_events", rows)).collect()}
+    assert staged == {i: (1002, 2) if i < 3 else (1001, 1) for i in range(300)}
+
+
+def test_few_discharges_are_copied_for_readmission_pairs(spark, monkeypatch):
+    """Made-up stays, one a day: each discharge is joined in one bucket, rarely in two."""
+    days = spark.range(1200).selectExpr("1L as patient_id", "id as readmit_event_id",
+                                        "date_add(date'2020-01-01', cast(id as int)) as readmit_date")
+    ends, split, copies = days.selectExpr("patient_id", "readmit_date as initial_discharge"), joins.split_by_pairs, []
+    monkeypatch.setattr(joins, "split_by_pairs", lambda i, r, *rest: copies.append(i.count()) or split(i, r, *rest))
+    assert joins.band_pairs(ends, days, window_days=30).count() == sum(min(30, 1199 - i) for i in range(1200))
+    assert copies[0] < 1.3 * 1200
