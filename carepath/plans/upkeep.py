@@ -6,8 +6,9 @@ nothing. The state is stored in parts, each a range of encounter ids; an update
 reads and rewrites only parts with newer versions and leaves the files of the others.
 
 Marts are updated from the fact rows that went and those that came. Counts and sums
-take the difference. An extreme cost that went is looked up again, and first visits
-and readmissions are derived again, for the groups and patients concerned. Batch
+take the difference. An extreme cost that went is looked up again for its group, and a
+first visit for patients with a change up to it. Readmission pairs are derived again for
+the encounters that changed. Batch
 merges and streams share this code, so they agree with a full reload whatever the
 batches.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators import staging
 from carepath.operators.compare import differences
-from carepath.operators.membership import with_likely_member
+from carepath.operators.membership import likely_members, with_likely_member
 from carepath.plans import marts
 from carepath.plans.encounters import medical_encounters, run_timestamp
 from carepath.schemas import COST_SUMMARY, FIRST_VISITS, MEDICAL_ENCOUNTERS, READMISSIONS, SPECIALTY_COUNTS
@@ -68,15 +69,19 @@ class EncounterState:
         return self.store.spark.createDataFrame([], schema)
 
     # one update ----------------------------------------------------------
-    def _newer(self, feed: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
-        """State rows of the encounters that ``feed`` has newer versions of."""
+    def _newer(self, feed: DataFrame, run_ts: dt.datetime | None, together: F.Column | None = None) -> DataFrame:
+        """State rows of the encounters that ``feed`` has newer versions of, on request
+        with those equal in ``together`` in one partition."""
         newest = staging.newest_typed(feed)
         held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, self._parts(feed)).select("event_id", F.col("updated_at").alias("_held"))
         newer = newest.join(held, "event_id", "left").where("_held is null or updated_at > _held").drop("_held")
         fact = medical_encounters(newer.where("accepted"), self.lookups["physicians"],
                                   self.lookups["patients"], self.lookups["admission_types"],
-                                  self.lookups["discharge_types"], run_ts=run_ts, keep=("diagnosis_code", "updated_at"))
+                                  self.lookups["discharge_types"], run_ts=run_ts, keep=("diagnosis_code", "updated_at"),
+                                  together=together)
         kept_out = newer.where("not accepted").select("event_id", "updated_at", F.lit(False).alias("staged"))
+        if together is not None:
+            kept_out = kept_out.repartition(together)
         return fact.withColumn("staged", F.lit(True)).unionByName(kept_out, allowMissingColumns=True)
 
     def _part(self):
@@ -88,20 +93,22 @@ class EncounterState:
     def apply(self, feed: DataFrame, tag: str | None = None, run_ts: dt.datetime | None = None) -> int:
         """Take in the rows of ``feed`` and publish the new state under ``tag``.
         Returns the number of encounters that changed."""
-        release, newer = Release(self.store), self._newer(feed, run_ts)
+        release = Release(self.store)
         if self.store.exists(ENCOUNTERS):
-            newer = materialize(newer, "newer")
+            newer = materialize(self._newer(feed, run_ts), "newer")
             parts = self._parts(newer)
             if parts:
                 held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, parts)
                 release.write_parts(ENCOUNTERS, self._merged(held, newer), parts)
                 if self.kept:
-                    went = materialize(held.where("staged").join(newer.select("event_id"), "event_id", "left_semi"), "went")
+                    went = materialize(likely_members(held.where("staged"), "event_id", newer.select("event_id")).join(
+                        newer.select("event_id"), "event_id", "left_semi"), "went")
                     self._update_marts(release, went, newer.where("staged"), run_ts)
         else:  # nothing to merge with, so the new rows are written once, as parts
             parts = self._parts(feed)
             if parts:
-                release.write_parts(ENCOUNTERS, newer.select("*", self._part()).repartition("part"), parts)
+                newer = self._newer(feed, run_ts, together=self._part())
+                release.write_parts(ENCOUNTERS, newer.select("*", self._part()), parts)
             newer = release.read_parts(ENCOUNTERS, STATE_SCHEMA)
             if parts and self.kept:
                 self._update_marts(release, None, newer.where("staged"), run_ts)
@@ -128,18 +135,40 @@ class EncounterState:
         if "cost_summary" in self.kept:
             release.write(COST_GROUPS, self._cost_groups(now, went, came))
             release.write("cost_summary", marts.summarize_groups(release.read(COST_GROUPS), run_ts))
-        if first:
-            theirs, others = now, self.mart
-        elif {"first_visits", "readmission_analysis"} & set(self.kept):
-            patients = materialize(went.select("patient_id").union(came.select("patient_id")).distinct(), "patients")
-            theirs = now.join(patients, "patient_id", "left_semi")
-            others = lambda name: self.mart(name).join(patients, "patient_id", "left_anti")
         if "first_visits" in self.kept:
-            release.write("first_visits", others("first_visits").unionByName(marts.first_visits(theirs, run_ts)))
+            release.write("first_visits", marts.first_visits(now, run_ts) if first else self._first_visits(now, went, came, run_ts))
         if "readmission_analysis" in self.kept:
-            pairs = marts.readmission_pairs(theirs).withColumn("load_timestamp", run_timestamp(run_ts))
-            release.write("readmission_analysis", marts.number_pairs(
-                others("readmission_analysis").drop("readmission_id").unionByName(pairs)))
+            pairs = marts.readmission_pairs(now) if first else self._new_pairs(now, came)
+            pairs = pairs.withColumn("load_timestamp", run_timestamp(run_ts))
+            release.write("readmission_analysis", marts.number_pairs(pairs if first else self._pairs_without(
+                went).drop("readmission_id").unionByName(pairs)))
+
+    def _first_visits(self, now: DataFrame, went: DataFrame, came: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
+        """Changes after a patient's first visit leave it as it is."""
+        held, changes = self.mart("first_visits"), went.select("patient_id", "admit_date").union(
+            came.select("patient_id", "admit_date")).groupBy("patient_id").agg(F.min("admit_date").alias("_first"))
+        patients = materialize(changes.join(held.select("patient_id", "first_visit_date"), "patient_id", "left").where(
+            "first_visit_date is null or _first <= first_visit_date").select("patient_id"), "patients")
+        theirs = likely_members(now, "patient_id", patients).join(patients, "patient_id", "left_semi")
+        return held.join(patients, "patient_id", "left_anti").unionByName(marts.first_visits(theirs, run_ts))
+
+    def _pairs_without(self, went: DataFrame) -> DataFrame:
+        """The stored readmission pairs of encounters that did not change."""
+        pairs, gone = self.mart("readmission_analysis"), went.select("event_id")
+        for side in ("initial_event_id", "readmit_event_id"):
+            marked = with_likely_member(pairs, side, gone)
+            pairs = marked.where("not likely_member").unionByName(marked.where("likely_member").join(
+                gone.withColumnRenamed("event_id", side), side, "left_anti")).drop("likely_member")
+        return pairs
+
+    @staticmethod
+    def _new_pairs(now: DataFrame, came: DataFrame) -> DataFrame:
+        """Readmission pairs with an encounter that came, found once each."""
+        marked = with_likely_member(now, "event_id", came.select("event_id"))
+        others = marked.where("not likely_member").unionByName(marked.where("likely_member").join(
+            came.select("event_id"), "event_id", "left_anti")).drop("likely_member")
+        return marts.readmission_pairs(came, later=now, few="initial").unionByName(
+            marts.readmission_pairs(others, later=came, few="readmit"))
 
     def _counts(self, changes: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
         """Months that did not change keep their load time."""

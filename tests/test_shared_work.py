@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 import pytest
-from builders import event, frame
+from builders import event, frame, seed
 from pyspark.sql import functions as F
 
 from carepath.operators import joins
@@ -12,8 +12,11 @@ from carepath.operators.compare import differences
 from carepath.operators.joins import frequent_keys, overlap_pairs
 from carepath.operators.staging import by_deliveries, stage_events
 from carepath.plans import reports
+from carepath.plans.encounters import medical_encounters
 from carepath.plans.export import export_by_month
+from carepath.plans.loads import LOOKUPS, full_refresh
 from carepath.sources import scratch_root
+from carepath.sources.store import TableStore
 
 
 def plan(df) -> str:
@@ -112,3 +115,23 @@ def test_few_discharges_are_copied_for_readmission_pairs(spark, monkeypatch):
     monkeypatch.setattr(joins, "split_by_pairs", lambda i, r, *rest: copies.append(i.count()) or split(i, r, *rest))
     assert joins.band_pairs(ends, days, window_days=30).count() == sum(min(30, 1199 - i) for i in range(1200))
     assert copies[0] < 1.3 * 1200
+
+
+def test_refresh_stores_no_encounters_in_between(spark, scratch):
+    """Made-up sources: staging, the fact table and readmission pairs come from published tables alone."""
+    for name, df in seed(spark).items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    folder = scratch_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    full_refresh(spark, scratch, TableStore(spark, f"{scratch}/out"))
+    assert {name.split("-")[0] for name in set(os.listdir(folder)) - before} <= {"dense"}
+
+
+def test_state_rows_are_dealt_out_while_they_are_narrow(spark):
+    """Made-up sources: the shuffle by part comes before the physician's name is joined."""
+    t = seed(spark)
+    fact = medical_encounters(stage_events(t["medical_events"]), *[t[n] for n in LOOKUPS], together=F.col("event_id") % 3)
+    assert fact.select(F.spark_partition_id().alias("p"), (F.col("event_id") % 3).alias("k")).distinct().groupBy(
+        "k").count().where("count > 1").count() == 0
+    shuffled = next(line for line in plan(fact).splitlines() if "REPARTITION_BY_COL" in line)
+    assert plan(fact).index("_physician_name") < plan(fact).index(shuffled)

@@ -83,3 +83,15 @@ def test_the_first_state_is_written_once(spark, scratch, monkeypatch):
     state = upkeep.EncounterState(TableStore(spark, scratch), rows, ())
     assert state.apply(frame(spark, "medical_events", [event(1, 1001, 101, "2024-01-01", None)])) == 1
     assert written == [] and state.fact().count() == 1
+
+
+def test_changes_after_the_first_visit_leave_it_as_it_is(spark, scratch):
+    """Only patients with a change up to their first visit get a new row."""
+    state = upkeep.EncounterState(TableStore(spark, scratch), _lookups(spark), ("first_visits",))
+    day = lambda n: dt.datetime(2024, 5, n)
+    state.apply(frame(spark, "medical_events", [event(i, 1000 + i, 101, "2024-01-10", None, updated=T0) for i in (1, 2, 3)]),
+                run_ts=day(1))
+    state.apply(frame(spark, "medical_events", [event(4, 1001, 101, "2024-02-01", None, updated=T0),
+                                                event(5, 1002, 101, "2024-01-02", None, updated=T0)]), run_ts=day(2))
+    assert {r.patient_id: (r.first_visit_date.day, r.load_timestamp) for r in state.mart("first_visits").collect()} == {
+        1001: (10, day(1)), 1002: (2, day(2)), 1003: (10, day(1))}
