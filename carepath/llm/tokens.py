@@ -4,7 +4,8 @@ Byte-level tokenizers split a text into stretches before they merge anything,
 and always start a new stretch at a single space that stands before other text.
 So a text can be cut there and every distinct piece encoded only once; the
 pieces' ids joined are the ids of the text. Corpora repeat most of their words,
-which makes this several times faster than encoding every text in full.
+which makes this several times faster than encoding every text in full. Arrow finds
+the distinct words of a batch, and numpy puts their ids in the order of the texts.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct words remembered by one Python worker, about 200 MB.
-REMEMBERED = 1_000_000
+#: Distinct words remembered by one Python worker, about 60 MB.
+REMEMBERED = 250_000
 #: Characters encoded at a time.
 BATCH_CHARS = 2_000_000
 
@@ -64,41 +66,62 @@ class Encoder:
             found.update(zip(part, map(whole.__getitem__, map(slice, [0, *stops], stops))))
         return found
 
-    def _look_up(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of pieces not known yet. Words are remembered; a word with stops
-        behind it is put together from both, and what spans lines is encoded
-        anew each time, since it hardly ever comes back."""
-        stopped, words, rare = [], set(), []
-        for piece in pieces:
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces. Words are remembered; a word with stops behind it
+        is put together from both, and what spans lines is encoded anew each time,
+        since it hardly ever comes back."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        known, stopped, words, rare = self._known, [], set(), []
+        ids = list(map(known.get, pieces))
+        new = [i for i, x in enumerate(ids) if x is None]
+        for piece in map(pieces.__getitem__, new):
             word = piece.rstrip(_STOPS)
             if "\n" in piece:
                 rare.append(piece)
             elif len(word) < len(piece) and word[-1:].isalnum():
                 stopped.append((piece, word))
-                words.add(word)
+                if word not in known:
+                    words.add(word)
             else:
                 words.add(piece)
-        self._known.update(self._after_space(list(words.difference(self._known))))
+        known.update(self._after_space(list(words)))
         found = self._after_space(rare)
         for piece, word in stopped:
             stops = piece[len(word):]
             if stops not in self._stops:
                 self._stops[stops] = self._whole([stops])[0]
-            found[piece] = self._known[word] + self._stops[stops]
-        return found
+            found[piece] = known[word] + self._stops[stops]
+        for i in new:
+            ids[i] = found.get(pieces[i]) or known[pieces[i]]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_cut(t) if _space_before_space(t) else t.split(" ") for t in texts]
-        first = self._whole([pieces[0] for pieces in cut])
-        pieces = set().union(*(islice(pieces, 1, None) for pieces in cut))
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        here = self._look_up(pieces.difference(self._known))
-        self._known.update(here)
-        ids_of = self._known.__getitem__
-        encoded = [start + b"".join(map(ids_of, islice(pieces, 1, None))) for start, pieces in zip(first, cut)]
-        for piece in here:
-            del self._known[piece]
+        odd = {i: _cut(t) for i, t in enumerate(texts) if _space_before_space(t)}
+        split = pc.split_pattern(pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        codes, starts = coded.indices.to_numpy(), split.offsets.to_numpy()
+        firsts = coded.dictionary.take(pa.array(codes[starts[:-1]])).to_pylist()
+        first = self._whole([odd[i][0] if i in odd else piece for i, piece in enumerate(firsts)])
+        later = np.ones(len(codes), bool)
+        later[starts[:-1]] = False
+        codes = codes[later]
+        used = np.flatnonzero(np.bincount(codes, minlength=len(coded.dictionary)))
+        ids = self._look_up(coded.dictionary.take(pa.array(used)).to_pylist())
+        # Where the ids of each distinct piece stand when all are joined.
+        sizes, begins = np.zeros((2, len(coded.dictionary)), np.int64)
+        sizes[used] = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins[used] = np.cumsum(sizes[used]) - sizes[used]
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        places = np.repeat(begins[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+        joined = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        stops = (4 * ends[starts - np.arange(len(starts))]).tolist()
+        encoded = [start + joined[a:b] for start, a, b in zip(first, stops, stops[1:])]
+        if odd:
+            pieces = list(set().union(*(cut[1:] for cut in odd.values())))
+            ids_of = dict(zip(pieces, self._look_up(pieces)))
+            for i, cut in odd.items():
+                encoded[i] = first[i] + b"".join(map(ids_of.__getitem__, cut[1:]))
         return encoded
 
 

@@ -41,6 +41,14 @@ def test_encoder_matches_plain_encoding(plain, monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in got] == want
 
 
+def test_remembered_words_stay_few():
+    """Made-up words that never come back must not fill a worker's memory."""
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    for start in range(0, 400_000, 50_000):
+        encoder.encode(["a " + " ".join(f"w{i:x}" for i in range(start, start + 50_000))])
+    assert len(encoder._known) <= 300_000
+
+
 @pytest.mark.parametrize("group_pieces", [100_000, 60])
 def test_packing(spark, plain, group_pieces):
     rng = random.Random(6)
