@@ -24,7 +24,7 @@ from carepath.operators import staging
 from carepath.operators.compare import differences
 from carepath.operators.membership import likely_members, with_likely_member
 from carepath.plans import marts
-from carepath.plans.encounters import medical_encounters, run_timestamp
+from carepath.plans.encounters import bring_together, medical_encounters, run_timestamp
 from carepath.schemas import COST_SUMMARY, FIRST_VISITS, MEDICAL_ENCOUNTERS, READMISSIONS, SPECIALTY_COUNTS
 from carepath.sources import materialize
 from carepath.sources.store import Release, TableStore
@@ -36,6 +36,9 @@ STATE_SCHEMA = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in MEDIC
                          + ["diagnosis_code string", "updated_at timestamp_ntz", "staged boolean"])
 #: Encounter ids in one part of the state.
 SPAN = 1_000_000
+#: Files in one part. A task sorts its rows by part before it writes them, and rows of a
+#: quarter of a part fit in memory.
+FILES = 4
 GROUP = ["summary_period", "admission_type", "specialty"]
 COUNTS = SPECIALTY_COUNTS.columns[1:-1]
 
@@ -69,24 +72,28 @@ class EncounterState:
         return self.store.spark.createDataFrame([], schema)
 
     # one update ----------------------------------------------------------
-    def _newer(self, feed: DataFrame, run_ts: dt.datetime | None, together: F.Column | None = None) -> DataFrame:
-        """State rows of the encounters that ``feed`` has newer versions of, on request
-        with those equal in ``together`` in one partition."""
+    def _newer(self, feed: DataFrame, run_ts: dt.datetime | None, parts: int | None = None) -> DataFrame:
+        """State rows of the encounters that ``feed`` has newer versions of. When ``parts``
+        are given, their number, those of one file are in one partition."""
+        together, tasks = (None, None) if parts is None else (self._file(), parts * FILES)
         newest = staging.newest_typed(feed)
         held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, self._parts(feed)).select("event_id", F.col("updated_at").alias("_held"))
         newer = newest.join(held, "event_id", "left").where("_held is null or updated_at > _held").drop("_held")
         fact = medical_encounters(newer.where("accepted"), self.lookups["physicians"],
                                   self.lookups["patients"], self.lookups["admission_types"],
                                   self.lookups["discharge_types"], run_ts=run_ts, keep=("diagnosis_code", "updated_at"),
-                                  together=together)
+                                  together=together, tasks=tasks)
         kept_out = newer.where("not accepted").select("event_id", "updated_at", F.lit(False).alias("staged"))
         if together is not None:
-            kept_out = kept_out.repartition(together)
+            kept_out = kept_out.repartition(together)  # few and narrow
         return fact.withColumn("staged", F.lit(True)).unionByName(kept_out, allowMissingColumns=True)
 
     def _part(self):
         return F.floor(F.col("event_id") / self.span).alias("part")
 
+    def _file(self):
+        return F.floor(F.col("event_id") / (self.span / FILES))
+
     def _parts(self, rows: DataFrame) -> list[int]:
         return [r[0] for r in rows.select(self._part()).distinct().collect()]
 
@@ -99,7 +106,7 @@ class EncounterState:
             parts = self._parts(newer)
             if parts:
                 held = self.store.read_parts(ENCOUNTERS, STATE_SCHEMA, parts)
-                release.write_parts(ENCOUNTERS, self._merged(held, newer), parts)
+                release.write_parts(ENCOUNTERS, self._merged(held, newer, len(parts)), parts)
                 if self.kept:
                     went = materialize(likely_members(held.where("staged"), "event_id", newer.select("event_id")).join(
                         newer.select("event_id"), "event_id", "left_semi"), "went")
@@ -107,7 +114,7 @@ class EncounterState:
         else:  # nothing to merge with, so the new rows are written once, as parts
             parts = self._parts(feed)
             if parts:
-                newer = self._newer(feed, run_ts, together=self._part())
+                newer = self._newer(feed, run_ts, len(parts))
                 release.write_parts(ENCOUNTERS, newer.select("*", self._part()), parts)
             newer = release.read_parts(ENCOUNTERS, STATE_SCHEMA)
             if parts and self.kept:
@@ -117,13 +124,13 @@ class EncounterState:
         release.publish(tag)
         return changed
 
-    def _merged(self, held: DataFrame, newer: DataFrame) -> DataFrame:
+    def _merged(self, held: DataFrame, newer: DataFrame, parts: int) -> DataFrame:
         """``held`` with the ``newer`` rows in place of their older versions. Most held
         rows have no newer version and go from their part to the new one unshuffled."""
         marked = with_likely_member(held.select("*", self._part()), "event_id", newer.select("event_id"))
         stay = marked.where("not likely_member").drop("likely_member")
         rest = marked.where("likely_member").drop("likely_member").join(newer.select("event_id"), "event_id", "left_anti")
-        return stay.unionByName(rest.unionByName(newer.select("*", self._part())).repartition("part"))
+        return stay.unionByName(bring_together(rest.unionByName(newer.select("*", self._part())), self._file(), parts * FILES))
 
     def _update_marts(self, release: Release, went: DataFrame | None, came: DataFrame, run_ts: dt.datetime | None) -> None:
         """``went`` is None for the first state: then every patient is new."""

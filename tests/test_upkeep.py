@@ -95,3 +95,13 @@ def test_changes_after_the_first_visit_leave_it_as_it_is(spark, scratch):
                                                 event(5, 1002, 101, "2024-01-02", None, updated=T0)]), run_ts=day(2))
     assert {r.patient_id: (r.first_visit_date.day, r.load_timestamp) for r in state.mart("first_visits").collect()} == {
         1001: (10, day(1)), 1002: (2, day(2)), 1003: (10, day(1))}
+
+
+def test_several_tasks_write_a_part(spark, scratch):
+    """The rows of a part need not fit in one task's memory, in the first state and later."""
+    state = upkeep.EncounterState(TableStore(spark, scratch), _lookups(spark), (), span=1000)
+    for day in (1, 2):
+        state.apply(frame(spark, "medical_events", [event(i, 1001, 101, "2024-01-01", None, updated=T0 + dt.timedelta(days=day))
+                                                    for i in range(1000)]))
+        files = spark.read.parquet(state.store.part_paths(upkeep.ENCOUNTERS)[0]).groupBy(F.input_file_name()).count().collect()
+        assert len(files) > 1 and sum(r["count"] for r in files) == 1000
