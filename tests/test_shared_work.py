@@ -135,3 +135,11 @@ def test_state_rows_are_dealt_out_while_they_are_narrow(spark):
         "k").count().where("count > 1").count() == 0
     shuffled = next(line for line in plan(fact).splitlines() if "REPARTITION_BY_COL" in line)
     assert plan(fact).index("_physician_name") < plan(fact).index(shuffled)
+
+
+def test_facts_are_not_sorted_for_a_large_lookup(spark):
+    """Made-up rows: each task looks up its facts in a hash table, with keys missing on either side."""
+    facts = spark.range(100).selectExpr("id", "id % 7 as k")
+    found = joins.lookup_join(facts, spark.range(5).selectExpr("id as k", "id * 10 as v"), "k", salt_by="id", max_broadcast_rows=0)
+    assert "SortMergeJoin" not in plan(found) and "ShuffledHashJoin" in plan(found)
+    assert {r.id: r.v for r in found.collect()} == {i: i % 7 * 10 if i % 7 < 5 else None for i in range(100)}
